@@ -156,10 +156,12 @@ def first_trees(spark: SparkSession, model: GBTRegressionModel, n_trees: int) ->
     """The model as it was after ``n_trees`` rounds. Only MLlib's JVM class can be built from trees."""
     if n_trees >= model.getNumTrees:
         return model
-    whole, copy_of = model._java_obj, spark._jvm.java.util.Arrays.copyOf
-    trees, weights = copy_of(whole.trees(), n_trees), copy_of(whole.treeWeights(), n_trees)
-    shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
-    return GBTRegressionModel(shorter)
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
+    weights = gateway.new_array(gateway.jvm.double, n_trees)
+    for position, tree, weight in zip(range(n_trees), model._java_obj.trees(), model.treeWeights, strict=False):
+        trees[position], weights[position] = tree, weight
+    return GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
 
 
 def top_features(spark: SparkSession, model, features: Sequence[str], k: int = 25) -> DataFrame:
