@@ -13,7 +13,10 @@ from importlib.resources import files
 def sql_equivalent(job: Callable) -> str | None:
     """The complete statement for ``job``, or None if SQL cannot state its result."""
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_views(statement.read_text()) if statement.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """Put the shared views in front of a statement."""
     shared_views = (files(__package__) / "sql" / "shared_views.sql").read_text()
-    return f"{shared_views}SELECT * FROM (\n{statement.read_text()})"
+    return f"{shared_views}SELECT * FROM (\n{statement})"

@@ -9,10 +9,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.plans.sql_equivalents import sql_equivalent
+from slotcast.plans.sql_equivalents import sql_equivalent, with_shared_views
 
 TOLERANCE = 1e-9
 
@@ -31,6 +32,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def shared_view(data_dir: str | Path, name: str) -> pd.DataFrame:
+    """One of the views that the DuckDB statements share."""
+    return connect(data_dir).sql(with_shared_views(f"SELECT * FROM {name}")).df()
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     """The rows, ordered by their exact columns first so that float noise cannot reorder them."""
     inexact = [pa.types.is_floating(kind) or pa.types.is_list(kind) for kind in table.schema.types]
