@@ -102,13 +102,16 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingestion.delivery_to_submission(spark, options.csv, options.out, _budget(options), options.models, options.leak_free)
+    ingestion.delivery_to_submission(
+        spark, options.csv, options.out, _budget(options), options.models, options.leak_free
+    )
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
     if Forecaster.is_saved(spark, options.out):
         raise FileExistsError(f"{options.out} already holds a model.")
-    Forecaster.fit(_readings(spark, options), select_learners(options.models, _budget(options))).save(spark, options.out)
+    learners = select_learners(options.models, _budget(options))
+    Forecaster.fit(_readings(spark, options), learners).save(spark, options.out)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +122,8 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = table_jobs()[options.name]
-    offered = {"output_dir": options.out, "budget": _budget(options), "pace": Pace(options.files_per_batch, options.every)}
+    pace = Pace(options.files_per_batch, options.every)
+    offered = {"output_dir": options.out, "budget": _budget(options), "pace": pace}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     save_table(job(spark, options.data, **taken), f"{options.out}/{options.name}").show()
 

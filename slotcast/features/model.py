@@ -15,6 +15,7 @@ from slotcast.functions.road import road_type_lanes
 from slotcast.operators.dictionaries import Dictionaries
 from slotcast.operators.impute import MedianCascade, fill_modes, fit_modes
 from slotcast.operators.lookup import lookup_join
+from slotcast.operators.projection import unfused
 from slotcast.operators.target import TargetEncoding, TargetStatistics
 from slotcast.session import concurrently
 from slotcast.sources.storage import materialize, read_json, write_json
@@ -92,7 +93,7 @@ class FeatureModel:
             lookups += self.statistics.lookups(encodings)
             columns.update(self.statistics.columns(encodings))
         features = [columns[name].alias(name) if name in columns else name for name in self.features]
-        return lookup_join(self.fill(readings), lookups).select(*keep, *features)
+        return unfused(lookup_join(self.fill(readings), lookups).select(*keep, *features))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted state, feature order included."""
@@ -104,7 +105,8 @@ class FeatureModel:
         if self.statistics:
             saves.append(lambda: self.statistics.save(f"{folder}/demand"))
         concurrently(spark, saves)
-        write_json(spark, f"{folder}/state.json", {"features": self.features, "modes": self.modes, "scales": self.scales})
+        state = {"features": self.features, "modes": self.modes, "scales": self.scales}
+        write_json(spark, f"{folder}/state.json", state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureModel:
@@ -124,7 +126,7 @@ class FeatureModel:
         scale = self.scales.get
         return {
             "day_normalized": range_scale(F.col("day_no"), scale("first_day"), scale("last_day")),
-            "temp_normalized": standard_scale(F.col("temperature"), scale("temperature_mean"), scale("temperature_std")),
+            "temp_normalized": standard_scale(F.col("temperature"), scale("temp_mean"), scale("temp_std")),
             "geo_frequency": F.coalesce("geo_frequency", F.lit(0)),
             "road_type_lanes": road_type_lanes(F.col("road_type_encoded"), F.col("lanes")),
         }
@@ -163,5 +165,5 @@ def _fit_scales(rows: DataFrame, features: Sequence[str]) -> dict[str, float | N
     if "day_normalized" in features:
         figures += [F.min("day_no").alias("first_day"), F.max("day_no").alias("last_day")]
     if "temp_normalized" in features:
-        figures += [F.avg("temperature").alias("temperature_mean"), F.stddev("temperature").alias("temperature_std")]
+        figures += [F.avg("temperature").alias("temp_mean"), F.stddev("temperature").alias("temp_std")]
     return rows.agg(*figures).first().asDict() if figures else {}

@@ -129,9 +129,14 @@ def prepare(readings: DataFrame) -> DataFrame:
     return readings.withColumns(columns).withColumn("time_slot", clock.time_slot(F.col("hour")))
 
 
+def with_label(readings: DataFrame) -> DataFrame:
+    """The raw readings that have a finite demand."""
+    return readings.where(finite(F.col("demand")).isNotNull())
+
+
 def labelled(readings: DataFrame) -> DataFrame:
     """The prepared readings that have a finite demand."""
-    return prepare(readings).where(F.col("demand").isNotNull())
+    return prepare(with_label(readings))
 
 
 def time_columns() -> dict[str, Column]:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.features.model import FeatureModel
-from slotcast.functions.numeric import finite, finite_or_zero
+from slotcast.functions.numeric import finite
+from slotcast.operators.projection import through_lambda
 from slotcast.session import concurrently
 from slotcast.sources.storage import exists, read_json, write_json
 from slotcast.sources.tables import split_train_test, spread, union_tagged
@@ -49,7 +50,8 @@ class FeatureTables:
         def write(rows: DataFrame, side: str) -> None:
             rows.write.format(file_format).option("header", True).mode("overwrite").save(f"{folder}/{side}")
 
-        train, test = split_train_test(feature_table(model, readings))
+        as_doubles = feature_table(model, readings).select(*NOT_FEATURES, *coerce_numeric(model.features))
+        train, test = split_train_test(as_doubles)
         concurrently(spark, [partial(write, train, "train"), partial(write, test, "test")])
         write_json(spark, f"{folder}/manifest.json", {"complete": True, "format": file_format, "source": source})
         return cls.read(spark, folder)
@@ -59,7 +61,9 @@ class FeatureTables:
         """Read both tables. Features are the train table's other columns; test columns match by name."""
         for side in ("train", "test"):
             if not exists(spark, f"{folder}/{side}"):
-                raise FileNotFoundError(f"The {side} feature table {folder}/{side} is missing; build the features first.")
+                raise FileNotFoundError(
+                    f"The {side} feature table {folder}/{side} is missing; build the features first."
+                )
         manifest = _manifest(spark, folder)
         if not manifest.get("complete"):
             raise FileNotFoundError(f"The feature tables in {folder} were not completely written; build them again.")
@@ -81,8 +85,8 @@ class FeatureTables:
 
 
 def feature_table(model: FeatureModel, readings: DataFrame) -> DataFrame:
-    """Tagged readings as ``is_train``, ``row_id``, ``demand`` and the model's features as doubles."""
-    return model.transform(spread(readings), NOT_FEATURES).select(*NOT_FEATURES, *coerce_numeric(model.features))
+    """Tagged readings as ``is_train``, ``row_id``, ``demand`` and the model's features."""
+    return model.transform(spread(readings), NOT_FEATURES)
 
 
 def built_from(spark: SparkSession, folder: str) -> str | None:
@@ -93,12 +97,16 @@ def built_from(spark: SparkSession, folder: str) -> str | None:
 
 def coerce_numeric(features: Sequence[str]) -> list[Column]:
     """The features as doubles; a value that is no number becomes null."""
-    return [F.col(name).try_cast("double") for name in features]
+    return [F.expr(f"try_cast(`{name}` AS double) AS `{name}`") for name in features]
 
 
-def feature_array(features: Sequence[str], precision: str = "double") -> Column:
-    """The features as one array of doubles, with 0 for nulls, NaN and infinities."""
-    return F.array(*(finite_or_zero(F.col(name).cast(precision)) for name in features))
+def pack_features(
+    table: DataFrame, features: Sequence[str], keep: Sequence[str], precision: str = "double"
+) -> DataFrame:
+    """The ``keep`` columns and ``features`` as one array, with 0 for nulls, NaN and infinities."""
+    values = [f"{precision}(`{name}`)" for name in features]
+    first, *rest = (f"if(abs({value}) < {precision}('inf'), {value}, {precision}(0))" for value in values)
+    return table.selectExpr(*keep, f"array({', '.join([through_lambda(first), *rest])}) AS features")
 
 
 def _manifest(spark: SparkSession, folder: str) -> dict:

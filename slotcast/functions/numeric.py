@@ -28,11 +28,6 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def finite_or_zero(value: Column) -> Column:
-    """The value, or 0 for null, NaN and infinities."""
-    return finite(value).otherwise(0.0)
-
-
 def parse_integer(text: Column, data_type: str = "int") -> Column:
     """The integer that the text spells, or null if it spells none that fits ``data_type``."""
     return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast(data_type))

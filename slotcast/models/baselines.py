@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from slotcast.features import recipe
 from slotcast.functions.numeric import double, total
 from slotcast.operators.folds import N_FOLDS
-from slotcast.operators.groupings import (
-    GROUP_KEYS,
-    OVERALL,
-    Groupings,
-    grouping_lookup,
-    if_keys_present,
-    stack_groupings,
-)
+from slotcast.operators.groupings import GROUP_KEYS, OVERALL, Groupings, grouping_lookup, stack_groupings
 from slotcast.operators.lookup import lookup_join, measure_sections
 from slotcast.operators.target import TargetStatistics
 from slotcast.sources.storage import materialize
@@ -94,5 +87,5 @@ class FoldMeans:
         return total(predictions) / len(predictions) if predictions else double(None)
 
     def _without(self, fold: Column, chain: Sequence[str]) -> Column:
-        keyed = [if_keys_present(self.groupings[name], F.get(f"_{name}_means", fold)) for name in chain]
+        keyed = [F.get(f"_{name}_means", fold) for name in chain]
         return F.coalesce(*keyed, F.get(F.array(*map(double, self.overall)), fold))

@@ -36,6 +36,11 @@ class Blend:
     choice: str
     r2: float | None
 
+    @classmethod
+    def average(cls, models: Sequence[str]) -> Blend:
+        """Equal weights, not scored."""
+        return cls(dict.fromkeys(models, 1 / len(models)), "average", None)
+
     def column(self) -> Column:
         """The weighted sum of the models' columns; null if a model with positive weight is."""
         return total(F.col(name) * weight for name, weight in self.weights.items() if weight > 0)
@@ -86,7 +91,9 @@ def weight_grid(n_models: int) -> list[tuple[float, ...]]:
 
 
 def candidates(
-    models: Sequence[str], available: Sequence[str] | None = None, choices: Sequence[str] = ("weighted", "average", "single")
+    models: Sequence[str],
+    available: Sequence[str] | None = None,
+    choices: Sequence[str] = ("weighted", "average", "single"),
 ) -> list[dict]:
     """The weightings of the ``available`` models to try, in the order of preference that breaks ties.
 
@@ -99,11 +106,12 @@ def candidates(
         "average": [[1 / size] * size] if size > 1 else [],
         "single": np.eye(size).tolist(),
     }
-    listed = [(choice, dict(zip(available, weights, strict=True))) for choice in choices for weights in weightings[choice]]
-    return [
-        {"models": "+".join(available), "choice": choice, "preference": place, "weights": list(map(weights.get, models))}
-        for place, (choice, weights) in enumerate(listed)
-    ]
+    label, listed = "+".join(available), []
+    for choice in choices:
+        for shares in weightings[choice]:
+            weights = [shares[available.index(name)] if name in available else None for name in models]
+            listed.append({"models": label, "choice": choice, "preference": len(listed), "weights": weights})
+    return listed
 
 
 def blend_squared_error(weights: Column, n_models: int) -> Column:
@@ -136,7 +144,7 @@ def choose_blend(aligned: DataFrame, models: Sequence[str]) -> Blend:
     scored = score_candidates(error_moments(aligned, models), candidates(models))
     best = scored.select("weights", "choice", "r2", "preference").orderBy(best_first("r2"), "preference").first()
     if best is None:
-        return Blend(dict.fromkeys(models, 1 / len(models)), "average", None)
+        return Blend.average(models)
     return Blend(dict(zip(models, best["weights"], strict=True)), best["choice"], best["r2"])
 
 

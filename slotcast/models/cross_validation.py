@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.features import recipe
-from slotcast.features.tables import feature_array
+from slotcast.features.tables import pack_features
 from slotcast.functions.numeric import total
 from slotcast.models.learners import Learner
 from slotcast.operators.folds import N_FOLDS, fold_of, lend_to_other_folds
+from slotcast.operators.projection import unfused
+from slotcast.operators.skew import frequent_values, is_among
 from slotcast.operators.target import TargetStatistics
 from slotcast.session import concurrently
 from slotcast.sources.storage import materialize, read_json, shared_folder, write_json
 
-# Each partition sends one histogram per tree node, so partitions should be no smaller than needed.
-MIN_PARTITION_ROWS = 125_000
 MAX_PARTITION_ROWS = 1_000_000
 
 PARALLEL_FITS_SETTING = "spark.slotcast.parallelFits"
@@ -35,24 +35,33 @@ _ROW_COLUMNS = ("is_train", "row_id", "fold", "demand")
 _KEY_CODES = {"geohash": "geohash_encoded", "road_type": "road_type_encoded", "weather": "weather_encoded"}
 
 
-def model_input(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and a finite ``features`` vector.
+def model_input(table: DataFrame, features: Sequence[str], keep: Sequence[str], stored: bool = False) -> DataFrame:
+    """The ``keep`` columns and a finite ``features`` vector; ``stored`` if they will be read more than once.
 
     Single precision is plenty for tree splits, and hides the last-digit noise of distributed sums,
     which would otherwise make a seeded fit differ from run to run.
     """
-    return table.select(*keep, array_to_vector(feature_array(features, "float")).alias("features"))
+    packed = pack_features(table, features, keep, "float")
+    return (materialize(packed) if stored else packed).withColumn("features", array_to_vector(F.col("features")))
+
+
+def training_rows(table: DataFrame, features: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
+    """A tagged feature table as stored model input: labelled rows with their ``fold``, test rows without."""
+    return model_input(_with_folds(table, n_folds), features, _ROW_COLUMNS, stored=True)
 
 
 @contextmanager
-def cached_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
+def cached_for_fitting(rows: DataFrame, *learners: Learner) -> Iterator[DataFrame]:
     """Keep model input cached while it is fitted on, laid out by ``row_id`` so that seeds repeat."""
     spark = rows.sparkSession
     shared_folder(spark)
     n_rows = rows.count()
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))
+    worthwhile = math.ceil(n_rows / max(learner.MIN_PARTITION_ROWS for learner in learners))
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, worthwhile)
     n_partitions = max(to_fill_cores, math.ceil(n_rows / MAX_PARTITION_ROWS), 2)
-    cached = rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id").persist()
+    (repeated_ids,) = frequent_values(rows.select("row_id"), n_rows, ["row_id"], share=1 / (4 * n_partitions))
+    salted = rows.withColumn("_salt", F.expr(f"if({is_among('row_id', repeated_ids)}, spark_partition_id(), 0)"))
+    cached = salted.repartition(n_partitions, "row_id", "_salt").drop("_salt").sortWithinPartitions("row_id").persist()
     try:
         cached.count()
         yield cached
@@ -111,28 +120,30 @@ class FoldModels:
         return cls(_for_each(spark, layout["learners"], layout["n_folds"], load_one))
 
 
-def fit_fold_models(
-    table: DataFrame, features: Sequence[str], learners: Mapping[str, Learner], n_folds: int = N_FOLDS
-) -> FoldModels:
-    """Fit on the labelled rows of a stored feature table; each left-out fold decides its model's stop."""
-    labelled = _with_folds(table, n_folds).where(F.col("is_train") == 1)
+def fit_fold_models(rows: DataFrame, learners: Mapping[str, Learner], n_folds: int = N_FOLDS) -> FoldModels:
+    """Fit on the labelled ones of ``training_rows``; each left-out fold decides when its model stops."""
+    labelled = rows.where(F.col("is_train") == 1)
     filled_folds = _filled_folds(labelled)
     fold = F.col("fold")
-    with cached_for_fitting(model_input(labelled, features, _ROW_COLUMNS)) as rows:
-        splits = [(rows.where(fold != no), rows.where(fold == no) if no in filled_folds else None) for no in range(n_folds)]
-        return FoldModels.fit(table.sparkSession, learners, splits)
+    with cached_for_fitting(labelled, *learners.values()) as cached:
+        splits = [
+            (cached.where(fold != no), cached.where(fold == no) if no in filled_folds else None)
+            for no in range(n_folds)
+        ]
+        return FoldModels.fit(rows.sparkSession, learners, splits)
 
 
 def cross_validate(
     table: DataFrame, features: Sequence[str], learners: Mapping[str, Learner], n_folds: int = N_FOLDS
 ) -> tuple[FoldModels, DataFrame]:
-    """Cross-validate on a stored, tagged feature table; return the models and their stored predictions.
+    """Cross-validate on a tagged feature table; return the models and their stored predictions.
 
     Predictions have ``is_train``, ``row_id``, ``fold``, ``demand`` and one column per learner: out of
     fold for labelled rows, the fold models' mean for test rows. Train rows without a label are left out.
     """
-    models = fit_fold_models(table, features, learners, n_folds)
-    return models, materialize(models.predict(model_input(_with_folds(table, n_folds), features, _ROW_COLUMNS)))
+    rows = training_rows(table, features, n_folds)
+    models = fit_fold_models(rows, learners, n_folds)
+    return models, materialize(models.predict(rows))
 
 
 def cross_validate_leak_free(
@@ -142,22 +153,29 @@ def cross_validate_leak_free(
 
     Each model gets its own view of the rows, with all target encodings refitted on the other folds.
     """
-    rows = _with_folds(table, n_folds).drop(*recipe.TARGET_FEATURES)
+    groupings = {
+        encoding.grouping: [_KEY_CODES.get(key, key) for key in recipe.GROUPINGS[encoding.grouping]]
+        for encoding in recipe.TARGET_FEATURES.values()
+    }
+    keys = sorted({key for grouping in groupings.values() for key in grouping})
+    # Features that no label shapes travel through the joins as one column.
+    unchanged = F.struct(*(name for name in features if name not in {*keys, *recipe.TARGET_FEATURES}))
+    rows = unfused(_with_folds(table, n_folds).select(unchanged.alias("unchanged"), *keys, *_ROW_COLUMNS))
     rows = materialize(rows.withColumn("position", F.monotonically_increasing_id()))
     labelled = rows.where(F.col("is_train") == 1)
     _filled_folds(labelled)
 
-    groupings = {name: [_KEY_CODES.get(key, key) for key in keys] for name, keys in recipe.GROUPINGS.items()}
     lent = lend_to_other_folds(labelled, n_folds)
     statistics = TargetStatistics.fit_for(lent, groupings, recipe.TARGET_FEATURES, within=["fold"])
 
     # In a view, ``fold`` is the fold that its model leaves out.
     views = rows.withColumnRenamed("fold", "own_fold").withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
-    views = materialize(statistics.encode(views, recipe.TARGET_FEATURES))
-    views = model_input(views, features, [*_ROW_COLUMNS, "own_fold", "position"])
+    views = statistics.encode(views, recipe.TARGET_FEATURES).select("*", "unchanged.*")
+    views = model_input(views, features, [*_ROW_COLUMNS, "own_fold", "position"], stored=True)
     fold, own_fold = F.col("fold"), F.col("own_fold")
-    with cached_for_fitting(views.where(own_fold != fold)) as fitting:
-        models = FoldModels.fit(table.sparkSession, learners, [(fitting.where(fold == no), None) for no in range(n_folds)])
+    with cached_for_fitting(views.where(own_fold != fold), *learners.values()) as fitting:
+        splits = [(fitting.where(fold == no), None) for no in range(n_folds)]
+        models = FoldModels.fit(table.sparkSession, learners, splits)
 
     predicted = models.predict(views.where(own_fold.isNull() | (own_fold == fold)))
     per_row = predicted.groupBy("position", "is_train", "row_id", own_fold.alias("fold"), "demand")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -38,6 +39,9 @@ class Boosting:
     trees: int = 2000
     max_bins: int = 64
 
+    # Each partition sends a histogram per tree node; in a smaller one, that outweighs the work on its rows.
+    MIN_PARTITION_ROWS: ClassVar[int] = 50_000
+
     def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> GBTRegressionModel:
         """Grow the whole budget or, given patience and held-out rows, keep the trees up to the best round."""
         if self.patience is None or held_out is None:
@@ -85,6 +89,9 @@ class Forest:
     trees: int = 500
     max_bins: int = 32
 
+    # Deep trees have far more nodes to send histograms for than boosted ones.
+    MIN_PARTITION_ROWS: ClassVar[int] = 500_000
+
     def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> RandomForestRegressionModel:
         """Grow the whole budget; a forest has no use for held-out rows."""
         estimator = RandomForestRegressor(
@@ -166,9 +173,9 @@ def first_trees(spark: SparkSession, model: GBTRegressionModel, n_trees: int) ->
 
 def top_features(spark: SparkSession, model, features: Sequence[str], k: int = 25) -> DataFrame:
     """The ``k`` features that a model's trees split on most often; ties go by name."""
-    splits = Counter(
-        features[int(position)] for tree in model.trees for position in re.findall(r"If \(feature (\d+)", tree.toDebugString)
-    )
+    splits = Counter()
+    for tree in model.trees:
+        splits.update(features[int(position)] for position in re.findall(r"If \(feature (\d+)", tree.toDebugString))
     ranked = sorted(features, key=lambda name: (-splits[name], name))[:k]
     rows = [(rank_no, name, splits[name]) for rank_no, name in enumerate(ranked, 1)]
     return small_table(spark, rows, "rank_no int, feature string, importance bigint")

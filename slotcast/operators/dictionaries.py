@@ -20,7 +20,8 @@ ENTRIES_SCHEMA = "dictionary string, entry string, code bigint, n_rows bigint"
 class Dictionaries:
     """Fitted dictionaries over one column each, or over two crossed columns.
 
-    A crossed key is ranked as its joined text, so ``10_Sunny`` precedes ``1_Sunny``.
+    A crossed key is ranked as its joined text, so ``10_Sunny`` precedes ``1_Sunny``. A null has no
+    code, but is spelled out as part of a crossed key.
     """
 
     entries: DataFrame
@@ -30,9 +31,12 @@ class Dictionaries:
     @classmethod
     def fit(cls, rows: DataFrame, groupings: Groupings) -> Dictionaries:
         """Count and rank the entries of all dictionaries in one scan of ``rows``."""
-        cells = [cell for name, keys in groupings.items() for cell in (F.lit(name), cross_key(*map(F.col, keys)))]
+        cells = []
+        for name, keys in groupings.items():
+            cells += [F.lit(name), cross_key(*map(F.col, keys)) if len(keys) > 1 else F.col(keys[0]).cast("string")]
         counts = (
             rows.select(F.stack(F.lit(len(groupings)), *cells).alias("dictionary", "entry"))
+            .dropna()
             .groupBy("dictionary", "entry")
             .agg(F.count("*").alias("n_rows"))
         )
@@ -47,12 +51,13 @@ class Dictionaries:
             table = entries.select("entry", *values.values())
         else:
             table = _by_both_parts(entries).select("first_part", "second_part", *values.values())
-        return Lookup(table.toDF(*keys, *values), keys, self.sizes.get(name, 0), as_text=True)
+        return Lookup(table.toDF(*keys, *values), keys, self.sizes.get(name, 0), spells_nulls=len(keys) > 1)
 
     def save(self, folder: str) -> None:
         """Write the entries and what is needed to look them up again."""
         save_table(self.entries, f"{folder}/entries")
-        write_json(self.entries.sparkSession, f"{folder}/layout.json", {"groupings": self.groupings, "sizes": self.sizes})
+        layout = {"groupings": self.groupings, "sizes": self.sizes}
+        write_json(self.entries.sparkSession, f"{folder}/layout.json", layout)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Dictionaries:
@@ -82,8 +87,7 @@ def _by_both_parts(entries: DataFrame) -> DataFrame:
 
     Joining on the pair lets a dictionary share its shuffle with other tables of the same two keys.
     """
-    n_pieces = F.array_size(F.split("entry", KEY_SEPARATOR))
-    cuts = entries.withColumn("cut", F.explode(F.sequence(F.lit(1), F.greatest(n_pieces - 1, F.lit(1)))))
-    first_part = F.call_function("substring_index", F.col("entry"), F.lit(KEY_SEPARATOR), F.col("cut"))
-    second_part = F.substr("entry", F.length(first_part) + 2)
-    return cuts.withColumns({"first_part": first_part, "second_part": second_part}).drop("entry", "cut")
+    cut = f"explode(sequence(1, greatest(size(split(entry, '{KEY_SEPARATOR}')) - 1, 1))) AS cut"
+    first_part = f"substring_index(entry, '{KEY_SEPARATOR}', cut)"
+    parts = f"{first_part} AS first_part", f"substr(entry, length({first_part}) + 2) AS second_part"
+    return entries.selectExpr("*", cut).selectExpr("dictionary", *parts, "code", "n_rows")

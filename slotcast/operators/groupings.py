@@ -37,17 +37,15 @@ def by_category(rows: DataFrame, columns: Sequence[str], value: str) -> GroupedD
 
 
 def grouping_lookup(
-    table: DataFrame, name: str, keys: Sequence[str], values: Mapping[str, str], n_bytes: int, within: Sequence[str] = ()
+    table: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    values: Mapping[str, str],
+    n_bytes: int,
+    within: Sequence[str] = (),
 ) -> Lookup:
     """One grouping of a long table as a lookup. ``values`` maps new column names to the table's."""
     section = table.where(F.col("grouping_name") == name).select(
         *(F.col(column).cast("string") for column in within), *GROUP_KEYS[1 : 1 + len(keys)], *values.values()
     )
-    return Lookup(section.toDF(*within, *keys, *values), (*within, *keys), n_bytes, as_text=True)
-
-
-def if_keys_present(keys: Sequence[str], value: Column) -> Column:
-    """The value, or null for a row whose key holds a null."""
-    for key in keys:
-        value = F.when(F.isnotnull(key), value)
-    return value
+    return Lookup(section.toDF(*within, *keys, *values), (*within, *keys), n_bytes)

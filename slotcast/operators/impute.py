@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.numeric import double
-from slotcast.operators.groupings import if_keys_present
 from slotcast.operators.lookup import Lookup, lookup_join
 from slotcast.operators.quantiles import approximate_quantile, exact_quantiles, group_limit
+from slotcast.session import concurrently
 from slotcast.sources.storage import materialize, read_json, save_table, write_json
 
 
@@ -54,11 +55,12 @@ class MedianCascade:
         pool = rows.select(*keys, column, F.lit(1).cast("bigint").alias("_times"))
         medians = partial(exact_quantiles, value=column, quantiles={"_median": 0.5}, weight="_times")
         limit = group_limit(pool, column)
-        levels = []
+        measurements = []
         for level_no, level_keys in _levels(keys):
             groups = medians(pool, level_keys, aggregates=[n_gaps], max_group_rows=limit)
-            groups = materialize(groups.withColumn("_median", if_keys_present(level_keys, F.col("_median"))))
-            levels.append(Lookup.of_stored(_level_table(groups, level_no, level_keys), level_keys))
+            whole_key = reduce(operator.and_, map(F.isnotnull, level_keys))
+            groups = materialize(groups.withColumn("_median", F.when(whole_key, F.col("_median"))))
+            measurements.append(partial(Lookup.of_stored, _level_table(groups, level_no, level_keys), level_keys))
 
             coarser = level_keys[1:]
             present = pool.where(value.isNotNull()).select(*coarser, column, "_times")
@@ -67,7 +69,9 @@ class MedianCascade:
             if level_no == 1:
                 pool = materialize(pool)
                 limit = group_limit(pool, column)
-        return cls(column, levels, medians(pool, [], max_group_rows=limit).first()["_median"])
+        last_level = medians(pool, [], max_group_rows=limit)
+        *levels, overall = concurrently(rows.sparkSession, [*measurements, last_level.first])
+        return cls(column, levels, overall["_median"])
 
     @classmethod
     def fit_approximate(cls, rows: DataFrame, column: str, keys: Sequence[str]) -> MedianCascade:

@@ -7,15 +7,17 @@ The others are joined by shuffle, with the rows of frequent keys salted over man
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from slotcast.functions.categorical import key_text
+from slotcast.functions.categorical import MISSING_KEY
 from slotcast.functions.numeric import total
+from slotcast.operators.projection import unfused
+from slotcast.operators.skew import frequent_values, is_among
 from slotcast.sources.storage import materialize
 
 BROADCAST_BUDGET_SETTING = "spark.slotcast.broadcastBudgetBytes"
@@ -25,21 +27,22 @@ DEFAULT_BROADCAST_BUDGET = 128 * 2**20
 MAX_PROBE_ROWS = 1_000_000
 MAX_SALTS = 1024
 
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 48
+_JOINS_PER_METHOD = 9
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, and its measured size in memory.
 
-    The key columns bear the names of the row columns they match. A null key matches only a null key.
-    With ``as_text`` the table holds its keys in the form of ``key_text``.
+    The key columns bear the names of the row columns they match, and have their types or are text. A
+    null key matches only a null key; with ``spells_nulls`` the table writes it as ``key_text`` does.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     n_bytes: int
-    as_text: bool = False
+    spells_nulls: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -72,16 +75,19 @@ def measure_sections(table: DataFrame, section: str) -> dict[str, int]:
 def lookup_join(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Add the value columns of every lookup to ``rows``, null where a table lacks the key."""
     budget = int(rows.sparkSession.conf.get(BROADCAST_BUDGET_SETTING, str(DEFAULT_BROADCAST_BUDGET)))
+    row_types = dict(rows.dtypes)
     small, large = [], []
     for lookup in sorted(lookups, key=lambda lookup: lookup.n_bytes):
         budget -= lookup.n_bytes
-        (small if budget >= 0 else large).append(lookup)
+        (small if budget >= 0 else large).append(_HashedTable.of(lookup, row_types))
 
     # Shuffles come first, while the rows are still narrow.
     if large:
         rows = _join_salted(rows, large)
-    for lookup in small:
-        rows = _left_join(rows, F.broadcast(lookup.table), _row_keys(lookup))
+    for position, hashed in enumerate(small):
+        if position and position % _JOINS_PER_METHOD == 0:
+            rows = unfused(rows)
+        rows = hashed.join(rows, F.broadcast(hashed.table), hashed.row_hash)
     return rows
 
 
@@ -105,47 +111,66 @@ def thin_out(table: DataFrame, table_keys: Sequence[str], rows: DataFrame, row_k
     return table.join(F.broadcast(wanted), F.xxhash64(*table_keys) == F.col("_wanted"), "left_semi")
 
 
-def _row_keys(lookup: Lookup) -> dict[str, Column]:
-    """For each key column of the table, the row's value in that column's form and type."""
-    if lookup.as_text:
-        return {key: key_text(F.col(key)) for key in lookup.keys}
-    return {key: F.col(key).cast(lookup.table.schema[key].dataType) for key in lookup.keys}
-
+@dataclass(frozen=True)
+class _HashedTable:
+    """A lookup made ready for a join on its key's hash: one long is the fastest key to probe and to sort.
 
-def _left_join(rows: DataFrame, table: DataFrame, row_keys: dict[str, Column]) -> DataFrame:
-    aliases = {key: f"_table_{key}" for key in row_keys}
-    matches = [value.eqNullSafe(F.col(aliases[key])) for key, value in row_keys.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+    ``row_hash`` is the SQL for a row's hash, and ``same_key`` the SQL that rules out collisions.
+    """
 
+    table: DataFrame
+    key_columns: Sequence[str]
+    row_hash: str
+    same_key: str
 
-def _join_salted(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    @classmethod
+    def of(cls, lookup: Lookup, row_types: Mapping[str, str]) -> _HashedTable:
+        table, typed, table_parts, row_parts, checks = lookup.table, {}, [], [], []
+        for position, key in enumerate(lookup.keys):
+            column, alias, kind = f"`{key}`", f"_table_key_{position}", row_types[key]
+            typed[alias] = f"try_cast({column} AS {kind})"
+            table_parts.append(_spelled_out(typed[alias], kind))
+            row_parts.append(_spelled_out(column, kind))
+            value = row_parts[-1] if lookup.spells_nulls else column
+            # Inside ``coalesce``, the comparison stays a check on matches and does not become the join key.
+            checks.append(f"coalesce({alias} = {value}, {alias} IS NULL AND {value} IS NULL)")
+            if lookup.spells_nulls and kind != "string":
+                table = table.where(f"{column} = '{MISSING_KEY}' OR {typed[alias]} IS NOT NULL")
+        added = [f"{value} AS {alias}" for alias, value in typed.items()]
+        table = table.selectExpr("*", *added, f"xxhash64({', '.join(table_parts)}) AS _table_hash")
+        return cls(table.drop(*lookup.keys), list(typed), f"xxhash64({', '.join(row_parts)})", " AND ".join(checks))
+
+    def join(self, rows: DataFrame, table: DataFrame, row_hash: str) -> DataFrame:
+        condition = F.expr(f"{row_hash} = _table_hash AND {self.same_key}")
+        return rows.join(table, condition, "left").drop("_table_hash", *self.key_columns)
+
+
+def _spelled_out(value: str, kind: str) -> str:
+    """Hashing a null text as its spelling lets all tables of one key share a shuffle."""
+    return f"coalesce({value}, '{MISSING_KEY}')" if kind == "string" else value
+
+
+def _join_salted(rows: DataFrame, tables: Sequence[_HashedTable]) -> DataFrame:
     """Shuffle the rows once per distinct key; only the table rows of frequent keys are replicated."""
-    by_key = defaultdict(list)
-    for lookup in lookups:
-        by_key[lookup.keys, lookup.as_text].append(lookup)
-    groups = list(by_key.values())
+    by_hash = defaultdict(list)
+    for hashed in tables:
+        by_hash[hashed.row_hash].append(hashed)
 
-    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    hashes = [F.xxhash64(*_row_keys(group[0]).values()) for group in groups]
-    frequent = _frequent_values(rows, hashes, share=1 / (4 * n_salts))
-    few_rows = rows.count() <= MAX_PROBE_ROWS
+    # Salts are hashed to tasks, so it takes several per task for the tasks to get about equal shares.
+    n_tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    n_salts = min(16 * n_tasks, MAX_SALTS)
+    n_rows = rows.count()
+    frequent = frequent_values(rows, n_rows, list(by_hash), share=1 / (4 * n_tasks))
 
     # A rerun task draws the same salts; the partition number also separates identical rows.
-    joined = rows.withColumn("_draw", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
-    for group, row_hash, hot_hashes in zip(groups, hashes, frequent, strict=True):
-        row_keys = _row_keys(group[0])
-        is_hot = F.expr(f"_hash IN ({', '.join(f'{value}L' for value in hot_hashes) or 'NULL'})")
-        salt = F.when(is_hot, F.col("_draw")).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-        joined = joined.withColumn("_hash", row_hash).withColumn("_salt", salt).drop("_hash")
-        for lookup in group:
-            table = thin_out(lookup.table, lookup.keys, rows, list(row_keys.values())) if few_rows else lookup.table
-            table = table.withColumn("_hash", F.xxhash64(*lookup.keys)).withColumn("_salt", every_salt).drop("_hash")
-            joined = _left_join(joined, table.hint("merge"), {**row_keys, "_salt": F.col("_salt")})
-    return joined.drop("_draw", "_salt")
-
-
-def _frequent_values(rows: DataFrame, values: Sequence[Column], share: float) -> list[list[int]]:
-    """Per expression, at most ``1 / share`` values that include all those above that share of the rows."""
-    named = rows.select(*(value.alias(f"value_{position}") for position, value in enumerate(values)))
-    return list(named.stat.freqItems(named.columns, share).first())
+    joined = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    for (row_hash, group), hot in zip(by_hash.items(), frequent, strict=True):
+        joined = joined.withColumn("_row_hash", F.expr(f"{row_hash} ^ if({is_among(row_hash, hot)}, _salt, 0)"))
+        every_salt = f"explode(sequence(0, if({is_among('_table_hash', hot)}, {n_salts - 1}, 0))) AS _copy"
+        for hashed in group:
+            table = hashed.table
+            if n_rows <= MAX_PROBE_ROWS:
+                table = thin_out(table, ["_table_hash"], rows, [F.expr(row_hash)])
+            salted = table.selectExpr("*", every_salt).withColumn("_table_hash", F.expr("_table_hash ^ _copy"))
+            joined = hashed.join(joined, salted.drop("_copy").hint("merge"), "_row_hash")
+    return joined.drop("_salt", "_row_hash")

@@ -102,6 +102,5 @@ def cv_summary(per_fold: DataFrame) -> DataFrame:
     """Per model, from its ``fold_scores``: their mean and population deviation, and the pooled R2."""
     over_folds = F.sum("sse").alias("sse"), F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2")
     pooled = pool_moments(per_fold, ["model_name"], *over_folds).withColumn("oof_r2", r2_from_moments(F.col("sse")))
-    return pooled.select(
-        "model_name", F.col("n").alias("n_samples"), "mean_r2", "std_r2", "oof_r2", score(F.col("oof_r2")).alias("score")
-    )
+    summary = pooled.select("model_name", F.col("n").alias("n_samples"), "mean_r2", "std_r2", "oof_r2")
+    return summary.withColumn("score", score(F.col("oof_r2")))

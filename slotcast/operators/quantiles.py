@@ -1,16 +1,15 @@
 """Exact quantiles per group, without holding a large group in one task.
 
-Spark's ``percentile`` keeps each distinct value of a group in memory. A quantile does not change when
-values are clamped to a bracket around it, so large groups first get such a bracket, narrowed by
-histograms until few values lie inside. Each pass shrinks it about ``N_BINS`` times and shuffles only
-bin counts. After clamping, no group has more than ``max_group_rows`` distinct values.
+A first pass counts the groups. One of checked, small size is sorted in memory. A large one is never
+gathered: histograms narrow a bracket around its quantile, each pass by about ``N_BINS`` times and with
+a shuffle of bin counts only, until few enough values lie inside to be counted one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +24,9 @@ N_BINS = 2048
 # Accuracy of ``percentile_approx``: an estimate is off by at most one part in this many in rank.
 SKETCH_ACCURACY = 1000
 
+_BRACKET = ("_low", "_high", "_inside")
+_WHOLE_TABLE = ("_everything",)
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -40,24 +42,33 @@ def exact_quantiles(
 
     Quantiles are interpolated linearly, so a median averages the two middle values. ``value`` must be
     finite or null; nulls are ignored. ``weight`` names a column that says how often a row counts.
-    ``max_group_rows=None`` skips the search for large groups; see ``group_limit``.
+    ``max_group_rows=None`` counts each group's distinct values in a single pass; see ``group_limit``.
     """
-    groups = list(keys) or ["_everything"]
-    rows = rows.withColumns({"_weight": F.col(weight) if weight else F.lit(1), "_everything": F.lit(0)})
-    inputs = dict.fromkeys(quantiles, F.col(value))
-
-    if max_group_rows is not None:
-        present = rows.where(F.isnotnull(value)).select(*groups, F.col(value).alias("_value"), "_weight")
-        lookups = []
-        for name, found in _brackets(present, groups, quantiles, max_group_rows).items():
-            low, high = f"_low_{name}", f"_high_{name}"
-            lookups.append(replace(found, table=found.table.select(*groups, "_low", "_high").toDF(*groups, low, high)))
-            inputs[name] = _clamp(F.col(value), F.col(low), F.col(high))
-        if lookups:
-            rows = _with_brackets(rows, lookups)
+    rows = rows.withColumns({"_value": F.col(value), "_weight": F.col(weight) if weight else F.lit(1)})
+    if weight or max_group_rows is None:
+        in_memory = [F.percentile("_value", share, F.col("_weight")).alias(name) for name, share in quantiles.items()]
+    else:
+        in_memory = [_from_sorted_list(share).alias(name) for name, share in quantiles.items()]
+    if max_group_rows is None:
+        return _aggregate(rows, keys, [*aggregates, *in_memory])
+
+    groups = tuple(keys) or _WHOLE_TABLE
+    rows = rows.withColumn(*_WHOLE_TABLE, F.lit(0))
+    extent = F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("_value").alias("_inside")
+    large = Lookup.of(rows.groupBy(*groups).agg(*extent, *aggregates).where(F.col("_inside") > max_group_rows), groups)
+    if not large.n_bytes:
+        return _aggregate(rows, keys, [*aggregates, *in_memory])
 
-    wanted = [F.percentile(inputs[name], share, F.col("_weight")).alias(name) for name, share in quantiles.items()]
-    return rows.groupBy(*keys).agg(*aggregates, *wanted)
+    brackets = replace(large, table=large.table.select(*groups, *_BRACKET))
+    searches = [partial(_search, rows, brackets, name, share, max_group_rows) for name, share in quantiles.items()]
+    pieces = [large.table.drop(*_BRACKET), *concurrently(rows.sparkSession, searches)]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
+    figures = [name for name in stacked.columns if name not in groups]
+    of_large = stacked.groupBy(*keys).agg(*(F.max(stacked[name]).alias(name) for name in figures))
+    if not keys:
+        return of_large
+    small = lookup_join(rows, [brackets]).where(F.isnull("_inside"))
+    return _aggregate(small, keys, [*aggregates, *in_memory]).union(of_large)
 
 
 def group_limit(rows: DataFrame, value: str) -> int | None:
@@ -65,7 +76,7 @@ def group_limit(rows: DataFrame, value: str) -> int | None:
 
     The check shuffles no rows, so it pays for a column that is likely to come in coarse steps.
     """
-    n_values = rows.agg(F.approx_count_distinct(value)).first()[0]
+    n_values = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value)))).first()[0]
     return None if n_values <= MAX_GROUP_ROWS // 2 else MAX_GROUP_ROWS
 
 
@@ -74,60 +85,54 @@ def approximate_quantile(value: str, share: float | Sequence[float]) -> Column:
     return F.percentile_approx(value, share, SKETCH_ACCURACY)
 
 
-def _clamp(value: Column, low: Column, high: Column) -> Column:
-    """Clamp to the bracket; a row without a bracket or without a value is left as it is."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _aggregate(rows: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
+    """Spark sorts the rows for aggregates that gather values; a hash as first key makes that sort cheap."""
+    if not keys:
+        return rows.agg(*figures)
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*figures).drop("_hash")
 
 
-def _with_brackets(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Give each row its group's bracket. The one bracket of a whole table needs no join."""
-    if lookups[0].keys != ("_everything",):
-        return lookup_join(rows, lookups)
-    bounds = {name: F.lit(bound) for lookup in lookups for name, bound in lookup.table.first().asDict().items()}
-    return rows.withColumns(bounds)
+def _interpolate(below: Column, above: Column, rank: Column) -> Column:
+    fraction = rank - F.floor(rank)
+    return F.when(below == above, below).otherwise((1 - fraction) * below + fraction * above)
 
 
-def _brackets(
-    present: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], max_group_rows: int
-) -> dict[str, Lookup]:
-    """Per quantile, a narrow bracket for each large group; nothing if no group is large."""
-    ranges = present.groupBy(*keys).agg(
-        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_inside")
-    )
-    large = Lookup.of(ranges.where(F.col("_inside") > max_group_rows), keys)
-    if not large.n_bytes:
-        return {}
-    searches = [partial(_search, present, large, share, max_group_rows) for share in quantiles.values()]
-    return dict(zip(quantiles, concurrently(present.sparkSession, searches), strict=True))
+def _from_sorted_list(share: float) -> Column:
+    values, rank = F.sort_array(F.collect_list("_value")), (F.count("_value") - 1) * share
+    return _interpolate(F.get(values, F.floor(rank).cast("int")), F.get(values, F.ceil(rank).cast("int")), rank)
 
 
-def _search(present: DataFrame, brackets: Lookup, share: float, max_group_rows: int) -> Lookup:
-    """Narrow the brackets until none has more than ``max_group_rows`` rows inside."""
+def _search(rows: DataFrame, brackets: Lookup, name: str, share: float, max_group_rows: int) -> DataFrame:
+    """One quantile, as column ``name``, of each group that has a bracket."""
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    # Halving avoids overflow. The two ends get bins of their own, so every pass makes progress.
+    fraction = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
+    equal_bin = F.when(value == low, -1).when(value == high, N_BINS + 1).otherwise(F.floor(fraction * N_BINS))
     while True:
-        table = materialize(_narrow(present, brackets, share))
+        table = materialize(_narrow(rows, brackets, share, equal_bin).drop("_rank"))
         n_bytes, most_inside = table.agg(measured_bytes(table), F.max("_inside")).first()
         brackets = Lookup(table, brackets.keys, n_bytes)
         if most_inside <= max_group_rows:
-            return brackets
+            neighbours = _narrow(rows, brackets, share, bin_of_value=value)
+            return neighbours.select(*brackets.keys, _interpolate(low, high, F.col("_rank")).alias(name))
 
 
-def _narrow(present: DataFrame, brackets: Lookup, share: float) -> DataFrame:
-    """Replace each bracket by the one of its bins that holds the quantile."""
+def _narrow(rows: DataFrame, brackets: Lookup, share: float, bin_of_value: Column) -> DataFrame:
+    """Replace each bracket by the one of its bins that holds the quantile; values outside count as its ends."""
     keys = brackets.keys
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    # Halving avoids overflow. The two ends get bins of their own, so every pass makes progress.
-    fraction = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
-    bin_no = F.when(value <= low, -1).when(value >= high, N_BINS + 1).otherwise(F.floor(fraction * N_BINS))
+    if keys == _WHOLE_TABLE:
+        bracketed = rows.withColumns({name: F.lit(bound) for name, bound in brackets.table.first().asDict().items()})
+    else:
+        bracketed = lookup_join(rows, [brackets])
     bins = (
-        _with_brackets(present, [brackets])
-        .where(low.isNotNull())
-        .select(*keys, bin_no.alias("_bin"), _clamp(value, low, high).alias("_value"), "_weight")
-        .groupBy(*keys, "_bin")
+        bracketed.where(F.isnotnull("_value") & F.isnotnull("_inside"))
+        .withColumn("_value", F.least(F.greatest("_value", "_low"), "_high"))
+        .groupBy(*keys, bin_of_value.alias("_bin"))
         .agg(
             F.sum("_weight").alias("_weight"),
             F.count("*").alias("_rows"),
-            F.min(value).alias("_least"),
-            F.max(value).alias("_most"),
+            F.min("_value").alias("_least"),
+            F.max("_value").alias("_most"),
         )
     )
 
@@ -145,4 +150,5 @@ def _narrow(present: DataFrame, brackets: Lookup, share: float) -> DataFrame:
         F.when(in_gap, F.min("_most")).otherwise(F.min("_least")).alias("_low"),
         F.when(in_gap, F.max("_least")).otherwise(F.max("_most")).alias("_high"),
         F.when(in_gap | (F.min("_least") == F.max("_most")), 0).otherwise(F.max("_rows")).alias("_inside"),
+        F.max("_rank").alias("_rank"),
     )

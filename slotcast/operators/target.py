@@ -10,15 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.numeric import double
-from slotcast.operators.groupings import (
-    GROUP_KEYS,
-    OVERALL,
-    Groupings,
-    grouping_lookup,
-    if_keys_present,
-    stack_groupings,
-)
+from slotcast.operators.groupings import GROUP_KEYS, OVERALL, Groupings, grouping_lookup, stack_groupings
 from slotcast.operators.lookup import Lookup, lookup_join, measure_sections
+from slotcast.operators.projection import unfused
 from slotcast.operators.quantiles import approximate_quantile, exact_quantiles
 from slotcast.sources.storage import materialize, read_json, save_table, write_json
 
@@ -50,11 +44,13 @@ class TargetStatistics:
     """Count, mean, median and sample deviation of the label, overall and per key of several groupings.
 
     ``within`` names columns, such as a fold, for each value of which all statistics are kept apart.
+    Without such columns, ``priors`` holds the statistics over all labels.
     """
 
     table: DataFrame
     groupings: Groupings
     sizes: Mapping[str, int]
+    priors: Mapping[str, float | None]
     within: Sequence[str] = ()
 
     @classmethod
@@ -70,7 +66,9 @@ class TargetStatistics:
     ) -> TargetStatistics:
         """Describe the non-null labels of ``rows``; see ``describe_groups``."""
         table = materialize(describe_groups(rows, groupings, label=label, medians=medians, within=within, exact=exact))
-        return cls(table, dict(groupings), measure_sections(table, "grouping_name"), tuple(within))
+        overall = [] if within else table.where(F.col("grouping_name") == OVERALL).collect()
+        priors = {name: row[column] for row in overall for name, column in STATISTIC_COLUMNS.items()}
+        return cls(table, dict(groupings), measure_sections(table, "grouping_name"), priors, tuple(within))
 
     @classmethod
     def fit_for(
@@ -91,17 +89,24 @@ class TargetStatistics:
             if encoding.for_one_label is not None:
                 wanted[encoding.grouping][_joined_name(encoding.grouping, "count")] = "n_labels"
         return [
-            grouping_lookup(self.table, name, self.groupings.get(name, ()), values, self.sizes.get(name, 0), self.within)
+            grouping_lookup(
+                self.table, name, self.groupings.get(name, ()), values, self.sizes.get(name, 0), self.within
+            )
             for name, values in wanted.items()
         ]
 
-    def matched(self, grouping: str, statistic: str) -> Column:
+    @staticmethod
+    def matched(grouping: str, statistic: str) -> Column:
         """On joined rows: the statistic of the row's own key, without any fallback."""
-        return if_keys_present(self.groupings.get(grouping, ()), F.col(_joined_name(grouping, statistic)))
+        return F.col(_joined_name(grouping, statistic))
 
     def columns(self, encodings: Mapping[str, TargetEncoding]) -> dict[str, Column]:
         """On joined rows: each encoding with its fallbacks applied."""
-        last_resort = {**self._priors(), "count": F.lit(0)}
+        last_resort = {
+            name: self.matched(OVERALL, name) if self.within else double(self.priors.get(name))
+            for name in STATISTIC_COLUMNS
+        }
+        last_resort["count"] = F.lit(0)
         columns = {}
         for output, encoding in encodings.items():
             choices = [self.matched(name, encoding.statistic) for name in encoding.chain]
@@ -113,12 +118,12 @@ class TargetStatistics:
     def encode(self, rows: DataFrame, encodings: Mapping[str, TargetEncoding]) -> DataFrame:
         """Add one column per encoding to ``rows``."""
         joined = lookup_join(rows, self.lookups(encodings))
-        return joined.withColumns(self.columns(encodings)).select(*rows.columns, *encodings)
+        return unfused(joined.withColumns(self.columns(encodings)).select(*rows.columns, *encodings))
 
     def save(self, folder: str) -> None:
         """Write the statistics and what is needed to look them up again."""
         save_table(self.table, f"{folder}/statistics")
-        layout = {"groupings": self.groupings, "sizes": self.sizes, "within": self.within}
+        layout = {"groupings": self.groupings, "sizes": self.sizes, "priors": self.priors, "within": self.within}
         write_json(self.table.sparkSession, f"{folder}/layout.json", layout)
 
     @classmethod
@@ -127,13 +132,6 @@ class TargetStatistics:
         layout = read_json(spark, f"{folder}/layout.json")
         return cls(spark.read.parquet(f"{folder}/statistics"), **layout)
 
-    def _priors(self) -> dict[str, Column]:
-        """The statistics over all labels: one row, and so literals, unless they are kept apart."""
-        if self.within:
-            return {statistic: self.matched(OVERALL, statistic) for statistic in STATISTIC_COLUMNS}
-        overall = self.table.where(F.col("grouping_name") == OVERALL).collect()
-        return {name: double(overall[0][column] if overall else None) for name, column in STATISTIC_COLUMNS.items()}
-
 
 def describe_groups(
     rows: DataFrame,

@@ -51,7 +51,9 @@ def baseline_blend_forecast(spark: SparkSession, data_dir: str, output_dir: str
     predictions = [means.fold_average(grouping).alias(name) for name, grouping in GROUP_MEAN_LEARNERS.items()]
     forecasts = means.join(recipe.prepare(test)).select("row_id", *predictions)
     folder = output_folder(spark, output_dir, "baseline-blend")
-    return blend_and_write(materialize(out_of_fold), forecasts, test.select("row_id"), list(GROUP_MEAN_LEARNERS), folder)[1]
+    learners = list(GROUP_MEAN_LEARNERS)
+    _, submission = blend_and_write(materialize(out_of_fold), forecasts, test.select("row_id"), learners, folder)
+    return submission
 
 
 def _sum_over_earlier_days(value: Column, keys: Sequence[str]) -> Column:

@@ -85,7 +85,9 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target-encode cell and cell by hour so that no train row's encoding sees a label of its own fold."""
-    encodings = {name: encoding for name, encoding in recipe.TARGET_FEATURES.items() if encoding.grouping in ("geo", "geo_hour")}
+    encodings = {
+        name: encoding for name, encoding in recipe.TARGET_FEATURES.items() if encoding.grouping in ("geo", "geo_hour")
+    }
     train = with_fold(recipe.prepare(spread(read_table(spark, data_dir, "traffic_train"))))
     train = materialize(train.select("row_id", "fold", "geohash", "hour", "demand"))
     statistics = TargetStatistics.fit_for(lend_to_other_folds(train), recipe.GROUPINGS, encodings, within=["fold"])
@@ -119,7 +121,8 @@ def approx_demand_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the size of each location dictionary in one scan, before paying for its shuffle."""
     estimates = []
-    for name, keys in recipe.groupings("geo", "prefix4", "prefix5", "geo_hour", "geo_dow", "geo_road", "geo_weather").items():
+    groupings = recipe.groupings("geo", "prefix4", "prefix5", "geo_hour", "geo_dow", "geo_road", "geo_weather")
+    for name, keys in groupings.items():
         # The hash skips nulls, so the flags are what makes a null a value of its own.
         sketch = F.hll_sketch_agg(F.xxhash64(*keys, *map(F.isnull, keys)), _SKETCH_BITS)
         estimates.append(F.struct(F.lit(name).alias("key_name"), F.hll_sketch_estimate(sketch).alias("n_keys")))

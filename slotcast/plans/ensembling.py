@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotcast.functions.numeric import clip_lower
 from slotcast.models import blending
 from slotcast.models.learners import MODEL_NAMES
 from slotcast.models.reporting import METRICS, blend_and_write, evaluate, run_summary
@@ -24,12 +25,19 @@ from slotcast.sources.tables import read_table, small_table
 # Comparing models pair by pair is refused beyond this many names: more of them mean a broken delivery.
 MAX_COMPARED_MODELS = 64
 
+_MODEL_COLUMNS = {name: name for name in MODEL_NAMES}
+
 
 def _aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    wide = blending.by_model(read_table(spark, data_dir, "blend_oof"), "sample_id", {name: name for name in MODEL_NAMES})
+    wide = blending.by_model(read_table(spark, data_dir, "blend_oof"), "sample_id", _MODEL_COLUMNS)
     return read_table(spark, data_dir, "blend_labels").join(wide, "sample_id", "left")
 
 
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wide = blending.by_model(fold_average_predictions(spark, data_dir), "target_id", _MODEL_COLUMNS)
+    return read_table(spark, data_dir, "submission_template").select("target_id").join(wide, "target_id", "left")
+
+
 def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = blending.usable(read_table(spark, data_dir, "blend_oof")).dropDuplicates(["sample_id", "model_name"])
     return metrics.fold_scores(predictions.join(read_table(spark, data_dir, "blend_labels"), "sample_id"))
@@ -101,9 +109,8 @@ def ensemble_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best weighted blend, the plain average and the best single model, and which of them is chosen."""
     scored = _scored(spark, data_dir, blending.candidates(MODEL_NAMES))
     marked = scored.withColumns({"best_of_kind": blending.is_best("choice"), "is_chosen": blending.is_best("models")})
-    return marked.where("best_of_kind").select(
-        F.col("choice").alias("candidate"), *_weight_columns(), "r2", metrics.score(F.col("r2")).alias("score"), "is_chosen"
-    )
+    finalists = marked.where("best_of_kind").withColumn("score", metrics.score(F.col("r2")))
+    return finalists.select(F.col("choice").alias("candidate"), *_weight_columns(), "r2", "score", "is_chosen")
 
 
 def ensemble_by_available_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +155,8 @@ def model_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(names) > MAX_COMPARED_MODELS:
         raise ValueError(f"The predictions name more than {MAX_COMPARED_MODELS} models.")
     if len(names) < 2:
-        return small_table(spark, [], "model_a string, model_b string, n_samples bigint, error_correlation double, average_r2 double")
+        schema = "model_a string, model_b string, n_samples bigint, error_correlation double, average_r2 double"
+        return small_table(spark, [], schema)
 
     columns = {f"model_{position}": name for position, name in enumerate(names)}
     pairs = []
@@ -164,7 +172,8 @@ def model_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.sum(error_of_mean**2).alias("sse"),
             )
         )
-    aligned = blending.by_model(predictions, "sample_id", columns).join(read_table(spark, data_dir, "blend_labels"), "sample_id")
+    labels = read_table(spark, data_dir, "blend_labels")
+    aligned = blending.by_model(predictions, "sample_id", columns).join(labels, "sample_id")
     shared = aligned.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")).where(F.col("n") > 0)
     average_r2 = metrics.r2_from_moments(F.col("sse")).alias("average_r2")
     return shared.select("model_a", "model_b", F.col("n").alias("n_samples"), "error_correlation", average_r2)
@@ -176,10 +185,17 @@ def blend_and_submit(spark: SparkSession, data_dir: str, output_dir: str | None
     A target's demand is null if a model with positive weight has no prediction for it.
     """
     targets = read_table(spark, data_dir, "submission_template").select("target_id")
-    averaged = blending.by_model(fold_average_predictions(spark, data_dir), "target_id", {name: name for name in MODEL_NAMES})
-    forecasts = targets.join(averaged, "target_id", "left")
-    folder = output_folder(spark, output_dir, "blend")
-    return blend_and_write(materialize(_aligned(spark, data_dir)), forecasts, targets, MODEL_NAMES, folder)[1]
+    out_of_fold, folder = materialize(_aligned(spark, data_dir)), output_folder(spark, output_dir, "blend")
+    return blend_and_write(out_of_fold, _forecasts(spark, data_dir), targets, MODEL_NAMES, folder)[1]
+
+
+def average_blend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain average of the four models per target, 0 if negative: the blend that needs no labels.
+
+    It is null for a target that one of the models does not predict.
+    """
+    average = blending.Blend.average(MODEL_NAMES).column()
+    return _forecasts(spark, data_dir).select("target_id", clip_lower(average).alias("demand"))
 
 
 def blend_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

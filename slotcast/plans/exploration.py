@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.features import recipe
 from slotcast.features.model import FeatureModel
-from slotcast.features.tables import feature_array, feature_table
+from slotcast.features.tables import feature_table, pack_features
 from slotcast.functions.clock import is_hour_of_day, quarter_hour_slot
 from slotcast.functions.numeric import finite
 from slotcast.models.effects import two_way_effects
@@ -58,9 +59,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _missing_and_distinct(table: DataFrame, side: str) -> DataFrame:
     # Adding 0.0 turns -0.0 into 0.0, so that equal numbers have equal text.
     texts = [
-        (finite(F.col(name)) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name) for name, kind in table.dtypes
+        (finite(F.col(name)) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name)
+        for name, kind in table.dtypes
     ]
-    values = table.select(*texts).unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").count()
+    cells = table.select(*texts).unpivot([], table.columns, "column_name", "value")
+    values = cells.groupBy("column_name", "value").count()
     every_column = small_table(table.sparkSession, [(name, None, 0) for name in table.columns], values.schema.toDDL())
     n_missing = F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0))
     return (
@@ -76,7 +79,9 @@ def _missing_and_distinct(table: DataFrame, side: str) -> DataFrame:
 
 def missing_and_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column of train and test: the null or non-finite values, and the exact count of distinct others."""
-    train, test = (_missing_and_distinct(read_table(spark, data_dir, f"traffic_{side}"), side) for side in ("train", "test"))
+    train, test = (
+        _missing_and_distinct(read_table(spark, data_dir, f"traffic_{side}"), side) for side in ("train", "test")
+    )
     return train.union(test)
 
 
@@ -126,9 +131,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among demand and all 75 features (nulls as 0), to find strong and redundant features."""
     readings = read_readings(spark, data_dir)
     model = FeatureModel.fit(readings)
-    table = materialize(feature_table(model, readings.where(finite(F.col("demand")).isNotNull())))
+    table = feature_table(model, recipe.with_label(readings))
     names = ["demand", *model.features]
-    return correlation_matrix(table.select(feature_array(names).alias("values")), "values", names)
+    return correlation_matrix(materialize(pack_features(table, names, [])), "features", names)
 
 
 def slot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +155,9 @@ def area_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = [F.count("*").alias("n_rows"), F.avg("demand").alias("demand_mean")]
     stacked = stack_groupings(train, AREA_LEVELS, ["demand"])
     demand = exact_quantiles(stacked, area, "demand", {"demand_median": 0.5}, aggregates=figures)
-    cells = stack_groupings(train.select("geohash", "prefix4", "prefix5").distinct(), AREA_LEVELS, []).groupBy(*area).count()
-    rollup = demand.join(cells, area).select(*area, "n_rows", "count", "demand_mean", "demand_median")
+    cells = train.select("geohash", "prefix4", "prefix5").distinct()
+    cell_counts = stack_groupings(cells, AREA_LEVELS, []).groupBy(*area).count()
+    rollup = demand.join(cell_counts, area).select(*area, "n_rows", "count", "demand_mean", "demand_median")
     return rollup.withColumnsRenamed({"grouping_name": "area_level", "key_1": "area", "count": "n_cells"})
 
 
@@ -165,7 +171,8 @@ def busiest_locations_by_hour(spark: SparkSession, data_dir: str, k: int = 10) -
     )
     # Spark applies a rank filter before the shuffle too, so each task sends only its k best cells per hour.
     rank_no = F.row_number().over(Window.partitionBy("hour").orderBy(best_first("demand_mean"), "geohash"))
-    return means.select("hour", rank_no.alias("rank_no"), "geohash", "n_rows", "demand_mean").where(F.col("rank_no") <= k)
+    ranked = means.select("hour", rank_no.alias("rank_no"), "geohash", "n_rows", "demand_mean")
+    return ranked.where(F.col("rank_no") <= k)
 
 
 def location_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,16 +181,23 @@ def location_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the tables behind the three exploratory charts, and return a list of what was written."""
+    """Write the tables behind the three exploratory charts, and return all their figures in one long table.
+
+    ``item`` names a table's row, such as a bin, a weather or a pair of columns.
+    """
     folder = output_folder(spark, output_dir, "exploration")
-    charts = {
-        "demand_distribution": (demand_histogram, log_demand_histogram, demand_box_by_weather),
-        "demand_by_road_attributes": (mean_demand_by_category,),
-        "correlations": (numeric_correlations,),
-    }
+    tables = [
+        ("demand_distribution", demand_histogram, ["bin_no"]),
+        ("demand_distribution", log_demand_histogram, ["bin_no"]),
+        ("demand_distribution", demand_box_by_weather, ["weather"]),
+        ("demand_by_road_attributes", mean_demand_by_category, ["column_name", "category"]),
+        ("correlations", numeric_correlations, ["column_a", "column_b"]),
+    ]
 
-    def write(chart: str, job) -> tuple[str, str, int]:
-        return chart, job.__name__, save_table(job(spark, data_dir), f"{folder}/{job.__name__}").count()
+    def write(chart: str, job: Callable[[SparkSession, str], DataFrame], keys: list[str]) -> DataFrame:
+        table = save_table(job(spark, data_dir), f"{folder}/{job.__name__}")
+        labels = [F.lit(chart).alias("chart"), F.lit(job.__name__).alias("table_name")]
+        figures = [F.col(name).cast("double").alias(name) for name in table.columns if name not in keys]
+        return table.unpivot([*labels, F.concat_ws(" / ", *keys).alias("item")], figures, "figure", "value")
 
-    written = concurrently(spark, [partial(write, chart, job) for chart, jobs in charts.items() for job in jobs])
-    return small_table(spark, written, "chart string, table_name string, n_rows bigint")
+    return reduce(DataFrame.union, concurrently(spark, [partial(write, *table) for table in tables]))

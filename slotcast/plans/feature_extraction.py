@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.features.model import FeatureModel
-from slotcast.features.tables import NOT_FEATURES, FeatureTables, feature_array
+from slotcast.features.tables import NOT_FEATURES, FeatureTables, pack_features
 from slotcast.functions.categorical import one_hot
 from slotcast.sources.storage import output_folder, save_table
 from slotcast.sources.tables import read_readings
@@ -33,7 +33,7 @@ def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The saved feature tables as model input: one finite array per row. A missing label stays null."""
     folder = output_folder(spark, output_dir, "features")
     tables = FeatureTables.build(read_readings(spark, data_dir), f"{folder}/features")
-    return tables.tagged().select(*NOT_FEATURES, feature_array(tables.features).alias("features"))
+    return pack_features(tables.tagged(), tables.features, NOT_FEATURES)
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +104,7 @@ def one_hot_weather(spark: SparkSession, data_dir: str, output_dir: str | None =
     """One-hot encode the filled weather over all values that occur; ``vocabulary`` records their positions."""
     readings = read_readings(spark, data_dir)
     model = FeatureModel.fit(readings, ["weather_encoded"])
-    # Without a mode no row has any weather, and the one dictionary entry only stands for that gap.
-    entries = model.dictionaries.entries.where(F.lit("weather" in model.modes))
-    vocabulary = entries.select(F.col("code").alias("position"), F.col("entry").alias("weather")).orderBy("position")
+    vocabulary = model.dictionaries.entries.select("code", "entry").toDF("position", "weather").orderBy("position")
     size = save_table(vocabulary, f"{output_folder(spark, output_dir, 'one-hot')}/vocabulary").count()
     coded = model.transform(readings, [*ROW_KEY, "weather"])
-    code = F.when(F.isnotnull("weather"), F.col("weather_encoded"))
-    return coded.select(*ROW_KEY, "weather", one_hot(code, size).alias("one_hot"))
+    return coded.select(*ROW_KEY, "weather", one_hot(F.col("weather_encoded"), size).alias("one_hot"))

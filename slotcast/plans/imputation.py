@@ -46,8 +46,25 @@ def impute_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     fitting = materialize(fitting.select("road_type", "temperature", *recipe.TEMPERATURE_KEYS))
     modes = fit_modes(fitting, recipe.MODE_COLUMNS)
     write_json(spark, f"{folder}/modes.json", modes)
-    MedianCascade.fit(fill_modes(fitting, modes), "temperature", recipe.TEMPERATURE_KEYS).save(spark, f"{folder}/temperature")
+    cascade = MedianCascade.fit(fill_modes(fitting, modes), "temperature", recipe.TEMPERATURE_KEYS)
+    cascade.save(spark, f"{folder}/temperature")
 
     messages = fill_modes(recipe.prepare(read_messages(spark, data_dir)), read_json(spark, f"{folder}/modes.json"))
     filled = MedianCascade.load(spark, f"{folder}/temperature").fill(messages)
     return filled.select("message_id", "road_type", "weather", "temperature", "fill_level")
+
+
+def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filled column: how many values were present, how many each method supplied, and how many stay missing."""
+    readings = read_readings(spark, data_dir)
+    model = FeatureModel.fit(readings, ["temperature"])
+    has_mode = {*model.modes, *fit_modes(readings, ["road_type"])}
+    for column in recipe.MODE_COLUMNS:
+        source = F.when(F.isnotnull(column), "present").when(F.lit(column in has_mode), "mode")
+        readings = readings.withColumn(f"{column}_source", source)
+    levels = ["present", "geo_hour_weather_median", "hour_weather_median", "weather_median", "overall_median"]
+    filled = model.fill(readings).withColumn("temperature_source", F.get(F.lit(levels), "fill_level"))
+
+    sources = [F.col(f"{column}_source").alias(column) for column in (*recipe.MODE_COLUMNS, "temperature")]
+    long = filled.unpivot([], sources, "column_name", "source").fillna({"source": "missing"})
+    return long.groupBy("column_name", "source").agg(F.count("*").alias("n_rows"))

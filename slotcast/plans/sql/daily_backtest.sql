@@ -1,7 +1,9 @@
 WITH errors AS (
     SELECT day_no, demand, count(*) OVER everywhere AS n_history,
         coalesce(
-            avg(demand) FILTER (hour IS NOT NULL) OVER same_hour, avg(demand) OVER same_cell, avg(demand) OVER everywhere
+            avg(demand) FILTER (hour IS NOT NULL) OVER same_hour,
+            avg(demand) OVER same_cell,
+            avg(demand) OVER everywhere
         ) - demand AS error
     FROM labelled
     WINDOW everywhere AS (ORDER BY day_no RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),

@@ -7,9 +7,7 @@ SELECT message_id,
     (SELECT max(geohash_prefix_5_enc) FROM fitted f WHERE f.prefix5 = m.prefix5) AS geohash_prefix_5_enc,
     (SELECT max(geo_hour_encoded) FROM fitted f WHERE f.geohash = m.geohash AND f.hour IS NOT DISTINCT FROM m.hour)
         AS geo_hour_encoded,
-    (SELECT max(road_type_encoded) FROM fitted f WHERE coalesce(f.road_type, 'nan') = coalesce(m.road_type, 'nan'))
-        AS road_type_encoded,
-    (SELECT max(weather_encoded) FROM fitted f WHERE coalesce(f.weather, 'nan') = coalesce(m.weather, 'nan'))
-        AS weather_encoded
+    (SELECT max(road_type_encoded) FROM fitted f WHERE f.road_type = m.road_type) AS road_type_encoded,
+    (SELECT max(weather_encoded) FROM fitted f WHERE f.weather = m.weather) AS weather_encoded
 FROM with_modes m
 WHERE origin = 'feed'

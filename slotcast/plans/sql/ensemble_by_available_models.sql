@@ -19,8 +19,8 @@ scores AS (
     )
     GROUP BY w
 )
-SELECT array_to_string(list_where(['boost_deep', 'boost_sampled', 'boost_fast', 'forest'], used), '+') AS models, choice,
-    if(used[1], w[1], NULL) AS w_boost_deep, if(used[2], w[2], NULL) AS w_boost_sampled,
+SELECT array_to_string(list_where(['boost_deep', 'boost_sampled', 'boost_fast', 'forest'], used), '+') AS models,
+    choice, if(used[1], w[1], NULL) AS w_boost_deep, if(used[2], w[2], NULL) AS w_boost_sampled,
     if(used[3], w[3], NULL) AS w_boost_fast, if(used[4], w[4], NULL) AS w_forest, r2
 FROM weightings JOIN scores USING (w)
 QUALIFY row_number() OVER (PARTITION BY used ORDER BY round(r2, 12) DESC, choice = 'average', w) = 1

@@ -114,7 +114,7 @@ features AS (
         coalesce(avg(demand) FILTER (hour IS NOT NULL) OVER geo_hour, geo_demand_mean) AS geo_hour_demand_mean,
         coalesce(median(demand) FILTER (hour IS NOT NULL) OVER geo_hour, geo_demand_median) AS geo_hour_demand_median,
         coalesce(avg(demand) OVER (PARTITION BY geohash, day_of_week), geo_demand_mean) AS geo_dow_demand_mean,
-        dense_rank() OVER (ORDER BY road_text) - 1 AS road_type_encoded,
+        if(road_type IS NULL, NULL, dense_rank() OVER (ORDER BY road_type) - 1) AS road_type_encoded,
         if(large_vehicles = 'Allowed', 1, 0) AS large_vehicles_binary,
         if(landmarks = 'Yes', 1, 0) AS landmarks_binary,
         lanes::BIGINT * (1 + large_vehicles_binary) AS road_capacity,
@@ -133,7 +133,7 @@ features AS (
         if(weather = 'Rainy', 1, 0) AS weather_rainy,
         if(weather = 'Snowy', 1, 0) AS weather_snowy,
         if(weather = 'Sunny', 1, 0) AS weather_sunny,
-        dense_rank() OVER (ORDER BY weather_text) - 1 AS weather_encoded,
+        if(weather IS NULL, NULL, dense_rank() OVER (ORDER BY weather) - 1) AS weather_encoded,
         CASE weather WHEN 'Sunny' THEN 0 WHEN 'Rainy' THEN 2 WHEN 'Snowy' THEN 3 ELSE 1 END AS weather_severity,
         if(weather IN ('Foggy', 'Rainy', 'Snowy'), 1, 0) AS is_bad_weather,
         coalesce(avg(demand) FILTER (weather IS NOT NULL) OVER sky, all_mean) AS weather_demand_mean,

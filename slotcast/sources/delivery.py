@@ -71,7 +71,7 @@ class Delivery:
         for is_train, kind in ((True, "train"), (False, "test")):
             if is_train not in present:
                 raise FileNotFoundError(
-                    f"No {kind} file in {self.folder}: train files are named {TRAIN_PREFIX}*, all others are test files."
+                    f"No {kind} file in {self.folder}: {TRAIN_PREFIX}* are train files, all others test files."
                 )
 
         values = {column: _typed_field(column) for column in CSV_HEADERS}
@@ -87,6 +87,7 @@ class Delivery:
         # A header is read, and rejected, like any other line; counting it again as -1 takes it out.
         signed = self.lines.withColumn("sign", F.lit(1)).union(self.headers.select("path", "line_text", F.lit(-1)))
         reason, accepted = F.col("reason"), F.col("reason").isNull()
+        is_short = accepted & (F.size("fields") < F.col("width"))
         outcomes = materialize(
             self._classify(signed)
             .groupBy(
@@ -95,7 +96,7 @@ class Delivery:
                 F.when(accepted, F.col("row_id")).alias("row_id"),
                 F.when(~accepted, F.col("line_text")).alias("line_text"),
             )
-            .agg(F.sum("sign").alias("n_copies"), F.count_if(accepted & (F.size("fields") < F.col("width"))).alias("n_short"))
+            .agg(F.sum("sign").alias("n_copies"), F.count_if(is_short).alias("n_short"))
         )
         rejected = outcomes.where(~accepted & (F.col("n_copies") > 0))
         save_table(rejected.select("file_name", "reason", "line_text", "n_copies"), quarantine_path)

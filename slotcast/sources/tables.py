@@ -73,6 +73,9 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores; a large scan is left alone."""
+    """Give every core an equal share of a scan with few splits, most of which hold no row group of their own.
+
+    A scan with several splits per core is left alone, so large inputs are not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 3 * cores else rows

@@ -29,7 +29,12 @@ class RunningMoments:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, group_schema: str, figures: Mapping[str, Column], exact_maximum: bool = False
+        self,
+        spark: SparkSession,
+        folder: str,
+        group_schema: str,
+        figures: Mapping[str, Column],
+        exact_maximum: bool = False,
     ):
         self.keys = StructType.fromDDL(group_schema).names
         self._figures, self._exact_maximum = dict(figures), exact_maximum
@@ -47,7 +52,8 @@ class RunningMoments:
 
     def read(self, count_name: str) -> DataFrame:
         """Keys, count and figures of the groups that have any demand."""
-        return self.summary.read().where(F.col("n") > 0).select(*self.keys, F.col("n").alias(count_name), *self._figures)
+        groups = self.summary.read().where(F.col("n") > 0)
+        return groups.select(*self.keys, F.col("n").alias(count_name), *self._figures)
 
     def _describe(self, readings: DataFrame, *also_by: str) -> DataFrame:
         return r2_by(readings.dropna(subset="demand"), [*self.keys, *also_by]).drop("r2")

@@ -100,7 +100,9 @@ def odd_tables() -> Tables:
     def predicted(value: float) -> float | None:
         return rng.choice(NOT_FINITE) if rng.random() < 0.04 else value + rng.gauss(0, 0.1)
 
-    labels = [{"sample_id": sample_id * 2**33, "fold": sample_id % 5, "demand": rng.random()} for sample_id in range(120)]
+    labels = [
+        {"sample_id": sample_id * 2**33, "fold": sample_id % 5, "demand": rng.random()} for sample_id in range(120)
+    ]
     models = [*MODEL_NAMES, "Forest", "extra.model"]
     oof = [
         {"sample_id": label["sample_id"], "model_name": model, "prediction": predicted(label["demand"])}
@@ -130,7 +132,9 @@ def hollow_tables() -> Tables:
     """The odd tables with nothing but nulls in every column that may hold one."""
     nulls = dict.fromkeys(OPTIONAL_COLUMNS)
     tables = odd_tables()
-    return {name: rows if name == "blend_labels" else [{**row, **nulls} for row in rows] for name, rows in tables.items()}
+    return {
+        name: rows if name == "blend_labels" else [{**row, **nulls} for row in rows] for name, rows in tables.items()
+    }
 
 
 def constant_tables() -> Tables:

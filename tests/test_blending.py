@@ -20,7 +20,9 @@ LABELS = np.array([0.2, 0.4, 0.6, 0.8])
 def blend_of(spark, *errors):
     names = [f"m{position}" for position in range(len(errors))]
     rows = np.column_stack([LABELS, *(LABELS + error for error in errors)]).tolist()
-    return blending.choose_blend(small_table(spark, rows, ", ".join(f"{name} double" for name in ["demand", *names])), names)
+    return blending.choose_blend(
+        small_table(spark, rows, ", ".join(f"{name} double" for name in ["demand", *names])), names
+    )
 
 
 def submission_parts(folder):

@@ -40,8 +40,8 @@ def write_files(folder, files, line_end="\n"):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_lines_are_read_by_their_own_header(spark, tmp_path, line_end):
-    rows = read_delivery(spark, write_files(tmp_path / "in", FILES, line_end), str(tmp_path)).orderBy("row_id", "day_no")
-    assert rows.collect() == [
+    rows = read_delivery(spark, write_files(tmp_path / "in", FILES, line_end), str(tmp_path))
+    assert rows.orderBy("row_id", "day_no").collect() == [
         ("train_1.csv", 1, 1, "u4pruy", 3, "7:15", 0.5, "Street, one way", 2, "Allowed", "Yes", 15.0, "Sunny"),
         ("train_1.csv", 1, 1, "u4pruy", 4, *[None] * 8),
         ("train_1.csv", 1, 2, None, None, " 7:15 ", None, 'Ramp "B"', 3, None, None, None, None),
@@ -52,9 +52,9 @@ def test_lines_are_read_by_their_own_header(spark, tmp_path, line_end):
 
 
 def test_validation_counts_every_line_once_and_quarantines_the_rejected(spark, tmp_path):
-    report = {row[0]: row[1:] for row in validate_delivery(spark, write_files(tmp_path / "in", FILES), str(tmp_path)).collect()}
+    report = validate_delivery(spark, write_files(tmp_path / "in", FILES), str(tmp_path))
     middle = "day,timestamp,RoadType,NumberofLanes,LargeVehicles,Landmarks,Temperature"
-    assert report == {
+    assert {row[0]: row[1:] for row in report.collect()} == {
         "train_1.csv": (10, 2, 1, 3, 4, 2, 1, ""),
         "test a+b.csv": (2, 0, 0, 0, 2, 0, 1, f"geohash,{middle}"),
         "test_no_id.csv": (1, 0, 0, 1, 0, 0, 0, f"Index,{middle},Weather"),
@@ -69,8 +69,10 @@ def test_text_survives_a_round_trip_through_a_file_of_many_splits(spark, tmp_pat
     rng = random.Random(3)
     texts = ["".join(rng.choices('ab ,"\\$é🚧', k=rng.randrange(8))) for _ in range(2000)] + ['"", ' * 5000, "NULL"]
     content = io.StringIO()
-    csv.writer(content).writerows([("RoadType", "Index", "Weather"), *zip(texts, range(len(texts)), texts, strict=True)])
-    folder = write_files(tmp_path, {"train.csv": content.getvalue().splitlines(), "test.csv": ["﻿Index", "-1"]})
+    csv.writer(content).writerows(
+        [("RoadType", "Index", "Weather"), *zip(texts, range(len(texts)), texts, strict=True)]
+    )
+    folder = write_files(tmp_path, {"train.csv": content.getvalue().splitlines(), "test.csv": ["\ufeffIndex", "-1"]})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         rows = read_delivery(spark, folder).orderBy("row_id").collect()
     wanted = [None, *(None if text in MISSING_TOKENS else text for text in texts)]

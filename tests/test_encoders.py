@@ -1,10 +1,13 @@
 """Imputation, dictionaries, target encodings and the feature model, on cases worked out by hand."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from slotcast.features import recipe
 from slotcast.features.model import FeatureModel
+from slotcast.models.cross_validation import model_input
 from slotcast.operators.dictionaries import Dictionaries
 from slotcast.operators.impute import MedianCascade, fit_modes
 from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING, lookup_join
@@ -15,8 +18,20 @@ from tests.helpers import assert_matches_sql, assert_same_table, settings
 from tests.made_up_tables import odd_tables, write_tables
 
 
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir):
+    return FeatureModel.fit(read_readings(spark, data_dir))
+
+
 def test_a_tied_mode_goes_to_the_smallest_value(spark):
-    rows = small_table(spark, [(value, None) for value in ("b", "a", "b", "a", None, None, None)], "tied string, none string")
+    rows = small_table(
+        spark, [(value, None) for value in ("b", "a", "b", "a", None, None, None)], "tied string, none string"
+    )
     assert fit_modes(rows, ["tied", "none"]) == {"tied": "a"}
 
 
@@ -32,7 +47,9 @@ def test_each_level_of_the_cascade_sees_the_earlier_fills(spark):
         ("a", 0, "Rainy", 0.0, 0.0, 0),
         ("a", 0, "Snowy", None, 16.25, 4),
     ]
-    rows = small_table(spark, cases, "geohash string, hour int, weather string, temperature double, wanted double, level int")
+    rows = small_table(
+        spark, cases, "geohash string, hour int, weather string, temperature double, wanted double, level int"
+    )
     filled = MedianCascade.fit(rows, "temperature", recipe.TEMPERATURE_KEYS).fill(rows).collect()
     assert len(filled) == len(cases)
     assert [(row.temperature, row.fill_level) for row in filled] == [(row.wanted, row.level) for row in filled]
@@ -41,7 +58,9 @@ def test_each_level_of_the_cascade_sees_the_earlier_fills(spark):
 def test_the_cascade_is_exact_for_a_large_group_of_distinct_values(spark):
     value = F.when(F.col("id") < 60_000, F.col("id") / 2)
     rows = spark.range(60_003).select(
-        F.when(F.col("id") < 60_001, "a").alias("cell"), F.when(F.col("id") < 60_002, "dry").alias("sky"), value.alias("value")
+        F.when(F.col("id") < 60_001, "a").alias("cell"),
+        F.when(F.col("id") < 60_002, "dry").alias("sky"),
+        value.alias("value"),
     )
     filled = MedianCascade.fit(rows, "value", ["cell", "sky"]).fill(rows).where("fill_level > 0")
     assert dict(filled.select("fill_level", "value").collect()) == dict.fromkeys((1, 2, 3), 14_999.75)
@@ -91,21 +110,26 @@ def test_labels_in_the_test_table_are_dropped(spark):
     assert sorted(union_tagged(rows, rows).collect()) == [(0, 1, None), (1, 1, 0.5)]
 
 
-def test_features_are_the_same_when_nothing_may_be_broadcast(spark, tmp_path):
-    data_dir = write_tables(tmp_path, odd_tables())
+def test_features_are_the_same_when_nothing_may_be_broadcast(spark, data_dir):
     with settings(spark, {BROADCAST_BUDGET_SETTING: 0}):
         assert_matches_sql(extract_feature_tables(spark, data_dir), extract_feature_tables, data_dir)
 
 
-def test_a_loaded_feature_model_transforms_like_the_fitted_one(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", odd_tables())
-    fitted = FeatureModel.fit(read_readings(spark, data_dir))
+def test_a_loaded_feature_model_transforms_like_the_fitted_one(spark, fitted, data_dir, tmp_path):
     fitted.save(spark, f"{tmp_path}/state")
     messages = read_messages(spark, data_dir)
-    loaded = FeatureModel.load(spark, f"{tmp_path}/state").transform(messages.withColumn("demand", F.lit(9.0)), ["message_id"])
+    relabelled = messages.withColumn("demand", F.lit(9.0))
+    loaded = FeatureModel.load(spark, f"{tmp_path}/state").transform(relabelled, ["message_id"])
     assert_same_table(loaded.toArrow(), fitted.transform(messages, ["message_id"]).toArrow())
 
 
+def test_no_generated_method_of_the_feature_plan_is_too_large_to_compile(spark, fitted, data_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        vectors = model_input(fitted.transform(read_readings(spark, data_dir), ["row_id"]), recipe.FEATURES, ["row_id"])
+        code = spark._jvm.PythonSQLUtils.explainString(vectors._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_unknown_features_are_refused(spark):
     with pytest.raises(ValueError, match="Unknown features: moon_phase"):
         FeatureModel.fit(spark.range(1), ["hour", "moon_phase"])

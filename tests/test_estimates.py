@@ -1,6 +1,7 @@
 """Jobs whose result is not one fixed table are checked against their promise by brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,9 @@ from tests.made_up_tables import odd_tables, write_tables
 
 @pytest.fixture(scope="module", params=["odd", "sample"])
 def data_dir(request, tmp_path_factory):
-    return sample_dir("sf0.01") if request.param == "sample" else write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+    if request.param == "sample":
+        return sample_dir("sf0.01")
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
 def assert_near_in_rank(estimate, values, share):
@@ -108,15 +111,16 @@ def test_feature_correlations(spark, tmp_path):
 def test_correlation_of_tiny_offset_and_constant_columns(spark):
     x = F.col("id").cast("double")
     rows = spark.range(100).select(F.array(x, x * -1e-12, x + 1e12, F.lit(0.1)).alias("values"))
-    found = {row[:2]: row[2] for row in correlation_matrix(rows, "values", ["x", "tiny", "offset", "constant"]).collect()}
-    assert [found["x", other] for other in ("tiny", "offset", "constant")] == [pytest.approx(-1), pytest.approx(1), None]
+    with_x = correlation_matrix(rows, "values", ["x", "tiny", "offset", "constant"]).where("column_a = 'x'")
+    assert dict(with_x.drop("column_a").collect()) == pytest.approx({"tiny": -1, "offset": 1, "constant": None})
 
 
-def test_the_exploration_report_lists_what_it_wrote(spark, tmp_path):
-    written = exploration.exploration_report(spark, write_tables(tmp_path / "in", odd_tables()), str(tmp_path)).collect()
-    assert len({row.chart for row in written}) == 3 and len(written) == 5
-    for row in written:
-        assert spark.read.parquet(f"{tmp_path}/{row.table_name}").count() == row.n_rows > 0
+def test_the_exploration_report_returns_what_it_wrote(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", odd_tables())
+    report = exploration.exploration_report(spark, data_dir, str(tmp_path)).toPandas()
+    assert (report.chart.nunique(), report.table_name.nunique()) == (3, 5)
+    for (name, figure), rows in report.groupby(["table_name", "figure"]):
+        assert sorted(rows.value) == sorted(pd.read_parquet(tmp_path / name)[figure])
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.features import recipe
+from slotcast.features.tables import pack_features
 from slotcast.functions import categorical, clock, numeric
 from slotcast.sources.tables import small_table
 
@@ -60,10 +61,11 @@ def test_the_two_binnings_differ_on_edges_and_nulls(apply):
     assert apply(lambda x: numeric.bin_left_closed(x, (10, 20, 30)), values, "double") == [0, 1, 2, 3, 3, 3]
 
 
-def test_non_finite_values(apply):
+def test_non_finite_values(spark, apply):
     values = [None, math.nan, math.inf, -math.inf, 2.5]
     assert apply(numeric.finite, values, "double") == [None, None, None, None, 2.5]
-    assert apply(numeric.finite_or_zero, values, "double") == [0, 0, 0, 0, 2.5]
+    packed = pack_features(small_table(spark, [(value,) for value in values], "x double"), ["x"], [])
+    assert [row.features for row in packed.collect()] == [[0], [0], [0], [0], [2.5]]
 
 
 def test_clipping_has_no_upper_limit_and_keeps_nulls(apply):

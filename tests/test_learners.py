@@ -5,8 +5,10 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from slotcast.models.cross_validation import cross_validate, model_input
+from slotcast.models import cross_validation
+from slotcast.models.cross_validation import cached_for_fitting, cross_validate, model_input
 from slotcast.models.learners import (
+    LEARNERS,
     Boosting,
     Forest,
     TreeBudget,
@@ -78,7 +80,10 @@ def test_importance_counts_every_split(spark, halves):
 
 
 def test_each_row_is_predicted_by_the_right_fold_models(table):
-    learners = {"boost": Boosting(rate=0.3, max_depth=2, trees=2), "forest": Forest(max_depth=3, min_leaf_rows=2, trees=2)}
+    learners = {
+        "boost": Boosting(rate=0.3, max_depth=2, trees=2),
+        "forest": Forest(max_depth=3, min_leaf_rows=2, trees=2),
+    }
     models, found = cross_validate(table, FEATURES, learners, n_folds=3)
     found = found.orderBy("row_id").collect()
     assert [row.row_id for row in found] == list(range(1, 450))
@@ -89,6 +94,14 @@ def test_each_row_is_predicted_by_the_right_fold_models(table):
         assert [row[name] for row in found] == pytest.approx(wanted)
 
 
+def test_an_often_repeated_id_does_not_pile_up_in_one_partition(spark, monkeypatch):
+    monkeypatch.setattr(cross_validation, "MAX_PARTITION_ROWS", 1000)
+    rows = spark.range(9000, numPartitions=60).selectExpr("if(id % 3 = 0, -1, id) AS row_id")
+    with cached_for_fitting(rows, LEARNERS["forest"]) as cached:
+        sizes = [row["count"] for row in cached.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 1600
+
+
 def test_too_few_labels_are_reported(table):
     with pytest.raises(ValueError, match="at least two folds"):
         cross_validate(table.where("row_id < 2"), FEATURES, select_learners(["forest"]))

@@ -60,7 +60,7 @@ def test_tables_with_the_same_key_share_one_shuffle_of_the_rows(spark, squares):
     twin = Lookup(squares.table.withColumnRenamed("square", "twin"), squares.keys, squares.n_bytes)
     with settings(spark, NO_BROADCAST):
         plan = physical_plan(lookup_join(skewed_rows(spark, 7), [squares, twin]))
-    assert plan.count("Exchange hashpartitioning(coalesce(cast(key") == 1
+    assert plan.count("Exchange hashpartitioning(_row_hash") == 1
 
 
 def test_a_null_key_matches_only_a_null_key(spark):
@@ -69,6 +69,13 @@ def test_a_null_key_matches_only_a_null_key(spark):
     assert dict(lookup_join(rows, [table]).collect()) == {None: "none", 0: "zero", 1: None}
 
 
+def test_keys_with_equal_hashes_are_told_apart(spark):
+    keys = [(1, None, None), (None, 1, None), (None, 1, "nan")]
+    table = small_table(spark, [(*key, at) for at, key in enumerate(keys)], "a int, b int, c string, position int")
+    joined = lookup_join(table.drop("position"), [Lookup.of_stored(table, ["a", "b", "c"])])
+    assert joined.orderBy("position").collect() == table.collect()
+
+
 def test_keeping_and_dropping_by_key(spark, squares):
     rows = small_table(spark, [(5,), (5000,)], "key bigint")
     assert keep_listed(rows, squares).collect() == [(5,)]

@@ -53,7 +53,7 @@ def test_a_whole_table_with_other_aggregates(spark):
     assert found.collect() == [(499.5, 0, 249.75, 499.5, 999)]
 
 
-def test_a_large_group_reaches_the_final_aggregate_with_few_distinct_values(spark, monkeypatch):
-    monkeypatch.setattr(quantiles.F, "percentile", lambda value, share, weight: F.count_distinct(value))
-    rows = spark.range(200_000).select(F.lit("busy").alias("key"), F.sqrt("id").alias("value"))
-    assert exact_quantiles(rows, ["key"], "value", {"held": 0.5}).first().held < 1000
+def test_only_small_groups_are_gathered_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_from_sorted_list", lambda share: F.lit(-1.0))
+    rows = spark.range(200_000).selectExpr("if(id < 199000, 'busy', 'quiet') AS key", "double(id) AS value")
+    assert dict(exact_quantiles(rows, ["key"], "value", {"median": 0.5}).collect()) == {"busy": 99_499.5, "quiet": -1}

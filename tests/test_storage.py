@@ -77,7 +77,8 @@ def test_only_newer_rows_replace_stored_ones(reopen, upsert):
     upsert((1, None, "initial"), (2, 5, "five"), (3, 5, "five"))
     upsert((1, -9, "first message"), (2, 4, "late"), (3, 6, None), (4, 1, "new"))
     assert sorted(reopen().read().collect()) == [(1, -9, "first message"), (2, 5, "five"), (3, 6, None), (4, 1, "new")]
-    assert sorted((row.id, row.sign) for row in reopen().changes().collect()) == [(1, -1), (1, 1), (3, -1), (3, 1), (4, 1)]
+    changes = sorted((row.id, row.sign) for row in reopen().changes().collect())
+    assert changes == [(1, -1), (1, 1), (3, -1), (3, 1), (4, 1)]
     assert reopen().as_of(1).read().count() == 3
 
 
@@ -129,4 +130,5 @@ def test_many_folders_are_compacted_without_changing_rows_or_changes(reopen, ups
     table = reopen()
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert sorted(row[:2] for row in table.read().collect()) == [(0, 3), (1, 1), (2, 2), (3, 3)]
-    assert sorted((row.id, row.sent, row.sign) for row in table.changes().collect()) == [(0, 2, -1), (0, 3, 1), (3, 3, 1)]
+    changes = sorted((row.id, row.sent, row.sign) for row in table.changes().collect())
+    assert changes == [(0, 2, -1), (0, 3, 1), (3, 3, 1)]

@@ -80,7 +80,9 @@ def test_stage_two(spark, data_dir, tmp_path):
     assert pd.read_csv(*tmp_path.glob("feature_importance/part-*")).rank_no.tolist() == list(range(1, 26))
 
 
-@pytest.mark.parametrize("job", [training.boost_deep_cv, training.boost_sampled_cv, training.boost_fast_cv, training.forest_cv])
+@pytest.mark.parametrize(
+    "job", [training.boost_deep_cv, training.boost_sampled_cv, training.boost_fast_cv, training.forest_cv]
+)
 def test_one_learner(spark, data_dir, tmp_path, job):
     found = job(spark, data_dir, str(tmp_path), BUDGET).toPandas()
     assert_halves_the_error_of_cell_means(found.query("is_train == 1"), data_dir)
@@ -94,7 +96,9 @@ def test_a_folds_labels_cannot_reach_its_leak_free_predictions(spark, tables, da
     assert json.loads((tmp_path / "scores.json").read_text())["encoding_mode"] == "refitted_per_fold"
 
     before = found.query("fold == 2").set_index("row_id").prediction
-    train = [{**row, "demand": 1 - row["demand"]} if row["row_id"] in before else row for row in tables["traffic_train"]]
+    train = [
+        {**row, "demand": 1 - row["demand"]} if row["row_id"] in before else row for row in tables["traffic_train"]
+    ]
     changed = write_tables(tmp_path / "changed", {**tables, "traffic_train": train})
     after = training.leak_free_model_cv(spark, changed, budget=BUDGET).where("fold = 2")
     assert dict(after.select("row_id", "prediction").collect()) == pytest.approx(before.to_dict(), abs=1e-12)
@@ -104,14 +108,16 @@ def test_the_last_days_labels_cannot_reach_its_forecast(spark, tables, tmp_path)
     earlier = shared_view(sample_dir("sf0.001"), "labelled").set_index("row_id")
     last = earlier[earlier.day_no == earlier.day_no.max()]
     earlier = earlier.drop(last.index)
-    found = training.last_day_holdout_model(spark, sample_dir("sf0.001"), str(tmp_path), BUDGET).toPandas().set_index("row_id")
+    found = training.last_day_holdout_model(spark, sample_dir("sf0.001"), str(tmp_path), BUDGET)
+    found = found.toPandas().set_index("row_id")
     by_cell = last.geohash.map(earlier.groupby("geohash").demand.mean()).fillna(earlier.demand.mean())
     assert found.demand.to_dict() == last.demand.to_dict()
     assert squared_error(found.prediction, last.demand) < squared_error(by_cell, last.demand)
     assert json.loads((tmp_path / "scores.json").read_text())["score"] > 0
 
     train = [{**row, "demand": 0.5} if row["row_id"] in last.index else row for row in tables["traffic_train"]]
-    after = training.last_day_holdout_model(spark, write_tables(tmp_path / "changed", {"traffic_train": train}), budget=BUDGET)
+    changed = write_tables(tmp_path / "changed", {"traffic_train": train})
+    after = training.last_day_holdout_model(spark, changed, budget=BUDGET)
     assert dict(after.select("row_id", "prediction").collect()) == pytest.approx(found.prediction.to_dict(), abs=1e-12)
 
 
@@ -141,7 +147,8 @@ def test_saved_models_score_the_feed_alike_in_batch_and_stream(spark, tables, da
     feed = shared_view(data_dir, "baseline").query("origin == 'feed'").set_index("message_id")
     assert set(found.index) == set(feed.index) and np.isfinite(found).all() and found.min() >= 0
     feed = feed.dropna(subset="demand")
-    assert squared_error(found[feed.index], feed.demand) < squared_error(feed.by_geo.fillna(feed.prediction), feed.demand)
+    by_cell = feed.by_geo.fillna(feed.prediction)
+    assert squared_error(found[feed.index], feed.demand) < squared_error(by_cell, feed.demand)
 
     # The stream gets a copy of the model and no train or test table.
     shutil.copytree(tmp_path / "batch/model", tmp_path / "stream/model")
@@ -184,7 +191,8 @@ def test_both_stages_from_the_command_line_and_a_restart(spark, csv_dir, tmp_pat
 
 def test_fit_and_predict_from_the_command_line(spark, data_dir, tmp_path):
     main(["fit", "--data", data_dir, "--out", f"{tmp_path}/model", *FEW_TREES, "--models", "boost_deep", "forest"])
-    main(["predict", "--model", f"{tmp_path}/model", "--readings", f"{data_dir}/traffic_test.parquet", "--out", str(tmp_path)])
+    readings = f"{data_dir}/traffic_test.parquet"
+    main(["predict", "--model", f"{tmp_path}/model", "--readings", readings, "--out", str(tmp_path)])
     assert_follows_the_cell_hour_mean(pd.read_parquet(tmp_path / "forecasts").set_index("row_id").prediction, data_dir)
 
 
