@@ -13,7 +13,7 @@ from slotcast.features.model import FeatureModel
 from slotcast.functions.numeric import finite
 from slotcast.operators.projection import through_lambda
 from slotcast.session import concurrently
-from slotcast.sources.storage import exists, read_json, write_json
+from slotcast.sources.storage import exists, make_room, read_json, write_json
 from slotcast.sources.tables import split_train_test, spread, union_tagged
 
 NOT_FEATURES = ("is_train", "row_id", "demand")
@@ -48,7 +48,7 @@ class FeatureTables:
         write_json(spark, f"{folder}/manifest.json", {"complete": False})
 
         def write(rows: DataFrame, side: str) -> None:
-            rows.write.format(file_format).option("header", True).mode("overwrite").save(f"{folder}/{side}")
+            rows.write.format(file_format).option("header", True).save(make_room(spark, f"{folder}/{side}_features"))
 
         as_doubles = feature_table(model, readings).select(*NOT_FEATURES, *coerce_numeric(model.features))
         train, test = split_train_test(as_doubles)
@@ -60,16 +60,16 @@ class FeatureTables:
     def read(cls, spark: SparkSession, folder: str) -> FeatureTables:
         """Read both tables. Features are the train table's other columns; test columns match by name."""
         for side in ("train", "test"):
-            if not exists(spark, f"{folder}/{side}"):
+            if not exists(spark, f"{folder}/{side}_features"):
                 raise FileNotFoundError(
-                    f"The {side} feature table {folder}/{side} is missing; build the features first."
+                    f"The {side} feature table {folder}/{side}_features is missing; build the features first."
                 )
         manifest = _manifest(spark, folder)
         if not manifest.get("complete"):
             raise FileNotFoundError(f"The feature tables in {folder} were not completely written; build them again.")
 
         reader = spark.read.format(manifest["format"]).option("header", True)
-        train, test = reader.load(f"{folder}/train"), reader.load(f"{folder}/test")
+        train, test = reader.load(f"{folder}/train_features"), reader.load(f"{folder}/test_features")
         features = tuple(name for name in train.columns if name not in NOT_FEATURES)
         absent = [name for name in features if name not in test.columns]
         if absent:
@@ -91,7 +91,7 @@ def feature_table(model: FeatureModel, readings: DataFrame) -> DataFrame:
 
 def built_from(spark: SparkSession, folder: str) -> str | None:
     """The ``source`` of the completely written tables in ``folder``; None if there are none."""
-    whole = all(exists(spark, f"{folder}/{side}") for side in ("train", "test"))
+    whole = all(exists(spark, f"{folder}/{side}_features") for side in ("train", "test"))
     return _manifest(spark, folder).get("source") if whole else None
 
 

@@ -22,7 +22,7 @@ from slotcast.operators.projection import unfused
 from slotcast.operators.skew import frequent_values, is_among
 from slotcast.operators.target import TargetStatistics
 from slotcast.session import concurrently
-from slotcast.sources.storage import materialize, read_json, shared_folder, write_json
+from slotcast.sources.storage import make_room, materialize, read_json, shared_folder, write_json
 
 MAX_PARTITION_ROWS = 1_000_000
 
@@ -54,11 +54,14 @@ def training_rows(table: DataFrame, features: Sequence[str], n_folds: int = N_FO
 def cached_for_fitting(rows: DataFrame, *learners: Learner) -> Iterator[DataFrame]:
     """Keep model input cached while it is fitted on, laid out by ``row_id`` so that seeds repeat."""
     spark = rows.sparkSession
+    # MLlib cuts its own lineage every few trees, but only if the context has a checkpoint folder.
     shared_folder(spark)
     n_rows = rows.count()
     worthwhile = math.ceil(n_rows / max(learner.MIN_PARTITION_ROWS for learner in learners))
     to_fill_cores = min(spark.sparkContext.defaultParallelism, worthwhile)
     n_partitions = max(to_fill_cores, math.ceil(n_rows / MAX_PARTITION_ROWS), 2)
+
+    # Raw files may repeat one id very often; its copies must not all land in one partition.
     (repeated_ids,) = frequent_values(rows.select("row_id"), n_rows, ["row_id"], share=1 / (4 * n_partitions))
     salted = rows.withColumn("_salt", F.expr(f"if({is_among('row_id', repeated_ids)}, spark_partition_id(), 0)"))
     cached = salted.repartition(n_partitions, "row_id", "_salt").drop("_salt").sortWithinPartitions("row_id").persist()
@@ -88,15 +91,15 @@ class FoldModels:
         A row with a ``fold`` is predicted by the model that left it out; any other row by their mean.
         """
         keep = [column for column in rows.columns if column != "features"]
+        own_fold = F.col("fold") if "fold" in keep else F.lit(None)
         predictions = []
         for name, models in self.models.items():
-            outputs = [f"_{name}_{fold}" for fold in range(len(models))]
-            for model, output in zip(models, outputs, strict=True):
-                rows = model.transform(rows).withColumnRenamed("prediction", output)
-            prediction = total(map(F.col, outputs)) / len(outputs)
-            if "fold" in keep:
-                prediction = F.coalesce(F.get(F.array(*outputs), "fold"), prediction)
-            predictions.append(prediction.alias(name))
+            # Each model's output is used once, inside a condition, so Spark evaluates it only where it counts.
+            terms = []
+            for fold, model in enumerate(models):
+                rows = model.transform(rows).withColumnRenamed("prediction", f"_{name}_{fold}")
+                terms.append(F.when(own_fold != fold, 0.0).otherwise(F.col(f"_{name}_{fold}")))
+            predictions.append((total(terms) / F.when(own_fold.isNull(), len(models)).otherwise(1)).alias(name))
         return rows.select(*keep, *predictions)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -104,7 +107,7 @@ class FoldModels:
         n_folds = len(next(iter(self.models.values())))
 
         def save_one(name: str, fold: int) -> None:
-            PipelineModel([self.models[name][fold]]).write().overwrite().save(f"{folder}/{name}/fold_{fold}")
+            PipelineModel([self.models[name][fold]]).save(make_room(spark, f"{folder}/{name}/fold_{fold}"))
 
         _for_each(spark, self.models, n_folds, save_one)
         write_json(spark, f"{folder}/layout.json", {"learners": list(self.models), "n_folds": n_folds})

@@ -5,6 +5,7 @@ All take rows with a ``features`` vector and the label ``demand``.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -82,10 +83,15 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """Randomised trees, each grown on all rows and trying the square root of the features per split."""
+    """Randomised trees, each grown on all rows and trying the square root of the features per split.
+
+    Beyond ``min_leaf_rows * max_leaves`` rows, leaves grow with the data instead of multiplying. That
+    bounds the model, which is built in one place and broadcast to score rows.
+    """
 
     max_depth: int
     min_leaf_rows: int
+    max_leaves: int = 2**15
     trees: int = 500
     max_bins: int = 32
 
@@ -99,7 +105,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_rows,
+            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(train.count() / self.max_leaves)),
             featureSubsetStrategy="sqrt",
             bootstrap=False,
             cacheNodeIds=True,

@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 from slotcast.sources.tables import small_table
 
 
-def where_both(first: Column, second: Column) -> tuple[Column, Column]:
-    """The two columns, each null wherever the other is."""
-    return F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
-
-
 def pearson(first: Column, second: Column) -> Column:
     """An aggregate: the correlation over rows that have both values. Unlike ``corr``, it never raises."""
-    x, y = where_both(first, second)
+    x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     ratio = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
@@ -29,16 +24,19 @@ def pearson(first: Column, second: Column) -> Column:
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For a few columns with gaps: each pair over the rows that have both, all in one scan."""
-    pairs = [
-        F.struct(
-            F.lit(first).alias("column_a"),
-            F.lit(second).alias("column_b"),
-            F.regr_count(first, second).alias("n_rows"),
-            pearson(F.col(first), F.col(second)).alias("correlation"),
-        )
-        for first, second in combinations(columns, 2)
-    ]
-    return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(columns, 2))
+    cells = [cell for no, pair in enumerate(pairs) for cell in (F.lit(no), *map(F.col, pair))]
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    # Grouping by the pair of columns keeps the aggregate narrow enough to be compiled.
+    values = numbers.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair"))
+    first, second = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs, strict=True))
+    return (
+        values.unionByName(every_pair, allowMissingColumns=True)
+        .groupBy("pair")
+        .agg(F.regr_count("x", "y").alias("n_rows"), pearson(F.col("x"), F.col("y")).alias("correlation"))
+        .select(first.alias("column_a"), second.alias("column_b"), "n_rows", "correlation")
+    )
 
 
 def correlation_matrix(rows: DataFrame, array_column: str, names: Sequence[str]) -> DataFrame:

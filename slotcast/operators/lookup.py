@@ -1,7 +1,9 @@
 """Many-to-one joins that keep every row, whatever the size of the table or the skew of the key.
 
 Every lookup table is measured first. The smallest are broadcast until a fixed byte budget is used up.
-The others are joined by shuffle, with the rows of frequent keys salted over many tasks.
+The others are joined by shuffle, with the rows of frequent keys salted over many tasks. Large tables
+that start with the same key column, such as those by cell, cell and hour, and cell and weekday, share
+one shuffle of the rows.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from slotcast.functions.categorical import MISSING_KEY
 from slotcast.functions.numeric import total
 from slotcast.operators.projection import unfused
 from slotcast.operators.skew import frequent_values, is_among
+from slotcast.session import concurrently
 from slotcast.sources.storage import materialize
 
 BROADCAST_BUDGET_SETTING = "spark.slotcast.broadcastBudgetBytes"
@@ -27,7 +31,12 @@ DEFAULT_BROADCAST_BUDGET = 128 * 2**20
 MAX_PROBE_ROWS = 1_000_000
 MAX_SALTS = 1024
 
+# A large table is joined by its first key column alone if no value of it has more rows than this to check.
+MAX_CANDIDATES = 64
+
 _ROW_OVERHEAD_BYTES = 48
+
+# So many joins of wide rows still fit in one method that the JVM compiles; see ``projection``.
 _JOINS_PER_METHOD = 9
 
 
@@ -79,14 +88,17 @@ def lookup_join(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     small, large = [], []
     for lookup in sorted(lookups, key=lambda lookup: lookup.n_bytes):
         budget -= lookup.n_bytes
-        (small if budget >= 0 else large).append(_HashedTable.of(lookup, row_types))
+        (small if budget >= 0 else large).append(lookup)
 
     # Shuffles come first, while the rows are still narrow.
     if large:
-        rows = _join_salted(rows, large)
-    for position, hashed in enumerate(small):
+        hashed_keys = concurrently(rows.sparkSession, [partial(_shuffle_keys, lookup) for lookup in large])
+        tables = [_HashedTable.of(*pair, row_types) for pair in zip(large, hashed_keys, strict=True)]
+        rows = _join_salted(rows, tables)
+    for position, lookup in enumerate(small):
         if position and position % _JOINS_PER_METHOD == 0:
             rows = unfused(rows)
+        hashed = _HashedTable.of(lookup, lookup.keys, row_types)
         rows = hashed.join(rows, F.broadcast(hashed.table), hashed.row_hash)
     return rows
 
@@ -115,7 +127,7 @@ def thin_out(table: DataFrame, table_keys: Sequence[str], rows: DataFrame, row_k
 class _HashedTable:
     """A lookup made ready for a join on its key's hash: one long is the fastest key to probe and to sort.
 
-    ``row_hash`` is the SQL for a row's hash, and ``same_key`` the SQL that rules out collisions.
+    ``row_hash`` is the SQL for a row's hash, and ``same_key`` the SQL that then compares the whole key.
     """
 
     table: DataFrame
@@ -124,17 +136,19 @@ class _HashedTable:
     same_key: str
 
     @classmethod
-    def of(cls, lookup: Lookup, row_types: Mapping[str, str]) -> _HashedTable:
+    def of(cls, lookup: Lookup, hashed_keys: Sequence[str], row_types: Mapping[str, str]) -> _HashedTable:
         table, typed, table_parts, row_parts, checks = lookup.table, {}, [], [], []
         for position, key in enumerate(lookup.keys):
             column, alias, kind = f"`{key}`", f"_table_key_{position}", row_types[key]
             typed[alias] = f"try_cast({column} AS {kind})"
-            table_parts.append(_spelled_out(typed[alias], kind))
-            row_parts.append(_spelled_out(column, kind))
-            value = row_parts[-1] if lookup.spells_nulls else column
+            if key in hashed_keys:
+                table_parts.append(_spelled_out(typed[alias], kind))
+                row_parts.append(_spelled_out(column, kind))
+            value = _spelled_out(column, kind) if lookup.spells_nulls else column
             # Inside ``coalesce``, the comparison stays a check on matches and does not become the join key.
             checks.append(f"coalesce({alias} = {value}, {alias} IS NULL AND {value} IS NULL)")
             if lookup.spells_nulls and kind != "string":
+                # Of the texts that are no number, only the spelled null may become a null key.
                 table = table.where(f"{column} = '{MISSING_KEY}' OR {typed[alias]} IS NOT NULL")
         added = [f"{value} AS {alias}" for alias, value in typed.items()]
         table = table.selectExpr("*", *added, f"xxhash64({', '.join(table_parts)}) AS _table_hash")
@@ -145,13 +159,21 @@ class _HashedTable:
         return rows.join(table, condition, "left").drop("_table_hash", *self.key_columns)
 
 
+def _shuffle_keys(lookup: Lookup) -> tuple[str, ...]:
+    """The first key column if few table rows share any value of it, else the whole key."""
+    if len(lookup.keys) == 1:
+        return lookup.keys
+    crowded = lookup.table.groupBy(lookup.keys[0]).count().where(F.col("count") > MAX_CANDIDATES)
+    return lookup.keys[:1] if crowded.isEmpty() else lookup.keys
+
+
 def _spelled_out(value: str, kind: str) -> str:
     """Hashing a null text as its spelling lets all tables of one key share a shuffle."""
     return f"coalesce({value}, '{MISSING_KEY}')" if kind == "string" else value
 
 
 def _join_salted(rows: DataFrame, tables: Sequence[_HashedTable]) -> DataFrame:
-    """Shuffle the rows once per distinct key; only the table rows of frequent keys are replicated."""
+    """Shuffle the rows once per distinct hashed key; only the table rows of frequent values are replicated."""
     by_hash = defaultdict(list)
     for hashed in tables:
         by_hash[hashed.row_hash].append(hashed)

@@ -62,7 +62,7 @@ def _missing_and_distinct(table: DataFrame, side: str) -> DataFrame:
         (finite(F.col(name)) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name)
         for name, kind in table.dtypes
     ]
-    cells = table.select(*texts).unpivot([], table.columns, "column_name", "value")
+    cells = spread(table).select(*texts).unpivot([], table.columns, "column_name", "value")
     values = cells.groupBy("column_name", "value").count()
     every_column = small_table(table.sparkSession, [(name, None, 0) for name in table.columns], values.schema.toDDL())
     n_missing = F.sum(F.when(F.isnull("value"), F.col("count")).otherwise(0))

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,8 @@ _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", defau
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,9 +87,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def make_room(spark: SparkSession, path: str) -> str:
+    """Return ``path``, free to be written. What lay there is kept in a folder ``_replaced`` beside it."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        kept = _locate(spark, f"{location.getParent()}/_replaced/{location.getName()}-{stamp}")[1]
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise FileExistsError(f"{path} exists and could not be set aside.")
+    return path
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(make_room(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

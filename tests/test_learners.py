@@ -72,6 +72,11 @@ def test_the_kept_model_is_that_of_the_best_round_and_can_be_saved(halves, tmp_p
     assert predictions(GBTRegressionModel.load(str(tmp_path / "model")), halves[1]) == predictions(refitted, halves[1])
 
 
+def test_a_forests_trees_stay_within_the_leaf_limit(halves):
+    forest = Forest(max_depth=20, min_leaf_rows=2, max_leaves=8, trees=2).fit(halves[0])
+    assert all(1 < tree.numNodes <= 2 * 8 - 1 for tree in forest.trees)
+
+
 def test_importance_counts_every_split(spark, halves):
     model = Boosting(rate=0.3, max_depth=2, trees=3).fit(halves[0])
     ranking = top_features(spark, model, FEATURES).collect()

@@ -63,6 +63,17 @@ def test_tables_with_the_same_key_share_one_shuffle_of_the_rows(spark, squares):
     assert plan.count("Exchange hashpartitioning(_row_hash") == 1
 
 
+@pytest.mark.parametrize(("n_parts", "n_shuffles"), [(3, 1), (lookup.MAX_CANDIDATES + 1, 2)])
+def test_a_longer_key_shares_the_shuffle_unless_its_first_column_is_crowded(spark, squares, n_parts, n_shuffles):
+    parts = spark.range(10 * n_parts).selectExpr("id % 10 AS key", "id div 10 AS part", "id AS found")
+    rows = skewed_rows(spark, 7).withColumn("part", F.col("id") % 100)
+    with settings(spark, NO_BROADCAST):
+        joined = lookup_join(rows, [squares, Lookup.of(parts, ["key", "part"])])
+        assert physical_plan(joined).count("Exchange hashpartitioning(_row_hash") == n_shuffles
+        assert joined.where(f"found <=> if(key < 10 AND part < {n_parts}, part * 10 + key, NULL)").count() == N_ROWS
+        assert joined.count() == N_ROWS
+
+
 def test_a_null_key_matches_only_a_null_key(spark):
     table = Lookup.of_stored(small_table(spark, [(None, "none"), (0, "zero")], "key int, name string"), ["key"])
     rows = small_table(spark, [(None,), (0,), (1,)], "key int")

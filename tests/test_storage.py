@@ -27,6 +27,13 @@ def test_scratch_tables_lie_in_the_configured_folder_and_go_with_their_scope(spa
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_replaced_output_is_kept(spark, tmp_path):
+    save_table(spark.range(3), f"{tmp_path}/result")
+    assert save_table(spark.range(5), f"{tmp_path}/result").count() == 5
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
 @pytest.fixture
 def build_tables(spark, tmp_path):
     readings = read_readings(spark, write_tables(tmp_path / "data", odd_tables()))
@@ -40,23 +47,28 @@ def test_feature_tables_are_the_same_as_csv_and_as_parquet(build_tables):
 
 def test_test_columns_are_matched_by_name(spark, tmp_path, build_tables):
     test = materialize(build_tables("features").test)
-    save_table(test.select(*reversed(test.columns)), f"{tmp_path}/features/test")
+    save_table(test.select(*reversed(test.columns)), f"{tmp_path}/features/test_features")
     assert_same_table(FeatureTables.read(spark, f"{tmp_path}/features").test.toArrow(), test.toArrow())
 
-    save_table(test.drop("lanes"), f"{tmp_path}/features/test")
+    save_table(test.drop("lanes"), f"{tmp_path}/features/test_features")
     with pytest.raises(ValueError, match="lacks: lanes"):
         FeatureTables.read(spark, f"{tmp_path}/features")
 
 
-def test_missing_and_half_written_feature_tables_are_refused(spark, tmp_path, build_tables):
+def test_missing_and_half_written_feature_tables_are_refused(spark, tmp_path, build_tables, monkeypatch):
     folder = f"{tmp_path}/features"
     with pytest.raises(FileNotFoundError, match="train feature table .* is missing"):
         FeatureTables.read(spark, folder)
     build_tables("features", source="first")
     assert built_from(spark, folder) == "first"
 
-    with pytest.raises(Exception, match="no_such_format"):
-        build_tables("features", file_format="no_such_format", source="second")
+    def stop_after_the_first(spark, writes):
+        writes[0]()
+        raise InterruptedError
+
+    monkeypatch.setattr("slotcast.features.tables.concurrently", stop_after_the_first)
+    with pytest.raises(InterruptedError):
+        build_tables("features", source="second")
     assert built_from(spark, folder) is None
     with pytest.raises(FileNotFoundError, match="not completely written"):
         FeatureTables.read(spark, folder)

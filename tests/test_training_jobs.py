@@ -3,6 +3,7 @@
 import json
 import math
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 
-from slotcast.cli import main
+from slotcast.cli import main, table_jobs
 from slotcast.features.recipe import FEATURES
 from slotcast.features.tables import FeatureTables
 from slotcast.models.learners import MODEL_NAMES, TreeBudget
 from slotcast.plans import training
+from slotcast.session import concurrently
 from slotcast.sources.delivery import CSV_HEADERS
 from slotcast.streaming.feed import Pace
 from slotcast.streaming.jobs import stream_model_scoring
@@ -43,6 +45,18 @@ def data_dir(tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("data"), tables)
 
 
+@pytest.fixture(scope="module")
+def finished(spark, data_dir, tmp_path_factory):
+    """The result and output folder of a job. The jobs run side by side, as one alone leaves most cores idle."""
+
+    def run(job):
+        output = tmp_path_factory.mktemp(job.__name__)
+        return job(spark, data_dir, str(output), BUDGET), output
+
+    jobs = [job for job in table_jobs().values() if job.__module__ == training.__name__]
+    return dict(zip(jobs, concurrently(spark, [partial(run, job) for job in jobs], width=4), strict=True))
+
+
 def squared_error(prediction, demand):
     return ((prediction - demand) ** 2).sum(skipna=False)
 
@@ -62,38 +76,41 @@ def assert_follows_the_cell_hour_mean(forecast, data_dir):
     assert forecast.corr(baseline) > 0.8
 
 
-def test_stage_two(spark, data_dir, tmp_path):
-    found = training.train_blend_submit(spark, data_dir, str(tmp_path), BUDGET).toPandas()
+def test_stage_two(finished, data_dir):
+    result, output = finished[training.train_blend_submit]
+    found = result.toPandas()
     train, test = found.query("is_train == 1"), found.query("is_train == 0").set_index("row_id").sort_index()
     errors = assert_halves_the_error_of_cell_means(train, data_dir, [*MODEL_NAMES, "prediction"])
     assert errors["prediction"] == min(errors.values())
     assert_follows_the_cell_hour_mean(test.prediction, data_dir)
 
-    summary = json.loads((tmp_path / "summary.json").read_text())
+    summary = json.loads((output / "summary.json").read_text())
     assert (summary["n_features"], summary["submission_shape"]) == (75, [len(test), 2])
     blended = test[list(MODEL_NAMES)] @ pd.Series(summary["ensemble_weights"])
     assert test.prediction.tolist() == pytest.approx(blended.clip(lower=0).tolist())
-    submission = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("submission/part-*"))))
+    submission = pd.concat(map(pd.read_csv, sorted(output.glob("submission/part-*"))))
     assert submission.Index.tolist() == test.index.tolist()
     assert submission.demand.tolist() == pytest.approx(test.prediction.tolist())
-    assert len(pd.read_parquet(tmp_path / "fold_scores")) == 20
-    assert pd.read_csv(*tmp_path.glob("feature_importance/part-*")).rank_no.tolist() == list(range(1, 26))
+    assert len(pd.read_parquet(output / "fold_scores")) == 20
+    assert pd.read_csv(*output.glob("feature_importance/part-*")).rank_no.tolist() == list(range(1, 26))
 
 
 @pytest.mark.parametrize(
     "job", [training.boost_deep_cv, training.boost_sampled_cv, training.boost_fast_cv, training.forest_cv]
 )
-def test_one_learner(spark, data_dir, tmp_path, job):
-    found = job(spark, data_dir, str(tmp_path), BUDGET).toPandas()
+def test_one_learner(finished, data_dir, job):
+    result, output = finished[job]
+    found = result.toPandas()
     assert_halves_the_error_of_cell_means(found.query("is_train == 1"), data_dir)
     assert_follows_the_cell_hour_mean(found.query("is_train == 0").set_index("row_id").prediction, data_dir)
-    assert list(json.loads((tmp_path / "scores.json").read_text())["models"]) == [job.__name__.removesuffix("_cv")]
+    assert list(json.loads((output / "scores.json").read_text())["models"]) == [job.__name__.removesuffix("_cv")]
 
 
-def test_a_folds_labels_cannot_reach_its_leak_free_predictions(spark, tables, data_dir, tmp_path):
-    found = training.leak_free_model_cv(spark, data_dir, str(tmp_path), BUDGET).toPandas()
+def test_a_folds_labels_cannot_reach_its_leak_free_predictions(spark, finished, tables, data_dir, tmp_path):
+    result, output = finished[training.leak_free_model_cv]
+    found = result.toPandas()
     assert_halves_the_error_of_cell_means(found, data_dir)
-    assert json.loads((tmp_path / "scores.json").read_text())["encoding_mode"] == "refitted_per_fold"
+    assert json.loads((output / "scores.json").read_text())["encoding_mode"] == "refitted_per_fold"
 
     before = found.query("fold == 2").set_index("row_id").prediction
     train = [
@@ -104,16 +121,16 @@ def test_a_folds_labels_cannot_reach_its_leak_free_predictions(spark, tables, da
     assert dict(after.select("row_id", "prediction").collect()) == pytest.approx(before.to_dict(), abs=1e-12)
 
 
-def test_the_last_days_labels_cannot_reach_its_forecast(spark, tables, tmp_path):
-    earlier = shared_view(sample_dir("sf0.001"), "labelled").set_index("row_id")
+def test_the_last_days_labels_cannot_reach_its_forecast(spark, finished, tables, data_dir, tmp_path):
+    earlier = shared_view(data_dir, "labelled").set_index("row_id")
     last = earlier[earlier.day_no == earlier.day_no.max()]
     earlier = earlier.drop(last.index)
-    found = training.last_day_holdout_model(spark, sample_dir("sf0.001"), str(tmp_path), BUDGET)
-    found = found.toPandas().set_index("row_id")
+    result, output = finished[training.last_day_holdout_model]
+    found = result.toPandas().set_index("row_id")
     by_cell = last.geohash.map(earlier.groupby("geohash").demand.mean()).fillna(earlier.demand.mean())
     assert found.demand.to_dict() == last.demand.to_dict()
     assert squared_error(found.prediction, last.demand) < squared_error(by_cell, last.demand)
-    assert json.loads((tmp_path / "scores.json").read_text())["score"] > 0
+    assert json.loads((output / "scores.json").read_text())["score"] > 0
 
     train = [{**row, "demand": 0.5} if row["row_id"] in last.index else row for row in tables["traffic_train"]]
     changed = write_tables(tmp_path / "changed", {"traffic_train": train})
@@ -126,23 +143,24 @@ def test_a_single_day_leaves_nothing_to_hold_out(spark, tables, tmp_path):
     assert training.last_day_holdout_model(spark, one_day).isEmpty()
 
 
-def test_early_stopping_curve(spark, data_dir, tmp_path):
-    curve = training.early_stopping_curve(spark, data_dir, str(tmp_path), BUDGET).toPandas().set_index("round_no")
+def test_early_stopping_curve(finished, data_dir):
+    result, output = finished[training.early_stopping_curve]
+    curve = result.toPandas().set_index("round_no")
     assert curve.index.tolist() == [1, 2, 3] and curve.train_rmse.is_monotonic_decreasing
     assert curve.index[curve.is_best].tolist() == [curve.valid_rmse.idxmin()]
     assert curve.valid_rmse.min() < shared_view(data_dir, "labelled").query("fold == 4").demand.std()
-    assert GBTRegressionModel.load(str(tmp_path / "best_model")).getNumTrees == curve.valid_rmse.idxmin()
+    assert GBTRegressionModel.load(str(output / "best_model")).getNumTrees == curve.valid_rmse.idxmin()
 
 
-def test_the_cell_hour_statistics_rank_high(spark, data_dir):
-    ranking = training.top_feature_importance(spark, data_dir, budget=BUDGET).collect()
+def test_the_cell_hour_statistics_rank_high(finished):
+    ranking = finished[training.top_feature_importance][0].collect()
     assert len({row.feature for row in ranking} & set(FEATURES)) == 25
     assert ranking == sorted(ranking, key=lambda row: (-row.importance, row.feature))
     assert {"geo_hour_demand_mean", "geo_hour_demand_median"} & {row.feature for row in ranking[:10]}
 
 
-def test_saved_models_score_the_feed_alike_in_batch_and_stream(spark, tables, data_dir, tmp_path):
-    batch = training.score_with_saved_models(spark, data_dir, str(tmp_path / "batch"), BUDGET)
+def test_saved_models_score_the_feed_alike_in_batch_and_stream(spark, finished, tables, data_dir, tmp_path):
+    batch, output = finished[training.score_with_saved_models]
     found = batch.toPandas().set_index("message_id", verify_integrity=True).prediction
     feed = shared_view(data_dir, "baseline").query("origin == 'feed'").set_index("message_id")
     assert set(found.index) == set(feed.index) and np.isfinite(found).all() and found.min() >= 0
@@ -151,7 +169,7 @@ def test_saved_models_score_the_feed_alike_in_batch_and_stream(spark, tables, da
     assert squared_error(found[feed.index], feed.demand) < squared_error(by_cell, feed.demand)
 
     # The stream gets a copy of the model and no train or test table.
-    shutil.copytree(tmp_path / "batch/model", tmp_path / "stream/model")
+    shutil.copytree(output / "model", tmp_path / "stream/model")
     (tmp_path / "traffic_feed.parquet").mkdir()
     for name, messages in (("a", tables["traffic_feed"][:300]), ("b", tables["traffic_feed"][200:])):
         pq.write_table(arrow_table("traffic_feed", messages), tmp_path / f"traffic_feed.parquet/{name}.parquet")
