@@ -57,14 +57,13 @@ class Boosting:
         trees, though, so trying ever larger budgets finds the round at which a single run would stop.
         The model may hold trees beyond that round.
         """
-        n_trees = min(self.trees, 2 * self.patience)
-        while True:
+        for n_trees in growing_budgets(self.trees, self.patience):
             model = self._estimator(n_trees).fit(train)
             errors = list(model.evaluateEachIteration(held_out, "squared"))
             stop = stopping_round(errors, self.patience)
-            if stop or n_trees == self.trees:
-                return model, errors[:stop]
-            n_trees = min(self.trees, 4 * n_trees)
+            if stop:
+                break
+        return model, errors[:stop]
 
     def _estimator(self, n_trees: int) -> GBTRegressor:
         return GBTRegressor(
@@ -149,6 +148,14 @@ def select_learners(names: Sequence[str], budget: TreeBudget = FULL_BUDGET) -> d
     }
 
 
+def growing_budgets(trees: int, patience: int) -> list[int]:
+    """Budgets that quadruple up to ``trees``, so that all earlier fits cost at most a third of the last."""
+    budgets = [trees]
+    while budgets[0] // 4 >= 2 * max(patience, 1):
+        budgets.insert(0, budgets[0] // 4)
+    return budgets
+
+
 def best_round(errors: Sequence[float]) -> int:
     """The earliest round, counted from 1, with the lowest error."""
     return errors.index(min(errors)) + 1

@@ -74,6 +74,7 @@ def daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train = recipe.labelled(read_table(spark, data_dir, "traffic_train"))
     moments = label_moments(F.col("demand"))
+    # The one window without a key runs over a table with a single row per day.
     history = {"n_history": _sum_over_earlier_days(F.col("n"), []), "overall": _mean_of_earlier_days()}
     days = materialize(train.groupBy("day_no").agg(*moments).withColumns(history).dropna(subset="n_history"))
 

@@ -13,6 +13,7 @@ from slotcast.models.learners import (
     Forest,
     TreeBudget,
     best_round,
+    growing_budgets,
     select_learners,
     stopping_round,
     top_features,
@@ -55,11 +56,15 @@ def test_patience_waits_for_a_later_gain():
     assert best_round(errors[:8]) == 5
 
 
+def test_a_small_budget_is_grown_in_one_fit():
+    assert [growing_budgets(trees, 100) for trees in (10, 300, 2000)] == [[10], [300], [500, 2000]]
+
+
 def test_growing_budgets_stop_where_one_long_run_would(halves):
     learner = Boosting(rate=0.3, max_depth=1, feature_share=0.7, patience=2, trees=200)
     _, errors = learner.boost(*halves)
     long_run = list(replace(learner, patience=None).fit(halves[0]).evaluateEachIteration(halves[1], "squared"))
-    assert 2 * learner.patience < len(errors) < learner.trees
+    assert growing_budgets(learner.trees, learner.patience)[0] < len(errors) < learner.trees
     assert errors == pytest.approx(long_run[: stopping_round(long_run, learner.patience)])
 
 
