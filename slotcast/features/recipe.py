@@ -61,6 +61,7 @@ DICTIONARY_FEATURES = {
     "geo_dow_encoded": ("geo_dow", "code"),
 }
 
+# Features that are a statistic of train demand, and what each falls back to.
 TARGET_FEATURES = {
     "geo_demand_mean": TargetEncoding("geo", "mean"),
     "geo_demand_median": TargetEncoding("geo", "median"),

@@ -98,6 +98,11 @@ def fold_scores(pairs: DataFrame) -> DataFrame:
     return r2_by(pairs, ["model_name", "fold"])
 
 
+def fold_report(per_fold: DataFrame) -> DataFrame:
+    """``fold_scores`` without the moments: model, fold, sample count and R2."""
+    return per_fold.select("model_name", "fold", F.col("n").alias("n_samples"), "r2")
+
+
 def cv_summary(per_fold: DataFrame) -> DataFrame:
     """Per model, from its ``fold_scores``: their mean and population deviation, and the pooled R2."""
     over_folds = F.sum("sse").alias("sse"), F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2")

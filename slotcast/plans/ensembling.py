@@ -84,7 +84,7 @@ def check_submission_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_r2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """R2 of each model on each held-out fold, against that fold's own mean."""
-    return _fold_scores(spark, data_dir).select("model_name", "fold", F.col("n").alias("n_samples"), "r2")
+    return metrics.fold_report(_fold_scores(spark, data_dir))
 
 
 def model_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:

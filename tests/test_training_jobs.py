@@ -1,4 +1,4 @@
-"""The tree jobs from end to end, judged by their accuracy on rows that they did not learn from."""
+"""The tree jobs from end to end, checked by their accuracy on rows that they did not learn from."""
 
 import json
 import math
