@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import logging
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+SHARED_FOLDER_VARIABLE = "SLOTCAST_SHARED_DIR"
+
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -30,14 +32,15 @@ def _locate(spark: SparkSession, path: str):
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may do without the setting; it gets a temporary folder instead.
+    Where that is unset, it is ``$SLOTCAST_SHARED_DIR`` or else a folder in the session's warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="slotcast-")
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or os.environ.get(SHARED_FOLDER_VARIABLE)
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_slotcast"
+    )
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -130,16 +133,30 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write one JSON document as a single file, in place of an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, in place of an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write((json.dumps(document, indent=2) + "\n").encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file in the shared folder until the application exits, and return its full address."""
+    file_system, folder = _locate(spark, new_folder(spark, "scratch"))
+    path = f"{folder.toString()}/{name}"
+    write_bytes(spark, path, content)
+    file_system.deleteOnExit(folder)
+    return path
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write one JSON document as a single file, in place of an earlier one."""
+    write_bytes(spark, path, (json.dumps(document, indent=2) + "\n").encode())
+
+
 def publish_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a new JSON document so that readers see all of it or nothing."""
     folder, name = path.rsplit("/", 1)

@@ -19,7 +19,8 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
