@@ -67,6 +67,9 @@ class Tiers:
             first_routed = bisect_left(waiting, (shorter + 1,))
             waiting, routed = waiting[:first_routed], waiting[first_routed:]
             sequences = self._fill_gaps(_best_fit(routed, window), waiting, window)
+            if waiting and not shorter:
+                # No shorter tier can take what is left of the last sequence that was taken apart.
+                sequences.append(waiting)
             sequences.sort(key=attention_cost, reverse=True)
             per_step = self.step_tokens // window
             for first in range(0, len(sequences), per_step):
