@@ -1,21 +1,20 @@
 """Exact quantiles per group, without holding a large group in one task.
 
 A first pass counts the groups. One of checked, small size is sorted in memory. A large one is never
-gathered: histograms narrow a bracket around its quantile, each pass by about ``N_BINS`` times and with
-a shuffle of bin counts only, until few enough values lie inside to be counted one by one.
+gathered: one histogram, for which only bin counts are shuffled, puts a bracket around each of its quantiles.
+From then on only the rows inside a bracket are kept. Further histograms narrow it, each by about ``N_BINS``
+times, until few enough values are left to be counted one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.operators.lookup import Lookup, lookup_join, measured_bytes
-from slotcast.session import concurrently
 from slotcast.sources.storage import materialize
 
 MAX_GROUP_ROWS = 25_000
@@ -59,15 +58,15 @@ def exact_quantiles(
     if not large.n_bytes:
         return _aggregate(rows, keys, [*aggregates, *in_memory])
 
-    brackets = replace(large, table=large.table.select(*groups, *_BRACKET))
-    searches = [partial(_search, rows, brackets, name, share, max_group_rows) for name, share in quantiles.items()]
-    pieces = [large.table.drop(*_BRACKET), *concurrently(rows.sparkSession, searches)]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
+    extents = replace(large, table=large.table.select(*groups, *_BRACKET))
+    found = _search(rows.select(*groups, "_value", "_weight"), extents, quantiles.values(), max_group_rows)
+    named = [F.when(F.col("_quantile") == no, F.col("_found")).alias(name) for no, name in enumerate(quantiles)]
+    stacked = large.table.drop(*_BRACKET).unionByName(found.select(*groups, *named), allowMissingColumns=True)
     figures = [name for name in stacked.columns if name not in groups]
     of_large = stacked.groupBy(*keys).agg(*(F.max(stacked[name]).alias(name) for name in figures))
     if not keys:
         return of_large
-    small = lookup_join(rows, [brackets]).where(F.isnull("_inside"))
+    small = lookup_join(rows, [extents]).where(F.isnull("_inside"))
     return _aggregate(small, keys, [*aggregates, *in_memory]).union(of_large)
 
 
@@ -102,47 +101,56 @@ def _from_sorted_list(share: float) -> Column:
     return _interpolate(F.get(values, F.floor(rank).cast("int")), F.get(values, F.ceil(rank).cast("int")), rank)
 
 
-def _search(rows: DataFrame, brackets: Lookup, name: str, share: float, max_group_rows: int) -> DataFrame:
-    """One quantile, as column ``name``, of each group that has a bracket."""
+def _search(rows: DataFrame, extents: Lookup, shares: Iterable[float], max_group_rows: int) -> DataFrame:
+    """Per group that has an extent and per ``_quantile``, a position in ``shares``: its value ``_found``."""
+    keys = (*extents.keys, "_quantile")
+    each_quantile = F.posexplode(F.lit([float(share) for share in shares])).alias("_quantile", "_share")
+    bins = _histogram(_inside(rows, extents), extents.keys, _equal_bin()).select("*", each_quantile)
+    total_weight = F.sum("_weight").over(Window.partitionBy(*keys))
+    brackets = _narrow(bins.withColumn("_rank", (total_weight - 1) * F.col("_share")), keys)
+
+    candidates, is_open = rows.select("*", each_quantile).drop("_share"), F.col("_inside") > 0
+    while True:
+        brackets = materialize(brackets)
+        n_bytes, most_inside = brackets.agg(measured_bytes(brackets), F.max("_inside")).first()
+        if not most_inside:
+            break
+        inside = _inside(candidates, Lookup(brackets.where(is_open), keys, n_bytes))
+        is_last = most_inside <= max_group_rows
+        inside = inside if is_last else materialize(inside)
+        bins = _histogram(inside, (*keys, "_rank"), F.col("_value") if is_last else _equal_bin())
+        brackets = brackets.where(~is_open).unionByName(_narrow(bins, keys))
+        if is_last:
+            break
+        candidates = inside.select(*candidates.columns)
+    return brackets.select(*keys, _interpolate(F.col("_low"), F.col("_high"), F.col("_rank")).alias("_found"))
+
+
+def _inside(rows: DataFrame, brackets: Lookup) -> DataFrame:
+    return lookup_join(rows, [brackets]).where(F.col("_value").between(F.col("_low"), F.col("_high")))
+
+
+def _equal_bin() -> Column:
+    """Halving avoids overflow. A bracket's two ends get bins of their own, so every pass makes progress."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    # Halving avoids overflow. The two ends get bins of their own, so every pass makes progress.
     fraction = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
-    equal_bin = F.when(value == low, -1).when(value == high, N_BINS + 1).otherwise(F.floor(fraction * N_BINS))
-    while True:
-        table = materialize(_narrow(rows, brackets, share, equal_bin).drop("_rank"))
-        n_bytes, most_inside = table.agg(measured_bytes(table), F.max("_inside")).first()
-        brackets = Lookup(table, brackets.keys, n_bytes)
-        if most_inside <= max_group_rows:
-            neighbours = _narrow(rows, brackets, share, bin_of_value=value)
-            return neighbours.select(*brackets.keys, _interpolate(low, high, F.col("_rank")).alias(name))
-
-
-def _narrow(rows: DataFrame, brackets: Lookup, share: float, bin_of_value: Column) -> DataFrame:
-    """Replace each bracket by the one of its bins that holds the quantile; values outside count as its ends."""
-    keys = brackets.keys
-    if keys == _WHOLE_TABLE:
-        bracketed = rows.withColumns({name: F.lit(bound) for name, bound in brackets.table.first().asDict().items()})
-    else:
-        bracketed = lookup_join(rows, [brackets])
-    bins = (
-        bracketed.where(F.isnotnull("_value") & F.isnotnull("_inside"))
-        .withColumn("_value", F.least(F.greatest("_value", "_low"), "_high"))
-        .groupBy(*keys, bin_of_value.alias("_bin"))
-        .agg(
-            F.sum("_weight").alias("_weight"),
-            F.count("*").alias("_rows"),
-            F.min("_value").alias("_least"),
-            F.max("_value").alias("_most"),
-        )
-    )
+    return F.when(value == low, -1).when(value == high, N_BINS + 1).otherwise(F.floor(fraction * N_BINS))
+
 
-    in_order = Window.partitionBy(*keys).orderBy("_bin")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = bins.withColumns(
-        {"_through": F.sum("_weight").over(in_order), "_rank": (F.sum("_weight").over(whole_group) - 1) * share}
+def _histogram(rows: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
+    return rows.groupBy(*keys, bin_of_value.alias("_bin")).agg(
+        F.sum("_weight").alias("_weight"),
+        F.count("*").alias("_rows"),
+        F.min("_value").alias("_least"),
+        F.max("_value").alias("_most"),
     )
-    through = F.col("_through")
-    hit = ranked.where((through > F.floor("_rank")) & (through - F.col("_weight") <= F.ceil("_rank")))
+
+
+def _narrow(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, a bracket around the bin that holds its ``_rank``, and that rank counted from the bracket's start."""
+    through, before = F.col("_through"), F.col("_through") - F.col("_weight")
+    ranked = bins.withColumn("_through", F.sum("_weight").over(Window.partitionBy(*keys).orderBy("_bin")))
+    hit = ranked.where((through > F.floor("_rank")) & (before <= F.ceil("_rank")))
 
     # Two hits mean that the quantile lies in the gap between two bins, with nothing inside.
     in_gap = F.count("*") > 1
@@ -150,5 +158,5 @@ def _narrow(rows: DataFrame, brackets: Lookup, share: float, bin_of_value: Colum
         F.when(in_gap, F.min("_most")).otherwise(F.min("_least")).alias("_low"),
         F.when(in_gap, F.max("_least")).otherwise(F.max("_most")).alias("_high"),
         F.when(in_gap | (F.min("_least") == F.max("_most")), 0).otherwise(F.max("_rows")).alias("_inside"),
-        F.max("_rank").alias("_rank"),
+        (F.max("_rank") - F.min(before)).alias("_rank"),
     )

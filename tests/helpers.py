@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from slotcast.plans.sql_equivalents import sql_equivalent, with_shared_views
 
@@ -95,3 +96,15 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` every table that is stored during the block, before it is written."""
+
+    def watched(write: Callable) -> Callable:
+        return lambda writer, *arguments, **options: (watch(writer._df), write(writer, *arguments, **options))[1]
+
+    writes = {name: watched(getattr(DataFrameWriter, name)) for name in ("parquet", "csv", "save")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield

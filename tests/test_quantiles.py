@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slotcast.operators import quantiles
 from slotcast.operators.quantiles import exact_quantiles
 from slotcast.sources.tables import small_table
+from tests.helpers import physical_plan, watching_writes
 
 SHARES = {"low": 0.25, "middle": 0.5, "top": 1.0}
 SCHEMA = "key string, value double, times bigint"
@@ -57,3 +58,19 @@ def test_only_small_groups_are_gathered_in_memory(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "_from_sorted_list", lambda share: F.lit(-1.0))
     rows = spark.range(200_000).selectExpr("if(id < 199000, 'busy', 'quiet') AS key", "double(id) AS value")
     assert dict(exact_quantiles(rows, ["key"], "value", {"median": 0.5}).collect()) == {"busy": 99_499.5, "quiet": -1}
+
+
+def test_quantiles_share_their_scans_and_later_passes_read_only_the_brackets(spark):
+    rows = spark.range(6000).selectExpr("id % 10 * 1e9 + id AS value")
+
+    def scans_and_stored_rows(shares):
+        stored = []
+        with watching_writes(stored.append):
+            found = exact_quantiles(rows, [], "value", shares, max_group_rows=100)
+        values = [no % 10 * 1e9 + no for no in range(6000)]
+        assert list(found.first()) == pytest.approx(np.quantile(values, list(shares.values())), rel=1e-15)
+        n_scans = sum(physical_plan(table).count("Range (0, 6000") for table in [*stored, found])
+        return n_scans, max(table.count() for table in stored)
+
+    assert scans_and_stored_rows({"one": 0.25}) == (3, 600)
+    assert scans_and_stored_rows({"one": 0.25, "two": 0.55, "three": 0.75}) == (3, 1800)
