@@ -17,8 +17,8 @@ from slotcast.operators.target import TargetStatistics, describe_groups
 from slotcast.sources.storage import materialize, output_folder
 from slotcast.sources.tables import read_messages, read_readings, read_table, small_table, spread
 
-# A sketch with 2**14 registers estimates a distinct count to about 0.8%.
-_SKETCH_BITS = 14
+# So many registers estimate a distinct count to about 0.8%.
+_N_REGISTERS = 2**14
 
 
 def demand_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,12 +119,23 @@ def approx_demand_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the size of each location dictionary in one scan, before paying for its shuffle."""
-    estimates = []
+    """Estimate the size of each location dictionary in one scan, before paying for its shuffle.
+
+    A key's hash picks a register and a point between 0 and 1, and a register keeps its lowest point. The denser
+    the keys, the less room lies below those points. Neither repeats nor the order of rows can move one.
+    """
     groupings = recipe.groupings("geo", "prefix4", "prefix5", "geo_hour", "geo_dow", "geo_road", "geo_weather")
-    for name, keys in groupings.items():
-        # The hash skips nulls, so the flags are what makes a null a value of its own.
-        sketch = F.hll_sketch_agg(F.xxhash64(*keys, *map(F.isnull, keys)), _SKETCH_BITS)
-        estimates.append(F.struct(F.lit(name).alias("key_name"), F.hll_sketch_estimate(sketch).alias("n_keys")))
-    readings = recipe.prepare(read_readings(spark, data_dir))
-    return readings.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    # The hash skips nulls, so the flags are what makes a null a value of its own.
+    hashes = F.array(*(F.xxhash64(*keys, *map(F.isnull, keys)) for keys in groupings.values()))
+    keys = recipe.prepare(read_readings(spark, data_dir)).select(F.posexplode(hashes).alias("grouping_no", "hash"))
+    registers = keys.groupBy("grouping_no", F.pmod("hash", _N_REGISTERS).alias("register")).agg(
+        F.min(F.shiftrightunsigned("hash", 32)).alias("lowest")
+    )
+    every_grouping = small_table(spark, [(no,) for no in range(len(groupings))], "grouping_no int")
+    n_filled = F.count("lowest")
+    room_below = F.zeroifnull(F.sum("lowest")) / 2**32 + _N_REGISTERS - n_filled
+    return (
+        registers.unionByName(every_grouping, allowMissingColumns=True)
+        .groupBy(F.lit(list(groupings))[F.col("grouping_no")].alias("key_name"))
+        .agg(F.round(n_filled * _N_REGISTERS / room_below).cast("bigint").alias("n_keys"))
+    )
