@@ -13,6 +13,7 @@ from slotcast.features.model import FeatureModel
 from slotcast.features.tables import FILE_FORMATS, FeatureTables
 from slotcast.models.forecaster import Forecaster
 from slotcast.models.learners import FULL_BUDGET, MODEL_NAMES, TreeBudget, select_learners
+from slotcast.models.registry import ModelRegistry
 from slotcast.plans import (
     baselines,
     encoding,
@@ -22,7 +23,9 @@ from slotcast.plans import (
     imputation,
     ingestion,
     maintenance,
+    serving,
     training,
+    validation,
 )
 from slotcast.session import build_session
 from slotcast.sources.delivery import Delivery
@@ -37,6 +40,8 @@ _JOB_MODULES = (
     encoding,
     baselines,
     training,
+    validation,
+    serving,
     ensembling,
     exploration,
     maintenance,
@@ -93,12 +98,19 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     readings = _readings(spark, options)
     model = FeatureModel.fit(readings, exact=not options.approximate_medians)
+    if options.observed_weather:
+        model = model.with_observed_weather()
     FeatureTables.build(readings, options.out, model=model, file_format=options.format)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    learners = select_learners(options.models, _budget(options))
-    training.train_and_submit(spark, options.features, options.out, learners, options.leak_free)
+    if options.feature_files and options.leak_free:
+        raise ValueError("Only the target encodings of stage one's own tables can be refitted per fold.")
+    if options.feature_files:
+        tables = FeatureTables.read_csv(spark, *options.feature_files)
+    else:
+        tables = FeatureTables.read(spark, options.features)
+    training.train_and_submit(tables, options.out, select_learners(options.models, _budget(options)), options.leak_free)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,7 +127,7 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    forecaster = Forecaster.load(spark, options.model)
+    forecaster = Forecaster.load(spark, options.model or ModelRegistry(spark, options.served).served_folder())
     readings = spark.read.schema(READING_SCHEMA).parquet(options.readings)
     save_table(forecaster.predict(readings, ["row_id"]), f"{options.out}/forecasts")
 
@@ -168,12 +180,17 @@ def _parser() -> argparse.ArgumentParser:
     features = command("features", _features, "Stage one: write the train and test feature tables.", data_or_csv)
     features.add_argument("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
     features.add_argument("--approximate-medians", action="store_true", help="estimate medians in one pass")
+    features.add_argument("--observed-weather", action="store_true", help="flag every weather value in the data")
     train = command("train", _train, "Stage two: cross-validate, blend and write the submission.", models, leak_free)
-    train.add_argument("--features", required=True, help="folder written by stage one")
+    tables = train.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--features", help="folder written by stage one")
+    tables.add_argument("--feature-files", nargs=2, metavar=("TRAIN", "TEST"), help="feature CSV files made elsewhere")
     command("run", _run, "Both stages from raw CSV files; restarts from saved features.", csv, models, leak_free)
     command("fit", _fit, "Train a model and save it for later forecasts.", data_or_csv, models)
     predict = command("predict", _predict, "Forecast readings with a saved model.")
-    predict.add_argument("--model", required=True, help="folder written by fit")
+    saved = predict.add_mutually_exclusive_group(required=True)
+    saved.add_argument("--model", help="folder written by fit")
+    saved.add_argument("--served", help="the folder 'serving' of the job retrain_and_promote")
     predict.add_argument("--readings", required=True, help="Parquet table of readings")
     job = command("job", _job, "Run one of the jobs and save its result.", data, budget)
     job.add_argument("name", choices=table_jobs(), metavar="NAME", help="see the jobs command")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.features import recipe
+from slotcast.functions.categorical import equality_flag
 from slotcast.functions.numeric import range_scale, standard_scale
 from slotcast.functions.road import road_type_lanes
 from slotcast.operators.dictionaries import Dictionaries
@@ -21,8 +23,8 @@ from slotcast.session import concurrently
 from slotcast.sources.storage import materialize, read_json, write_json
 from slotcast.sources.tables import spread
 
-_FROM_TEMPERATURE = {"temperature", "temp_bin", "temp_category", "temp_squared", "temp_normalized"}
-_FROM_WEATHER = {"weather_severity", "is_bad_weather", *(f"weather_{kind.lower()}" for kind in recipe.WEATHER_SEVERITY)}
+_FROM_TEMPERATURE = set(recipe.FAMILIES["temperature"])
+_FROM_WEATHER = set(recipe.FAMILIES["weather"])
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class FeatureModel:
     """Fills, scales, dictionaries and demand statistics behind a list of features.
 
     Only the parts that those features need are fitted. On later readings, an unseen key gets a null
-    code, frequency 0 and the fallback of its target encoding.
+    code, frequency 0 and the fallback of its target encoding. ``weather_flags`` maps the flags that were
+    learned from the data, if any, to their weather values.
     """
 
     features: tuple[str, ...]
@@ -39,6 +42,7 @@ class FeatureModel:
     cascade: MedianCascade | None
     dictionaries: Dictionaries | None
     statistics: TargetStatistics | None
+    weather_flags: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, readings: DataFrame, features: Sequence[str] = recipe.FEATURES, exact: bool = True) -> FeatureModel:
@@ -79,6 +83,20 @@ class FeatureModel:
         (cascade, scales), dictionaries, statistics = concurrently(readings.sparkSession, fits)
         return cls(tuple(features), modes, scales, cascade, dictionaries, statistics)
 
+    def with_observed_weather(self) -> FeatureModel:
+        """A model of all features, with a flag per fitted weather value, in code order, in place of the usual four.
+
+        A flag's name holds the value's code, since values may differ only in case or spaces.
+        """
+        entries = self.dictionaries.entries.where(F.col("dictionary") == "weather").select("code", "entry")
+        flags = {
+            f"weather_{code}_{re.sub('[^a-z0-9]', '', kind.lower())[:20]}": kind
+            for code, kind in sorted(entries.collect())
+        }
+        others = [name for name in self.features if name not in recipe.KNOWN_WEATHER_FLAGS]
+        place = min(map(self.features.index, recipe.KNOWN_WEATHER_FLAGS))
+        return replace(self, features=(*others[:place], *flags, *others[place:]), weather_flags=flags)
+
     def fill(self, readings: DataFrame) -> DataFrame:
         """Prepare raw readings and fill the gaps that the features care about."""
         rows = fill_modes(recipe.prepare(readings), self.modes)
@@ -93,7 +111,8 @@ class FeatureModel:
             lookups += self.statistics.lookups(encodings)
             columns.update(self.statistics.columns(encodings))
         features = [columns[name].alias(name) if name in columns else name for name in self.features]
-        return unfused(lookup_join(self.fill(readings), lookups).select(*keep, *features))
+        joined = lookup_join(self.fill(readings), lookups, costly=self.cascade is not None)
+        return unfused(joined.select(*keep, *features))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted state, feature order included."""
@@ -106,7 +125,7 @@ class FeatureModel:
             saves.append(lambda: self.statistics.save(f"{folder}/demand"))
         concurrently(spark, saves)
         state = {"features": self.features, "modes": self.modes, "scales": self.scales}
-        write_json(spark, f"{folder}/state.json", state)
+        write_json(spark, f"{folder}/state.json", {**state, "weather_flags": self.weather_flags})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureModel:
@@ -120,6 +139,7 @@ class FeatureModel:
             None if _FROM_TEMPERATURE.isdisjoint(features) else MedianCascade.load(spark, f"{folder}/temperature"),
             Dictionaries.load(spark, f"{folder}/dictionaries") if _dictionary_values(features) else None,
             TargetStatistics.load(spark, f"{folder}/demand") if _target_encodings(features) else None,
+            state["weather_flags"],
         )
 
     def _fitted_columns(self) -> dict[str, Column]:
@@ -129,6 +149,7 @@ class FeatureModel:
             "temp_normalized": standard_scale(F.col("temperature"), scale("temp_mean"), scale("temp_std")),
             "geo_frequency": F.coalesce("geo_frequency", F.lit(0)),
             "road_type_lanes": road_type_lanes(F.col("road_type_encoded"), F.col("lanes")),
+            **{flag: equality_flag(F.col("weather"), kind) for flag, kind in self.weather_flags.items()},
         }
 
 

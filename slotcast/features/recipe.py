@@ -110,6 +110,34 @@ FEATURES = tuple(
     """.split()
 )
 
+# The same features by the family of derivations that they come from.
+FAMILIES = {
+    name: tuple(features.split())
+    for name, features in {
+        "time": """hour minute minutes_since_midnight hour_sin hour_cos minute_sin minute_cos time_slot
+            is_morning is_afternoon is_evening is_night is_rush_hour quarter_of_day""",
+        "day": "day_no day_of_week is_weekend dow_sin dow_cos day_normalized",
+        "location_codes": """geo_frequency geohash_encoded geohash_prefix_4_enc geohash_prefix_5_enc
+            geo_hour_encoded geo_timeslot_encoded""",
+        "location_demand": """geo_demand_mean geo_demand_median geo_demand_std geo_demand_count
+            geo_hour_demand_mean geo_hour_demand_median geo_dow_demand_mean""",
+        "road": """lanes road_type_encoded large_vehicles_binary landmarks_binary road_capacity
+            landmark_lane_interaction road_complexity road_lanes_encoded road_type_lanes
+            road_demand_mean road_demand_std""",
+        "temperature": "temperature temp_bin temp_category temp_squared temp_normalized",
+        "weather": """weather_foggy weather_rainy weather_snowy weather_sunny weather_encoded weather_severity
+            is_bad_weather weather_demand_mean weather_demand_std""",
+        "interaction_codes": """geo_road_encoded geo_weather_encoded road_weather_encoded hour_weather_encoded
+            geo_dow_encoded""",
+        "interaction_demand": """geo_road_demand_mean geo_weather_demand_mean hour_weather_demand_mean
+            road_weather_demand_mean""",
+        "aggregate": """hour_demand_mean hour_demand_std hour_demand_median timeslot_demand_mean
+            timeslot_demand_median dow_demand_mean dow_demand_median lane_demand_mean""",
+    }.items()
+}
+
+KNOWN_WEATHER_FLAGS = {f"weather_{kind.lower()}": kind for kind in WEATHER_SEVERITY}
+
 
 def groupings(*names: str) -> dict[str, tuple[str, ...]]:
     """The named groupings with their key columns."""
@@ -180,7 +208,7 @@ def weather_columns() -> dict[str, Column]:
     """Flags and severity of a reading's weather."""
     weather = F.col("weather")
     return {
-        **{f"weather_{kind.lower()}": equality_flag(weather, kind) for kind in WEATHER_SEVERITY},
+        **{flag: equality_flag(weather, kind) for flag, kind in KNOWN_WEATHER_FLAGS.items()},
         "weather_severity": ordinal_map(weather, WEATHER_SEVERITY, OTHER_WEATHER_SEVERITY),
         "is_bad_weather": membership_flag(weather, BAD_WEATHER),
     }

@@ -13,7 +13,8 @@ from slotcast.features.model import FeatureModel
 from slotcast.functions.numeric import finite
 from slotcast.operators.projection import through_lambda
 from slotcast.session import concurrently
-from slotcast.sources.storage import exists, make_room, read_json, write_json
+from slotcast.sources.outputs import SUBMISSION_HEADER
+from slotcast.sources.storage import drafting, exists, read_json, write_json
 from slotcast.sources.tables import split_train_test, spread, union_tagged
 
 NOT_FEATURES = ("is_train", "row_id", "demand")
@@ -22,11 +23,15 @@ FILE_FORMATS = ("parquet", "csv")
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """Train rows (``row_id``, ``demand``, features) and test rows (``row_id``, features)."""
+    """Train rows (``row_id``, ``demand``, features) and test rows (``row_id``, features).
+
+    ``features`` are the feature columns, and ``titles`` the names under which their source knows them.
+    """
 
     train: DataFrame
     test: DataFrame
     features: tuple[str, ...]
+    titles: tuple[str, ...]
 
     @classmethod
     def build(
@@ -40,20 +45,22 @@ class FeatureTables:
     ) -> FeatureTables:
         """Derive the features of tagged readings and save both tables, in place of earlier ones.
 
-        The manifest is completed last, so tables from a stopped run are never taken for whole ones.
-        ``source`` identifies the input for ``built_from``.
+        A run that fails leaves the earlier tables whole. The manifest records the feature order, any weather
+        flags learned from the data, and ``source``, which identifies the input for ``built_from``.
         """
         spark = readings.sparkSession
         model = model or FeatureModel.fit(readings)
-        write_json(spark, f"{folder}/manifest.json", {"complete": False})
 
-        def write(rows: DataFrame, side: str) -> None:
-            rows.write.format(file_format).option("header", True).save(make_room(spark, f"{folder}/{side}_features"))
+        def write(side: DataFrame, path: str) -> None:
+            keep = [name for name in NOT_FEATURES if name in side.columns]
+            table = model.transform(spread(side), keep).select(*keep, *coerce_numeric(model.features))
+            table.write.format(file_format).option("header", True).save(path)
 
-        as_doubles = feature_table(model, readings).select(*NOT_FEATURES, *coerce_numeric(model.features))
-        train, test = split_train_test(as_doubles)
-        concurrently(spark, [partial(write, train, "train"), partial(write, test, "test")])
-        write_json(spark, f"{folder}/manifest.json", {"complete": True, "format": file_format, "source": source})
+        with drafting(spark, folder) as draft:
+            sides = zip(split_train_test(readings), ("train", "test"), strict=True)
+            concurrently(spark, [partial(write, side, f"{draft}/{name}_features") for side, name in sides])
+            manifest = {"format": file_format, "source": source, "features": model.features}
+            write_json(spark, f"{draft}/manifest.json", {**manifest, "weather_flags": model.weather_flags})
         return cls.read(spark, folder)
 
     @classmethod
@@ -65,7 +72,7 @@ class FeatureTables:
                     f"The {side} feature table {folder}/{side}_features is missing; build the features first."
                 )
         manifest = _manifest(spark, folder)
-        if not manifest.get("complete"):
+        if not manifest:
             raise FileNotFoundError(f"The feature tables in {folder} were not completely written; build them again.")
 
         reader = spark.read.format(manifest["format"]).option("header", True)
@@ -75,15 +82,59 @@ class FeatureTables:
         if absent:
             raise ValueError(f"The test feature table in {folder} lacks: {', '.join(absent)}")
 
+        return cls._typed(train, test, features, features)
+
+    @classmethod
+    def read_csv(cls, spark: SparkSession, train_path: str, test_path: str) -> FeatureTables:
+        """Read feature files made elsewhere; each path is a CSV file or a folder of parts with one header.
+
+        Every train column but ``Index`` and ``demand`` is a feature, whatever its name. Test columns match
+        by name, and extra ones are ignored.
+        """
+        train, test = _CsvFile.open(spark, train_path, "train"), _CsvFile.open(spark, test_path, "test")
+        index, demand = SUBMISSION_HEADER
+        titles = tuple(title for title in train.header if title not in SUBMISSION_HEADER)
+        if not titles:
+            raise ValueError(f"The {train.description} has no feature column.")
+        features = tuple(f"feature_{position}" for position in range(len(titles)))
+        train_rows = train.select(index, demand, *titles).toDF("row_id", "demand", *features)
+        return cls._typed(train_rows, test.select(index, *titles).toDF("row_id", *features), features, titles)
+
+    @classmethod
+    def _typed(cls, train: DataFrame, test: DataFrame, features: tuple, titles: tuple) -> FeatureTables:
         row_id, numbers = F.col("row_id").cast("bigint"), coerce_numeric(features)
         demand = finite(F.col("demand").try_cast("double")).alias("demand")
-        return cls(train.select(row_id, demand, *numbers), test.select(row_id, *numbers), features)
+        return cls(train.select(row_id, demand, *numbers), test.select(row_id, *numbers), features, titles)
 
     def tagged(self) -> DataFrame:
         """Both tables as one, with ``is_train`` in front."""
         return union_tagged(self.train, self.test)
 
 
+@dataclass(frozen=True)
+class _CsvFile:
+    """Text columns by position, since Spark would rename titles that are empty or differ only in case."""
+
+    rows: DataFrame
+    header: list[str]
+    description: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, side: str) -> _CsvFile:
+        description = f"{side} file {path}"
+        if not exists(spark, path):
+            raise FileNotFoundError(f"The {description} does not exist.")
+        header = [title or "" for title in spark.read.csv(path, escape='"').first() or ()]
+        rows = spark.read.csv(path, header=True, escape='"')
+        return cls(rows.toDF(*(f"column_{no}" for no in range(len(rows.columns)))), header, description)
+
+    def select(self, *titles: str) -> DataFrame:
+        for title in titles:
+            if (count := self.header.count(title)) != 1:
+                raise ValueError(f"The {self.description} needs one column {title!r}, but has {count}.")
+        return self.rows.select(*(f"column_{self.header.index(title)}" for title in titles))
+
+
 def feature_table(model: FeatureModel, readings: DataFrame) -> DataFrame:
     """Tagged readings as ``is_train``, ``row_id``, ``demand`` and the model's features."""
     return model.transform(spread(readings), NOT_FEATURES)
@@ -110,8 +161,5 @@ def pack_features(
 
 
 def _manifest(spark: SparkSession, folder: str) -> dict:
-    """The folder's manifest; empty if it is absent or was cut off by a stop."""
-    try:
-        return read_json(spark, f"{folder}/manifest.json")
-    except (FileNotFoundError, ValueError):
-        return {}
+    """The folder's manifest, which arrives last; empty if it is absent."""
+    return read_json(spark, f"{folder}/manifest.json") if exists(spark, f"{folder}/manifest.json") else {}

@@ -41,6 +41,11 @@ class Blend:
         """Equal weights, not scored."""
         return cls(dict.fromkeys(models, 1 / len(models)), "average", None)
 
+    @property
+    def score(self) -> float | None:
+        """100 times R2, but at least 0."""
+        return None if self.r2 is None else max(0.0, 100 * self.r2)
+
     def column(self) -> Column:
         """The weighted sum of the models' columns; null if a model with positive weight is."""
         return total(F.col(name) * weight for name, weight in self.weights.items() if weight > 0)
@@ -148,6 +153,27 @@ def choose_blend(aligned: DataFrame, models: Sequence[str]) -> Blend:
     return Blend(dict(zip(models, best["weights"], strict=True)), best["choice"], best["r2"])
 
 
+def subsets(models: Sequence[str]) -> list[tuple[str, ...]]:
+    """Every non-empty set of the models, each in their order."""
+    return [subset for size in range(1, len(models) + 1) for subset in combinations(models, size)]
+
+
+def best_per_subset(aligned: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The chosen scored candidate of each of the ``subsets``, on the samples that all models predict."""
+    listed = [candidate for subset in subsets(models) for candidate in candidates(models, subset)]
+    scored = score_candidates(error_moments(aligned, models), listed)
+    return scored.withColumn("is_chosen", is_best("models")).where("is_chosen")
+
+
+def choose_blend_per_subset(aligned: DataFrame, models: Sequence[str]) -> dict[str, Blend]:
+    """``choose_blend`` for each of the ``subsets``, under its names joined by ``+``."""
+    blends = {"+".join(subset): Blend.average(subset) for subset in subsets(models)}
+    for row in best_per_subset(aligned, models).collect() if models else ():
+        weights = {name: weight for name, weight in zip(models, row["weights"], strict=True) if weight is not None}
+        blends[row["models"]] = Blend(weights, row["choice"], row["r2"])
+    return blends
+
+
 def optimal_weights(moments: Mapping[str, float], n_models: int) -> list[float]:
     """The non-negative weights summing to 1 with the least error, for one row of ``error_moments``.
 

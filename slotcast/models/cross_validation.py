@@ -4,25 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.features import recipe
 from slotcast.features.tables import pack_features
-from slotcast.functions.numeric import total
 from slotcast.models.learners import Learner
+from slotcast.models.trees import TreeModel, add_predictions
 from slotcast.operators.folds import N_FOLDS, fold_of, lend_to_other_folds
 from slotcast.operators.projection import unfused
 from slotcast.operators.skew import frequent_values, is_among
 from slotcast.operators.target import TargetStatistics
 from slotcast.session import concurrently
-from slotcast.sources.storage import make_room, materialize, read_json, shared_folder, write_json
+from slotcast.sources.storage import materialize, read_json, shared_folder, write_json
 
 MAX_PARTITION_ROWS = 1_000_000
 
@@ -51,13 +50,13 @@ def training_rows(table: DataFrame, features: Sequence[str], n_folds: int = N_FO
 
 
 @contextmanager
-def cached_for_fitting(rows: DataFrame, *learners: Learner) -> Iterator[DataFrame]:
+def cached_for_fitting(rows: DataFrame, learner: Learner) -> Iterator[DataFrame]:
     """Keep model input cached while it is fitted on, laid out by ``row_id`` so that seeds repeat."""
     spark = rows.sparkSession
     # MLlib cuts its own lineage every few trees, but only if the context has a checkpoint folder.
     shared_folder(spark)
     n_rows = rows.count()
-    worthwhile = math.ceil(n_rows / max(learner.MIN_PARTITION_ROWS for learner in learners))
+    worthwhile = math.ceil(n_rows / learner.MIN_PARTITION_ROWS)
     to_fill_cores = min(spark.sparkContext.defaultParallelism, worthwhile)
     n_partitions = max(to_fill_cores, math.ceil(n_rows / MAX_PARTITION_ROWS), 2)
 
@@ -76,14 +75,23 @@ def cached_for_fitting(rows: DataFrame, *learners: Learner) -> Iterator[DataFram
 class FoldModels:
     """Per learner, the models fitted without fold 0, without fold 1, and so on."""
 
-    models: Mapping[str, Sequence[Model]]
+    models: Mapping[str, Sequence[TreeModel]]
 
     @classmethod
     def fit(
-        cls, spark: SparkSession, learners: Mapping[str, Learner], splits: Sequence[tuple[DataFrame, DataFrame | None]]
+        cls, rows: DataFrame, learners: Mapping[str, Learner], splits: Sequence[tuple[Column, Column | None]]
     ) -> FoldModels:
-        """Fit every learner on every split of fitting rows and held-out rows, several at a time."""
-        return cls(_for_each(spark, learners, len(splits), lambda name, fold: learners[name].fit(*splits[fold])))
+        """Fit every learner on every split, several at a time. A split selects fitting rows and held-out rows."""
+        with ExitStack() as caches:
+            one_per_kind = {type(learner): learner for learner in learners.values()}
+            cached = {kind: caches.enter_context(cached_for_fitting(rows, one)) for kind, one in one_per_kind.items()}
+
+            def fit_one(name: str, fold: int) -> TreeModel:
+                laid_out, (fitting, held_out) = cached[type(learners[name])], splits[fold]
+                held_out_rows = None if held_out is None else laid_out.where(held_out)
+                return learners[name].fit(laid_out.where(fitting), held_out_rows)
+
+            return cls(_for_each(rows.sparkSession, learners, len(splits), fit_one))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by one prediction column per learner, without a shuffle.
@@ -92,22 +100,22 @@ class FoldModels:
         """
         keep = [column for column in rows.columns if column != "features"]
         own_fold = F.col("fold") if "fold" in keep else F.lit(None)
-        predictions = []
-        for name, models in self.models.items():
-            # Each model's output is used once, inside a condition, so Spark evaluates it only where it counts.
-            terms = []
-            for fold, model in enumerate(models):
-                rows = model.transform(rows).withColumnRenamed("prediction", f"_{name}_{fold}")
-                terms.append(F.when(own_fold != fold, 0.0).otherwise(F.col(f"_{name}_{fold}")))
-            predictions.append((total(terms) / F.when(own_fold.isNull(), len(models)).otherwise(1)).alias(name))
-        return rows.select(*keep, *predictions)
+
+        def share(fold: int, n_folds: int) -> Column:
+            return F.coalesce((own_fold == fold).cast("double"), F.lit(1 / n_folds))
+
+        sums = {
+            name: [(model, share(fold, len(models))) for fold, model in enumerate(models)]
+            for name, models in self.models.items()
+        }
+        return add_predictions(rows, sums).select(*keep, *self.models)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write every model in MLlib's own format."""
         n_folds = len(next(iter(self.models.values())))
 
         def save_one(name: str, fold: int) -> None:
-            PipelineModel([self.models[name][fold]]).save(make_room(spark, f"{folder}/{name}/fold_{fold}"))
+            self.models[name][fold].save(spark, f"{folder}/{name}/fold_{fold}")
 
         _for_each(spark, self.models, n_folds, save_one)
         write_json(spark, f"{folder}/layout.json", {"learners": list(self.models), "n_folds": n_folds})
@@ -117,8 +125,8 @@ class FoldModels:
         """Read models written by ``save``."""
         layout = read_json(spark, f"{folder}/layout.json")
 
-        def load_one(name: str, fold: int) -> Model:
-            return PipelineModel.load(f"{folder}/{name}/fold_{fold}").stages[0]
+        def load_one(name: str, fold: int) -> TreeModel:
+            return TreeModel.load(spark, f"{folder}/{name}/fold_{fold}")
 
         return cls(_for_each(spark, layout["learners"], layout["n_folds"], load_one))
 
@@ -128,12 +136,8 @@ def fit_fold_models(rows: DataFrame, learners: Mapping[str, Learner], n_folds: i
     labelled = rows.where(F.col("is_train") == 1)
     filled_folds = _filled_folds(labelled)
     fold = F.col("fold")
-    with cached_for_fitting(labelled, *learners.values()) as cached:
-        splits = [
-            (cached.where(fold != no), cached.where(fold == no) if no in filled_folds else None)
-            for no in range(n_folds)
-        ]
-        return FoldModels.fit(rows.sparkSession, learners, splits)
+    splits = [(fold != no, fold == no if no in filled_folds else None) for no in range(n_folds)]
+    return FoldModels.fit(labelled, learners, splits)
 
 
 def cross_validate(
@@ -176,15 +180,18 @@ def cross_validate_leak_free(
     views = statistics.encode(views, recipe.TARGET_FEATURES).select("*", "unchanged.*")
     views = model_input(views, features, [*_ROW_COLUMNS, "own_fold", "position"], stored=True)
     fold, own_fold = F.col("fold"), F.col("own_fold")
-    with cached_for_fitting(views.where(own_fold != fold), *learners.values()) as fitting:
-        splits = [(fitting.where(fold == no), None) for no in range(n_folds)]
-        models = FoldModels.fit(table.sparkSession, learners, splits)
+    models = FoldModels.fit(views.where(own_fold != fold), learners, [(fold == no, None) for no in range(n_folds)])
 
     predicted = models.predict(views.where(own_fold.isNull() | (own_fold == fold)))
     per_row = predicted.groupBy("position", "is_train", "row_id", own_fold.alias("fold"), "demand")
     return models, materialize(per_row.agg(*(F.avg(name).alias(name) for name in learners)).drop("position"))
 
 
+def fit_side_by_side(spark: SparkSession, fits: Sequence[Callable]) -> list:
+    """Run fits, as many at a time as the session allows, and return their results in order."""
+    return concurrently(spark, fits, int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS))))
+
+
 def _with_folds(table: DataFrame, n_folds: int) -> DataFrame:
     is_train = F.col("is_train") == 1
     usable = table.where(~is_train | F.col("demand").isNotNull())
@@ -201,6 +208,5 @@ def _filled_folds(labelled: DataFrame) -> set[int]:
 
 def _for_each(spark: SparkSession, names: Sequence[str], n_folds: int, work: Callable) -> dict[str, list]:
     """Run ``work(name, fold)`` for all names and folds, and group the results by name."""
-    width = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-    results = iter(concurrently(spark, [partial(work, name, fold) for name in names for fold in range(n_folds)], width))
+    results = iter(fit_side_by_side(spark, [partial(work, name, fold) for name in names for fold in range(n_folds)]))
     return {name: [next(results) for _ in range(n_folds)] for name in names}

@@ -5,23 +5,19 @@ All take rows with a ``features`` vector and the label ``demand``.
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotcast.models.trees import TreeModel
 from slotcast.operators.folds import SEED
-from slotcast.sources.tables import small_table
+
+# While boosting goes on tree by tree, the residuals are stored anew after at most so many rounds.
+_ROUNDS_PER_BLOCK = 50
 
 
 @dataclass(frozen=True)
@@ -43,29 +39,44 @@ class Boosting:
     # Each partition sends a histogram per tree node; in a smaller one, that outweighs the work on its rows.
     MIN_PARTITION_ROWS: ClassVar[int] = 50_000
 
-    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> GBTRegressionModel:
+    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> TreeModel:
         """Grow the whole budget or, given patience and held-out rows, keep the trees up to the best round."""
         if self.patience is None or held_out is None:
-            return self._estimator(self.trees).fit(train)
-        model, errors = self.boost(train, held_out)
-        return first_trees(train.sparkSession, model, best_round(errors))
+            model = self.estimator(self.trees).fit(train)
+        else:
+            grown, errors = self.boost(train, held_out)
+            model = first_trees(train.sparkSession, grown, best_round(errors))
+        return TreeModel.of(train.sparkSession, [(model, 1.0)])
 
     def boost(self, train: DataFrame, held_out: DataFrame) -> tuple[GBTRegressionModel, list[float]]:
-        """Boost until patience or budget runs out; return the model and each round's held-out MSE.
+        """Boost until patience or budget runs out; return all trees grown and each round's held-out MSE.
 
-        MLlib can neither wait for a later gain nor resume a fit. The same seed grows the same first
-        trees, though, so trying ever larger budgets finds the round at which a single run would stop.
-        The model may hold trees beyond that round.
+        Rounds are grown in blocks that never reach beyond the best round so far plus the patience, so no tree
+        is grown in vain or twice.
         """
-        for n_trees in growing_budgets(self.trees, self.patience):
-            model = self._estimator(n_trees).fit(train)
-            errors = list(model.evaluateEachIteration(held_out, "squared"))
-            stop = stopping_round(errors, self.patience)
-            if stop:
-                break
-        return model, errors[:stop]
-
-    def _estimator(self, n_trees: int) -> GBTRegressor:
+        spark = train.sparkSession
+        model = self.estimator(min(self.trees, self.patience + 1)).fit(train)
+        errors = list(model.evaluateEachIteration(held_out, "squared"))
+        while rounds := range(len(errors), min(self.trees, best_round(errors) + self.patience))[:_ROUNDS_PER_BLOCK]:
+            block = self._grow_on(_residuals(train, model), rounds)
+            errors += block.evaluateEachIteration(_residuals(held_out, model), "squared")
+            model = _boosted(spark, model.trees + block.trees, model.treeWeights + block.treeWeights)
+        return model, errors
+
+    def _grow_on(self, residuals: DataFrame, rounds: range) -> GBTRegressionModel:
+        """More rounds, one fit each: in a longer fit, MLlib would give the first tree full weight."""
+        trees, left = [], residuals.persist()
+        try:
+            for round_no in rounds:
+                trees += self.estimator(1, SEED + round_no).fit(left).trees
+                block = _boosted(residuals.sparkSession, trees, [self.rate] * len(trees))
+                left = _residuals(residuals, block)
+        finally:
+            residuals.unpersist()
+        return block
+
+    def estimator(self, n_trees: int, seed: int = SEED) -> GBTRegressor:
+        """MLlib's estimator with these settings."""
         return GBTRegressor(
             labelCol="demand",
             maxIter=n_trees,
@@ -76,7 +87,7 @@ class Boosting:
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            seed=SEED,
+            seed=seed,
         )
 
 
@@ -84,33 +95,37 @@ class Boosting:
 class Forest:
     """Randomised trees, each grown on all rows and trying the square root of the features per split.
 
-    Beyond ``min_leaf_rows * max_leaves`` rows, leaves grow with the data instead of multiplying. That
-    bounds the model, which is built in one place and broadcast to score rows.
+    Trees are grown in batches, each with its own seed, so that memory does not follow the tree budget.
     """
 
     max_depth: int
     min_leaf_rows: int
-    max_leaves: int = 2**15
     trees: int = 500
+    trees_per_batch: int = 4
     max_bins: int = 32
 
     # Deep trees have far more nodes to send histograms for than boosted ones.
     MIN_PARTITION_ROWS: ClassVar[int] = 500_000
 
-    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> RandomForestRegressionModel:
+    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> TreeModel:
         """Grow the whole budget; a forest has no use for held-out rows."""
-        estimator = RandomForestRegressor(
+        sizes = [min(self.trees_per_batch, self.trees - grown) for grown in range(0, self.trees, self.trees_per_batch)]
+        batches = ((self.estimator(size, SEED + no).fit(train), size / self.trees) for no, size in enumerate(sizes))
+        return TreeModel.of(train.sparkSession, batches)
+
+    def estimator(self, n_trees: int, seed: int = SEED) -> RandomForestRegressor:
+        """MLlib's estimator with these settings."""
+        return RandomForestRegressor(
             labelCol="demand",
-            numTrees=self.trees,
+            numTrees=n_trees,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
-            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(train.count() / self.max_leaves)),
+            minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             bootstrap=False,
             cacheNodeIds=True,
-            seed=SEED,
+            seed=seed,
         )
-        return estimator.fit(train)
 
 
 Learner = Boosting | Forest
@@ -124,6 +139,9 @@ LEARNERS: dict[str, Learner] = {
 }
 MODEL_NAMES = tuple(LEARNERS)
 
+# The learner of the jobs that train only one.
+MAIN_LEARNER = "boost_deep"
+
 
 @dataclass(frozen=True)
 class TreeBudget:
@@ -134,7 +152,6 @@ class TreeBudget:
 
 
 FULL_BUDGET = TreeBudget(boosting=2000, forest=500)
-TRIAL_BUDGET = TreeBudget(boosting=10, forest=4)
 
 
 def select_learners(names: Sequence[str], budget: TreeBudget = FULL_BUDGET) -> dict[str, Learner]:
@@ -148,12 +165,9 @@ def select_learners(names: Sequence[str], budget: TreeBudget = FULL_BUDGET) -> d
     }
 
 
-def growing_budgets(trees: int, patience: int) -> list[int]:
-    """Budgets that quadruple up to ``trees``, so that all earlier fits cost at most a third of the last."""
-    budgets = [trees]
-    while budgets[0] // 4 >= 2 * max(patience, 1):
-        budgets.insert(0, budgets[0] // 4)
-    return budgets
+def main_learner(budget: TreeBudget = FULL_BUDGET) -> Boosting:
+    """``MAIN_LEARNER`` with the given tree budget."""
+    return select_learners([MAIN_LEARNER], budget)[MAIN_LEARNER]
 
 
 def best_round(errors: Sequence[float]) -> int:
@@ -161,34 +175,25 @@ def best_round(errors: Sequence[float]) -> int:
     return errors.index(min(errors)) + 1
 
 
-def stopping_round(errors: Sequence[float], patience: int) -> int | None:
-    """The first round that lies ``patience`` rounds after the best one so far, if there is one."""
-    best = 0
-    for position, error in enumerate(errors):
-        if error < errors[best]:
-            best = position
-        if position - best >= patience:
-            return position + 1
-    return None
-
-
 def first_trees(spark: SparkSession, model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
-    """The model as it was after ``n_trees`` rounds. Only MLlib's JVM class can be built from trees."""
+    """The model as it was after ``n_trees`` rounds."""
     if n_trees >= model.getNumTrees:
         return model
+    return _boosted(spark, model.trees[:n_trees], model.treeWeights[:n_trees])
+
+
+def _residuals(rows: DataFrame, model: GBTRegressionModel) -> DataFrame:
+    return model.transform(rows).select("features", (F.col("demand") - F.col("prediction")).alias("demand"))
+
+
+def _boosted(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+) -> GBTRegressionModel:
+    """The weighted sum of trees. Only MLlib's JVM class can be built from them."""
     gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, n_trees)
-    weights = gateway.new_array(gateway.jvm.double, n_trees)
-    for position, tree, weight in zip(range(n_trees), model._java_obj.trees(), model.treeWeights, strict=False):
-        trees[position], weights[position] = tree, weight
-    return GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
-
-
-def top_features(spark: SparkSession, model, features: Sequence[str], k: int = 25) -> DataFrame:
-    """The ``k`` features that a model's trees split on most often; ties go by name."""
-    splits = Counter()
-    for tree in model.trees:
-        splits.update(features[int(position)] for position in re.findall(r"If \(feature (\d+)", tree.toDebugString))
-    ranked = sorted(features, key=lambda name: (-splits[name], name))[:k]
-    rows = [(rank_no, name, splits[name]) for rank_no, name in enumerate(ranked, 1)]
-    return small_table(spark, rows, "rank_no int, feature string, importance bigint")
+    jvm_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    jvm_weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for position, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        jvm_trees[position], jvm_weights[position] = tree._java_obj, float(weight)
+    joined = regression.GBTRegressionModel(f"boosted_{trees[-1].uid}", jvm_trees, jvm_weights, trees[0].numFeatures)
+    return GBTRegressionModel(joined.set(joined.labelCol(), "demand"))

@@ -40,7 +40,7 @@ class Dictionaries:
             .groupBy("dictionary", "entry")
             .agg(F.count("*").alias("n_rows"))
         )
-        entries = materialize(_with_codes(counts))
+        entries = materialize(_with_codes(counts), partition_by="dictionary")
         return cls(entries, dict(groupings), measure_sections(_by_both_parts(entries), "dictionary"))
 
     def lookup(self, name: str, values: Mapping[str, str]) -> Lookup:
@@ -55,7 +55,7 @@ class Dictionaries:
 
     def save(self, folder: str) -> None:
         """Write the entries and what is needed to look them up again."""
-        save_table(self.entries, f"{folder}/entries")
+        save_table(self.entries, f"{folder}/entries", partition_by="dictionary")
         layout = {"groupings": self.groupings, "sizes": self.sizes}
         write_json(self.entries.sparkSession, f"{folder}/layout.json", layout)
 
@@ -63,7 +63,8 @@ class Dictionaries:
     def load(cls, spark: SparkSession, folder: str) -> Dictionaries:
         """Read dictionaries written by ``save``."""
         layout = read_json(spark, f"{folder}/layout.json")
-        return cls(spark.read.schema(ENTRIES_SCHEMA).parquet(f"{folder}/entries"), **layout)
+        entries = spark.read.schema(ENTRIES_SCHEMA).parquet(f"{folder}/entries")
+        return cls(entries.select("dictionary", "entry", "code", "n_rows"), **layout)
 
 
 def _with_codes(counts: DataFrame) -> DataFrame:

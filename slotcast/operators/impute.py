@@ -26,6 +26,13 @@ def fit_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {name: value for name, value in winners.collect()}
 
 
+def group_modes(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key, each column's commonest value, or null if it has none; a tie goes to the smallest. One scan."""
+    counts = rows.groupingSets([[key, column] for column in columns], key, *columns).count()
+    ranked = [F.min(F.when(F.isnotnull(column), F.struct(-F.col("count"), column))) for column in columns]
+    return counts.groupBy(key).agg(*(best[column].alias(column) for best, column in zip(ranked, columns, strict=True)))
+
+
 def fill_modes(rows: DataFrame, modes: Mapping[str, str]) -> DataFrame:
     """Replace nulls by the fitted modes."""
     return rows.fillna(dict(modes)) if modes else rows
@@ -93,7 +100,7 @@ class MedianCascade:
         present = rows.where(value.isNotNull()).withColumn("fill_level", F.lit(0))
         medians = [F.col(f"_median_{no}") for no in range(1, len(self.levels) + 1)] + [double(self.overall)]
         level = F.coalesce(*(F.when(median.isNotNull(), no) for no, median in enumerate(medians, 1)))
-        gaps = lookup_join(rows.where(value.isNull()), self.levels)
+        gaps = lookup_join(rows.where(value.isNull()), self.levels, costly=True)
         filled = gaps.withColumns({self.column: F.coalesce(*medians), "fill_level": level})
         return present.union(filled.select(*present.columns))
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StringType
 from slotcast.functions.categorical import MISSING_KEY
 from slotcast.functions.numeric import total
 from slotcast.operators.projection import unfused
-from slotcast.operators.skew import frequent_values, is_among
+from slotcast.operators.skew import frequent_values, salt_count
 from slotcast.session import concurrently
 from slotcast.sources.storage import materialize
 
@@ -29,7 +29,6 @@ DEFAULT_BROADCAST_BUDGET = 128 * 2**20
 
 # Up to this many rows, the 8-byte hashes of their keys may be broadcast to thin out a large table.
 MAX_PROBE_ROWS = 1_000_000
-MAX_SALTS = 1024
 
 # A large table is joined by its first key column alone if no value of it has more rows than this to check.
 MAX_CANDIDATES = 64
@@ -81,8 +80,12 @@ def measure_sections(table: DataFrame, section: str) -> dict[str, int]:
     return {name: n_bytes for name, n_bytes in sizes.collect()}
 
 
-def lookup_join(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Add the value columns of every lookup to ``rows``, null where a table lacks the key."""
+def lookup_join(rows: DataFrame, lookups: Sequence[Lookup], costly: bool = False) -> DataFrame:
+    """Add the value columns of every lookup to ``rows``, null where a table lacks the key.
+
+    Before a shuffle, the rows' keys are counted and sampled; rows that are ``costly`` to compute are stored for
+    that. Filter the rows first, since no filter on the result is pushed below a shuffled join.
+    """
     budget = int(rows.sparkSession.conf.get(BROADCAST_BUDGET_SETTING, str(DEFAULT_BROADCAST_BUDGET)))
     row_types = dict(rows.dtypes)
     small, large = [], []
@@ -94,7 +97,7 @@ def lookup_join(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     if large:
         hashed_keys = concurrently(rows.sparkSession, [partial(_shuffle_keys, lookup) for lookup in large])
         tables = [_HashedTable.of(*pair, row_types) for pair in zip(large, hashed_keys, strict=True)]
-        rows = _join_salted(rows, tables)
+        rows = _join_salted(materialize(rows) if costly else rows, tables)
     for position, lookup in enumerate(small):
         if position and position % _JOINS_PER_METHOD == 0:
             rows = unfused(rows)
@@ -109,14 +112,6 @@ def keep_listed(rows: DataFrame, listed: Lookup) -> DataFrame:
     return lookup_join(rows, [marks]).where("_listed").drop("_listed")
 
 
-def drop_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows, unique by ``key`` and cheap to read again, whose key does not occur in a large ``table``."""
-    known = table.select(key)
-    if rows.count() <= MAX_PROBE_ROWS:
-        known = thin_out(known, [key], rows, [F.col(key)])
-    return rows.join(known, key, "left_anti")
-
-
 def thin_out(table: DataFrame, table_keys: Sequence[str], rows: DataFrame, row_keys: Sequence[Column]) -> DataFrame:
     """Drop, without a shuffle, table rows that cannot match; ``rows`` must be within ``MAX_PROBE_ROWS``."""
     wanted = rows.select(F.xxhash64(*row_keys).alias("_wanted"))
@@ -178,17 +173,16 @@ def _join_salted(rows: DataFrame, tables: Sequence[_HashedTable]) -> DataFrame:
     for hashed in tables:
         by_hash[hashed.row_hash].append(hashed)
 
-    # Salts are hashed to tasks, so it takes several per task for the tasks to get about equal shares.
-    n_tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    n_salts = min(16 * n_tasks, MAX_SALTS)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_rows = rows.count()
     frequent = frequent_values(rows, n_rows, list(by_hash), share=1 / (4 * n_tasks))
 
     # A rerun task draws the same salts; the partition number also separates identical rows.
-    joined = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    joined = rows.withColumn("_salt", F.hash(F.spark_partition_id(), *_hashable_columns(rows)))
     for (row_hash, group), hot in zip(by_hash.items(), frequent, strict=True):
-        joined = joined.withColumn("_row_hash", F.expr(f"{row_hash} ^ if({is_among(row_hash, hot)}, _salt, 0)"))
-        every_salt = f"explode(sequence(0, if({is_among('_table_hash', hot)}, {n_salts - 1}, 0))) AS _copy"
+        salt = f"pmod(_salt, {salt_count(row_hash, hot, n_tasks)})"
+        joined = joined.withColumn("_row_hash", F.expr(f"{row_hash} ^ {salt}"))
+        every_salt = f"explode(sequence(0, {salt_count('_table_hash', hot, n_tasks)} - 1)) AS _copy"
         for hashed in group:
             table = hashed.table
             if n_rows <= MAX_PROBE_ROWS:
@@ -196,3 +190,7 @@ def _join_salted(rows: DataFrame, tables: Sequence[_HashedTable]) -> DataFrame:
             salted = table.selectExpr("*", every_salt).withColumn("_table_hash", F.expr("_table_hash ^ _copy"))
             joined = hashed.join(joined, salted.drop("_copy").hint("merge"), "_row_hash")
     return joined.drop("_salt", "_row_hash")
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

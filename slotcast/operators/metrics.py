@@ -87,10 +87,11 @@ def best_first(figure: str) -> Column:
     return F.round(figure, COMPARISON_DECIMALS).desc()
 
 
-def r2_by(rows: DataFrame, keys: Sequence[str], label: str = "demand", prediction: str = "prediction") -> DataFrame:
-    """Per key: the label's ``MOMENTS``, the summed squared error ``sse`` and ``r2``."""
-    sse = F.sum((F.col(prediction) - F.col(label)) ** 2).alias("sse")
-    return rows.groupBy(*keys).agg(*label_moments(F.col(label)), sse).withColumn("r2", r2_from_moments(F.col("sse")))
+def r2_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per key: the ``MOMENTS`` of ``demand``, the summed squared error ``sse`` of ``prediction``, and its ``r2``."""
+    sse = F.sum((F.col("prediction") - F.col("demand")) ** 2).alias("sse")
+    figures = rows.groupBy(*keys).agg(*label_moments(F.col("demand")), sse, *aggregates)
+    return figures.withColumn("r2", r2_from_moments(F.col("sse")))
 
 
 def fold_scores(pairs: DataFrame) -> DataFrame:

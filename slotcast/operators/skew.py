@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLED_PER_FREQUENT_VALUE = 200
 
+# Salts are hashed to tasks, so it takes several per task for the tasks to get about equal shares.
+_SALTS_PER_TASK = 32
 
-def frequent_values(rows: DataFrame, n_rows: int, values: Sequence[str], share: float) -> list[list[int]]:
-    """Per SQL expression of type bigint, the values on about ``share`` of the rows or more: ``2 / share`` at most.
 
-    They are found in a sample, which decides only how work is spread and never what is returned.
+def frequent_values(rows: DataFrame, n_rows: int, values: Sequence[str], share: float) -> list[dict[int, float]]:
+    """Per SQL expression of type bigint, the values on about ``share`` of the rows or more, with their shares.
+
+    They are ``2 / share`` at most, and found in a sample, which decides how work is spread and never what is returned.
     """
     fraction = min(1.0, _SAMPLED_PER_FREQUENT_VALUE / (share * max(n_rows, 1)))
     sampled = rows.sample(fraction, seed=0).selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)")
     threshold = max(1, share * fraction * n_rows / 2)
-    found = sampled.groupBy("position", "value").count().where(F.col("count") > threshold).collect()
-    return [[row["value"] for row in found if row["position"] == position] for position in range(len(values))]
+    found: list[dict[int, float]] = [{} for _ in values]
+    for position, value, n in sampled.groupBy("position", "value").count().where(F.col("count") > threshold).collect():
+        found[position][value] = n / (fraction * n_rows)
+    return found
 
 
-def is_among(value: str, members: Sequence[int]) -> str:
+def is_among(value: str, members: Collection[int]) -> str:
     """SQL for whether a bigint expression is one of ``members``."""
     return f"{value} IN ({', '.join(f'{member}L' for member in members)})" if members else "false"
+
+
+def salt_count(value: str, shares: Mapping[int, float], n_tasks: int) -> str:
+    """SQL for the number of salts of a bigint expression: 1, or for a frequent value in line with the tasks it fills."""
+    by_count = defaultdict(list)
+    for member, share in shares.items():
+        by_count[2 ** math.ceil(math.log2(max(share * n_tasks * _SALTS_PER_TASK, 1)))].append(member)
+    cases = " ".join(f"WHEN {is_among(value, members)} THEN {count}" for count, members in by_count.items())
+    return f"CASE {cases} ELSE 1 END" if cases else "1"

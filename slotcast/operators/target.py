@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotcast.functions.numeric import double
 from slotcast.operators.groupings import GROUP_KEYS, OVERALL, Groupings, grouping_lookup, stack_groupings
@@ -65,7 +66,8 @@ class TargetStatistics:
         exact: bool = True,
     ) -> TargetStatistics:
         """Describe the non-null labels of ``rows``; see ``describe_groups``."""
-        table = materialize(describe_groups(rows, groupings, label=label, medians=medians, within=within, exact=exact))
+        described = describe_groups(rows, groupings, label=label, medians=medians, within=within, exact=exact)
+        table = materialize(described, partition_by="grouping_name")
         overall = [] if within else table.where(F.col("grouping_name") == OVERALL).collect()
         priors = {name: row[column] for row in overall for name, column in STATISTIC_COLUMNS.items()}
         return cls(table, dict(groupings), measure_sections(table, "grouping_name"), priors, tuple(within))
@@ -122,15 +124,17 @@ class TargetStatistics:
 
     def save(self, folder: str) -> None:
         """Write the statistics and what is needed to look them up again."""
-        save_table(self.table, f"{folder}/statistics")
+        save_table(self.table, f"{folder}/statistics", partition_by="grouping_name")
         layout = {"groupings": self.groupings, "sizes": self.sizes, "priors": self.priors, "within": self.within}
+        layout["schema"] = self.table.schema.jsonValue()
         write_json(self.table.sparkSession, f"{folder}/layout.json", layout)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TargetStatistics:
         """Read statistics written by ``save``."""
         layout = read_json(spark, f"{folder}/layout.json")
-        return cls(spark.read.parquet(f"{folder}/statistics"), **layout)
+        schema = StructType.fromJson(layout.pop("schema"))
+        return cls(spark.read.schema(schema).parquet(f"{folder}/statistics").select(*schema.names), **layout)
 
 
 def describe_groups(

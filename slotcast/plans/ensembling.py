@@ -6,24 +6,26 @@ scored on the samples that all four models predict.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from itertools import combinations
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.numeric import clip_lower
+from slotcast.functions.numeric import clip_lower, double
 from slotcast.models import blending
 from slotcast.models.learners import MODEL_NAMES
 from slotcast.models.reporting import METRICS, blend_and_write, evaluate, run_summary
 from slotcast.operators import metrics
 from slotcast.operators.correlation import pearson
 from slotcast.operators.folds import N_FOLDS
-from slotcast.sources.storage import materialize, output_folder, read_json, write_json
+from slotcast.session import concurrently
+from slotcast.sources.outputs import check_submission, write_submission
+from slotcast.sources.storage import drafting, materialize, output_folder, read_json, write_json
 from slotcast.sources.tables import read_table, small_table
 
-# Comparing models pair by pair is refused beyond this many names: more of them mean a broken delivery.
-MAX_COMPARED_MODELS = 64
+log = logging.getLogger(__name__)
 
 _MODEL_COLUMNS = {name: name for name in MODEL_NAMES}
 
@@ -38,9 +40,13 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submission_template").select("target_id").join(wide, "target_id", "left")
 
 
-def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = blending.usable(read_table(spark, data_dir, "blend_oof")).dropDuplicates(["sample_id", "model_name"])
-    return metrics.fold_scores(predictions.join(read_table(spark, data_dir, "blend_labels"), "sample_id"))
+    return predictions.join(read_table(spark, data_dir, "blend_labels"), "sample_id")
+
+
+def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.fold_scores(_labelled_predictions(spark, data_dir))
 
 
 def _scored(spark: SparkSession, data_dir: str, candidates: Sequence[dict]) -> DataFrame:
@@ -115,9 +121,7 @@ def ensemble_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_by_available_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ensemble that would be chosen for each of the 15 sets of models, showing what each model adds."""
-    subsets = [subset for size in range(1, len(MODEL_NAMES) + 1) for subset in combinations(MODEL_NAMES, size)]
-    scored = _scored(spark, data_dir, [one for subset in subsets for one in blending.candidates(MODEL_NAMES, subset)])
-    chosen = scored.withColumn("is_chosen", blending.is_best("models")).where("is_chosen")
+    chosen = blending.best_per_subset(_aligned(spark, data_dir), MODEL_NAMES)
     return chosen.select("models", "choice", *_weight_columns(), "r2")
 
 
@@ -148,33 +152,19 @@ def refine_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of models, on their shared samples: how alike their errors are, and the R2 of their mean.
 
-    The models become columns, so one aggregation covers all pairs without pairing up any rows.
+    Predictions stay in long form and are paired within a sample, so the plan is the same for any number of models.
     """
-    predictions = blending.usable(read_table(spark, data_dir, "blend_oof"))
-    names = sorted(row[0] for row in predictions.select("model_name").distinct().take(MAX_COMPARED_MODELS + 1))
-    if len(names) > MAX_COMPARED_MODELS:
-        raise ValueError(f"The predictions name more than {MAX_COMPARED_MODELS} models.")
-    if len(names) < 2:
-        schema = "model_a string, model_b string, n_samples bigint, error_correlation double, average_r2 double"
-        return small_table(spark, [], schema)
-
-    columns = {f"model_{position}": name for position, name in enumerate(names)}
-    pairs = []
-    for first, second in combinations(columns, 2):
-        errors = F.col(first) - F.col("demand"), F.col(second) - F.col("demand")
-        error_of_mean = (errors[0] + errors[1]) / 2
-        pairs.append(
-            F.struct(
-                F.lit(columns[first]).alias("model_a"),
-                F.lit(columns[second]).alias("model_b"),
-                *metrics.label_moments(F.when(error_of_mean.isNotNull(), F.col("demand"))),
-                pearson(*errors).alias("error_correlation"),
-                F.sum(error_of_mean**2).alias("sse"),
-            )
-        )
-    labels = read_table(spark, data_dir, "blend_labels")
-    aligned = blending.by_model(predictions, "sample_id", columns).join(labels, "sample_id")
-    shared = aligned.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")).where(F.col("n") > 0)
+    labelled = _labelled_predictions(spark, data_dir)
+    prediction = F.struct("model_name", (F.col("prediction") - F.col("demand")).alias("error"))
+    samples = labelled.groupBy("sample_id", "demand").agg(F.sort_array(F.collect_list(prediction)).alias("models"))
+    later_models = F.slice("models", F.col("position") + 2, F.size("models"))
+    pairs = samples.select("*", F.posexplode("models").alias("position", "a")).withColumn("b", F.explode(later_models))
+    errors = F.col("a.error"), F.col("b.error")
+    shared = pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
+        *metrics.label_moments(F.col("demand")),
+        pearson(*errors).alias("error_correlation"),
+        F.sum(((errors[0] + errors[1]) / 2) ** 2).alias("sse"),
+    )
     average_r2 = metrics.r2_from_moments(F.col("sse")).alias("average_r2")
     return shared.select("model_a", "model_b", F.col("n").alias("n_samples"), "error_correlation", average_r2)
 
@@ -189,6 +179,41 @@ def blend_and_submit(spark: SparkSession, data_dir: str, output_dir: str | None
     return blend_and_write(out_of_fold, _forecasts(spark, data_dir), targets, MODEL_NAMES, folder)[1]
 
 
+def submit_available_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Submit from whichever models were delivered, blending each target from the models that predict it.
+
+    A model is available if it predicts some labelled sample and some target. Each set of models gets its own
+    weights, chosen on the samples that all available models predict. A target that none predicts has a null demand.
+    """
+    tables = [lambda: materialize(_aligned(spark, data_dir)), lambda: materialize(_forecasts(spark, data_dir))]
+    out_of_fold, forecasts = concurrently(spark, tables)
+    counts = [table.agg(*map(F.count, MODEL_NAMES)).first() for table in (out_of_fold, forecasts)]
+    available = [name for name, *delivered in zip(MODEL_NAMES, *counts, strict=True) if all(delivered)]
+    unavailable = [name for name in MODEL_NAMES if name not in available]
+    if unavailable:
+        log.warning("Going on without %s", ", ".join(unavailable))
+
+    blends = blending.choose_blend_per_subset(out_of_fold, available)
+    own_set = F.concat_ws("+", *(F.when(F.isnotnull(name), name) for name in available))
+    blended = [F.when(F.col("models") == models, clip_lower(blend.column())) for models, blend in blends.items()]
+    demand = F.coalesce(*blended, double(None)).alias("demand")
+    result = forecasts.withColumn("models", own_set).select("target_id", "models", demand)
+
+    n_targets = dict(result.groupBy("models").count().collect())
+    used = {
+        models: {**asdict(blend), "score": blend.score, "n_targets": n_targets[models]}
+        for models, blend in blends.items()
+        if models in n_targets
+    }
+    submission = result.drop("models")
+    shape = check_submission(submission, read_table(spark, data_dir, "submission_template"))
+    with drafting(spark, output_folder(spark, output_dir, "blend")) as draft:
+        write_submission(submission, f"{draft}/submission")
+        summary = {"unavailable_models": unavailable, "blends": used, "submission_shape": shape}
+        write_json(spark, f"{draft}/summary.json", summary)
+    return result
+
+
 def average_blend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain average of the four models per target, 0 if negative: the blend that needs no labels.
 
@@ -202,8 +227,9 @@ def blend_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the run's ``summary.json`` and return what it records, one row per model."""
     folder = output_folder(spark, output_dir, "blend")
     shape = read_table(spark, data_dir, "submission_template").count(), 2
-    model_metrics, blend = evaluate(materialize(_aligned(spark, data_dir)), MODEL_NAMES, folder)
-    write_json(spark, f"{folder}/summary.json", run_summary(model_metrics, blend, shape))
+    with drafting(spark, folder) as draft:
+        model_metrics, blend = evaluate(materialize(_aligned(spark, data_dir)), MODEL_NAMES, draft)
+        write_json(spark, f"{draft}/summary.json", run_summary(model_metrics, blend, shape))
 
     summary = read_json(spark, f"{folder}/summary.json")
     of_the_run = summary["final_r2"], summary["final_score"], summary["submission_shape"][0]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.features.model import FeatureModel
+from slotcast.features.recipe import FAMILIES
 from slotcast.features.tables import NOT_FEATURES, FeatureTables, pack_features
 from slotcast.functions.categorical import one_hot
 from slotcast.sources.storage import output_folder, save_table
@@ -18,9 +19,9 @@ from slotcast.sources.tables import read_readings
 ROW_KEY = ("is_train", "row_id")
 
 
-def _derive(spark: SparkSession, data_dir: str, features: str) -> DataFrame:
+def _derive(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     readings = read_readings(spark, data_dir)
-    return FeatureModel.fit(readings, features.split()).transform(readings, ROW_KEY)
+    return FeatureModel.fit(readings, FAMILIES[family]).transform(readings, ROW_KEY)
 
 
 def extract_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,68 +37,62 @@ def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pack_features(tables.tagged(), tables.features, NOT_FEATURES)
 
 
+def observed_weather_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like ``feature_vectors``, with a flag for every weather value in the data in place of the usual four."""
+    readings, folder = read_readings(spark, data_dir), output_folder(spark, output_dir, "features")
+    model = FeatureModel.fit(readings).with_observed_weather()
+    tables = FeatureTables.build(readings, f"{folder}/features", model=model)
+    return pack_features(tables.tagged(), tables.features, NOT_FEATURES)
+
+
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed clock and the time-of-day features derived from it."""
-    features = """hour minute minutes_since_midnight hour_sin hour_cos minute_sin minute_cos time_slot
-        is_morning is_afternoon is_evening is_night is_rush_hour quarter_of_day"""
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "time")
 
 
 def day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, weekend and cyclical features of the day counter, and the counter scaled to [0, 1)."""
-    return _derive(spark, data_dir, "day_no day_of_week is_weekend dow_sin dow_cos day_normalized")
+    return _derive(spark, data_dir, "day")
 
 
 def location_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a reading's cell occurs, and codes for the cell, its parents and cell-by-time keys."""
-    features = """geo_frequency geohash_encoded geohash_prefix_4_enc geohash_prefix_5_enc
-        geo_hour_encoded geo_timeslot_encoded"""
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "location_codes")
 
 
 def location_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand statistics of the cell, and of the cell by hour and by weekday, which fall back to the cell's."""
-    features = """geo_demand_mean geo_demand_median geo_demand_std geo_demand_count
-        geo_hour_demand_mean geo_hour_demand_median geo_dow_demand_mean"""
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "location_demand")
 
 
 def road_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road flags, capacity scores, road codes and demand statistics per road type."""
-    features = """lanes road_type_encoded large_vehicles_binary landmarks_binary road_capacity
-        landmark_lane_interaction road_complexity road_lanes_encoded road_type_lanes road_demand_mean road_demand_std"""
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "road")
 
 
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled temperature, binned, squared and standardised."""
-    return _derive(spark, data_dir, "temperature temp_bin temp_category temp_squared temp_normalized")
+    return _derive(spark, data_dir, "temperature")
 
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags, code and severity of the filled weather, and demand statistics per weather."""
-    features = """weather_foggy weather_rainy weather_snowy weather_sunny weather_encoded weather_severity
-        is_bad_weather weather_demand_mean weather_demand_std"""
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "weather")
 
 
 def interaction_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense codes for five crossed keys of cell, road, weather, hour and weekday."""
-    features = "geo_road_encoded geo_weather_encoded road_weather_encoded hour_weather_encoded geo_dow_encoded"
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "interaction_codes")
 
 
 def interaction_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand of four pairs of cell, road, hour and weather; an unseen pair takes the overall mean."""
-    features = "geo_road_demand_mean geo_weather_demand_mean hour_weather_demand_mean road_weather_demand_mean"
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "interaction_demand")
 
 
 def period_lane_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand statistics by hour, time slot, weekday and lane count: exact medians of very large groups."""
-    features = """hour_demand_mean hour_demand_std hour_demand_median timeslot_demand_mean timeslot_demand_median
-        dow_demand_mean dow_demand_median lane_demand_mean"""
-    return _derive(spark, data_dir, features)
+    return _derive(spark, data_dir, "aggregate")
 
 
 def one_hot_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

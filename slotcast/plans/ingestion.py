@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.features.tables import FeatureTables, built_from
-from slotcast.models.learners import MODEL_NAMES, TRIAL_BUDGET, TreeBudget, select_learners
+from slotcast.models.learners import FULL_BUDGET, MODEL_NAMES, TreeBudget, select_learners
 from slotcast.plans.training import train_and_submit
 from slotcast.sources.delivery import Delivery, delivery_fingerprint
 from slotcast.sources.storage import output_folder, save_table
@@ -31,7 +31,7 @@ def delivery_to_submission(
     spark: SparkSession,
     csv_dir: str,
     output_dir: str | None = None,
-    budget: TreeBudget = TRIAL_BUDGET,
+    budget: TreeBudget = FULL_BUDGET,
     models: Sequence[str] = MODEL_NAMES,
     leak_free: bool = False,
 ) -> DataFrame:
@@ -47,4 +47,4 @@ def delivery_to_submission(
     else:
         readings = read_delivery(spark, csv_dir, folder).drop("file_name")
         FeatureTables.build(readings, f"{folder}/features", source=fingerprint)
-    return train_and_submit(spark, f"{folder}/features", folder, learners, leak_free)[1]
+    return train_and_submit(FeatureTables.read(spark, f"{folder}/features"), folder, learners, leak_free)[1]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.numeric import parse_decimal, parse_integer
 from slotcast.operators.lookup import Lookup, lookup_join
-from slotcast.sources.storage import exists, materialize, save_table
+from slotcast.sources.storage import exists, files_fingerprint, materialize, save_table
 from slotcast.sources.tables import READING_TYPES
 
 # The header under which a delivery sends each column, and its spellings of a missing value.
@@ -144,9 +144,7 @@ class Delivery:
 def delivery_fingerprint(spark: SparkSession, folder: str) -> str:
     """A text that changes when a file of the delivery is added, removed or rewritten. No content is read."""
     _require_folder(spark, folder)
-    files = spark.read.format("binaryFile").load(folder)
-    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{n_files}:{digest}"
+    return files_fingerprint(spark, folder)
 
 
 def _require_folder(spark: SparkSession, folder: str) -> None:

@@ -9,12 +9,15 @@ import json
 import logging
 import os
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -58,27 +61,50 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
-
-    This cuts the lineage and survives the loss of executors. The table is removed at the end of the
-    enclosing ``scratch_scope``, or else when the application exits.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+def scratch_path(spark: SparkSession) -> str:
+    """A new shared path, removed at the end of the enclosing ``scratch_scope`` or else when the application exits."""
+    folder = new_folder(spark, "scratch")
     scope = _scoped_tables.get()
-    if scope is None:
-        file_system, location = _locate(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        scope.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if scope is not None:
+        scope.append(folder)
+        return folder
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/content"
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table at a ``scratch_path``; this cuts the lineage and survives lost executors."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path, partitionBy=partition_by)
+    return _read_back(rows, path, partition_by)
+
+
+class RollingTable:
+    """A scratch table that is computed again and again from itself. Only its latest state takes up room."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the table that the last call returned is gone afterwards."""
+        earlier, self._path = self._path, scratch_path(rows.sparkSession)
+        rows.write.parquet(self._path)
+        if earlier:
+            file_system, location = _locate(rows.sparkSession, earlier)
+            file_system.delete(location, True)
+        return _read_back(rows, self._path)
+
+
+def _read_back(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch tables that ``materialize`` made inside it."""
+    """On leaving the block, remove the scratch paths that were made inside it."""
     made_here: list[str] = []
     token = _scoped_tables.set(made_here)
     try:
@@ -90,21 +116,47 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def make_room(spark: SparkSession, path: str) -> str:
-    """Return ``path``, free to be written. What lay there is kept in a folder ``_replaced`` beside it."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        kept = _locate(spark, f"{location.getParent()}/_replaced/{location.getName()}-{stamp}")[1]
-        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
-            raise FileExistsError(f"{path} exists and could not be set aside.")
-    return path
+@contextmanager
+def drafting(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new folder to write to. If the block succeeds, its entries replace their namesakes in ``folder``.
 
+    A failure leaves ``folder`` as it was. All replaced entries move to ``_replaced`` before a new one moves in,
+    so the outputs of two runs never lie side by side; JSON records, which describe the rest, move in last.
+    """
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    draft = f"{folder}/_draft-{run}"
+    try:
+        yield draft
+        names = sorted(list_names(spark, draft), key=lambda name: name.endswith(".json"))
+        for name in reversed(names):
+            if exists(spark, f"{folder}/{name}"):
+                _move(spark, f"{folder}/{name}", f"{folder}/_replaced/{name}-{run}")
+        for name in names:
+            _move(spark, f"{draft}/{name}", f"{folder}/{name}")
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    if not (file_system.mkdirs(location.getParent()) and file_system.rename(_locate(spark, source)[1], location)):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as a Parquet table, which then replaces any earlier one at ``path``, and read it back."""
+    location = _locate(rows.sparkSession, path)[1]
+    with drafting(rows.sparkSession, location.getParent().toString()) as draft:
+        rows.write.parquet(f"{draft}/{location.getName()}", partitionBy=partition_by)
+    return _read_back(rows, path, partition_by)
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and read it back."""
-    rows.write.parquet(make_room(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at ``path``, which changes when any of them does."""
+    files = spark.read.format("binaryFile").load(path)
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files}:{digest}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -165,3 +217,18 @@ def publish_json(spark: SparkSession, path: str, document: dict) -> None:
     file_system, location = _locate(spark, path)
     if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"Another writer has already published {path}.")
+
+
+def record_path(folder: str, number: int) -> str:
+    """Where a series of JSON records, numbered from 1 without gaps, has the one with this number."""
+    return f"{folder}/{number:010d}.json"
+
+
+def latest_record(spark: SparkSession, folder: str) -> int:
+    """The last number of such a series, or 0. It is found by bisection, without listing the folder."""
+
+    def is_absent(number: int) -> bool:
+        return not exists(spark, record_path(folder, number))
+
+    beyond = next(2**power for power in count() if is_absent(2**power))
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1

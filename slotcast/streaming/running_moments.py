@@ -24,8 +24,9 @@ class RunningMoments:
 
     A batch adds the moments of its readings to the groups it touches and takes out those of the
     readings it replaces. A group is recounted from the readings only if that subtraction leaves too
-    few good digits or, with ``exact_maximum``, may have taken out its largest value. ``figures`` are
-    expressions over ``MOMENTS`` and ``sse`` that are stored beside them.
+    few good digits or, with ``exact_maximum``, may have taken out its largest value; it remembers the
+    partitions that hold its readings, and only those are read. ``figures`` are expressions over ``MOMENTS``
+    and ``sse`` that are stored beside them.
     """
 
     def __init__(
@@ -41,7 +42,8 @@ class RunningMoments:
         reading_schema = f"row_id bigint, message_id bigint, {group_schema}, demand double, prediction double"
         doubles = ", ".join(f"{name} double" for name in (*_STATE[1:], *figures))
         self.readings = KeyedTable(spark, f"{folder}/readings", reading_schema, ["row_id"])
-        self.summary = KeyedTable(spark, f"{folder}/summary", f"{group_schema}, n bigint, {doubles}", self.keys)
+        summary_schema = f"{group_schema}, n bigint, {doubles}, partitions array<int>"
+        self.summary = KeyedTable(spark, f"{folder}/summary", summary_schema, self.keys)
 
     def apply(self, latest: DataFrame) -> None:
         """Take in messages that are unique by ``row_id``. One with a null demand only withdraws."""
@@ -56,7 +58,8 @@ class RunningMoments:
         return groups.select(*self.keys, F.col("n").alias(count_name), *self._figures)
 
     def _describe(self, readings: DataFrame, *also_by: str) -> DataFrame:
-        return r2_by(readings.dropna(subset="demand"), [*self.keys, *also_by]).drop("r2")
+        partitions = F.collect_set(self.readings.partition()).alias("partitions")
+        return r2_by(readings.dropna(subset="demand"), [*self.keys, *also_by], partitions).drop("r2")
 
     def _revised_groups(self, readings: KeyedTable) -> DataFrame:
         if readings.version == 1:
@@ -67,7 +70,8 @@ class RunningMoments:
         stored = self.summary.matching(changes.select(*self.keys).distinct()).where(F.col("n") > 0)
         withdrawn_high = F.max(F.when(F.col("n") < 0, F.col("high"))).alias("withdrawn_high")
         parts = changes.unionByName(stored.select(*changes.columns))
-        pooled = materialize(pool_moments(parts, self.keys, F.sum("sse").alias("sse"), withdrawn_high))
+        partitions = F.array_distinct(F.flatten(F.collect_list("partitions"))).alias("partitions")
+        pooled = materialize(pool_moments(parts, self.keys, F.sum("sse").alias("sse"), partitions, withdrawn_high))
 
         doubtful = F.col("spread") <= _TRUSTED_VARIANCE * F.col("n") * (F.col("high") - F.col("low")) ** 2
         if self._exact_maximum:
@@ -75,7 +79,8 @@ class RunningMoments:
         doubtful = F.isnotnull("withdrawn_high") & (F.col("n") > 0) & doubtful
 
         revised = pooled.where(~doubtful).drop("withdrawn_high")
-        to_recount = Lookup.of_stored(pooled.where(doubtful).select(*self.keys), self.keys)
-        if to_recount.n_bytes:
-            revised = revised.unionByName(self._describe(readings.read(to_recount)))
+        to_recount = pooled.where(doubtful)
+        if holding := [row[0] for row in to_recount.select(F.explode("partitions")).distinct().collect()]:
+            groups = Lookup.of_stored(to_recount.select(*self.keys), self.keys)
+            revised = revised.unionByName(self._describe(readings.read(groups, holding)))
         return revised.withColumns(self._figures)

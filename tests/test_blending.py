@@ -1,17 +1,19 @@
 import csv
+import itertools
 import json
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from slotcast.models import blending
+from slotcast.models import blending, reporting
 from slotcast.models.learners import MODEL_NAMES
 from slotcast.operators.metrics import r2_by
 from slotcast.plans import ensembling
 from slotcast.sources.outputs import SubmissionError, check_submission, write_submission
 from slotcast.sources.tables import small_table
-from tests.helpers import settings
+from tests.helpers import assert_matches_sql, physical_plan, settings
 from tests.made_up_tables import odd_tables, write_tables
 
 LABELS = np.array([0.2, 0.4, 0.6, 0.8])
@@ -113,3 +115,84 @@ def test_a_rerun_replaces_submission_and_summary(spark, tmp_path):
     assert summary["submission_shape"] == [3, 2]
     assert list(summary["models"]) == list(summary["ensemble_weights"]) == list(MODEL_NAMES)
     assert summary["final_score"] == pytest.approx(100 * summary["final_r2"])
+
+
+def test_a_rerun_that_fails_midway_leaves_the_old_submission_with_its_own_summary(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    def output():
+        return {path: path.read_bytes() for path in (tmp_path / "out").rglob("*") if path.is_file()}
+
+    tables = odd_tables()
+    ensembling.blend_and_submit(spark, write_tables(tmp_path / "first", tables), str(tmp_path / "out"))
+    before = output()
+    tables["submission_template"] = tables["submission_template"][10:13]
+    monkeypatch.setattr(reporting, "write_json", stop)
+    with pytest.raises(InterruptedError):
+        ensembling.blend_and_submit(spark, write_tables(tmp_path / "second", tables), str(tmp_path / "out"))
+    assert output() == before
+
+
+def test_seventy_models_are_compared_by_the_same_plan_as_two(spark, tmp_path):
+    rng, labels, plans = np.random.default_rng(0), odd_tables()["blend_labels"][:30], []
+    for n_models in (2, 70):
+        predictions = [
+            {"sample_id": label["sample_id"], "model_name": f"model {no}", "prediction": rng.random()}
+            for label in labels
+            for no in range(n_models)
+        ]
+        data_dir = write_tables(tmp_path / str(n_models), {"blend_labels": labels, "blend_oof": predictions})
+        found = ensembling.model_error_correlation(spark, data_dir)
+        plans.append(physical_plan(found))
+    assert_matches_sql(found, ensembling.model_error_correlation, data_dir)
+    assert found.count() == 2415 and plans[0].count("#") == plans[1].count("#")
+
+
+def submission_by_brute_force(tables):
+    """Per target, the available models that predict it and their blend, trying each weighting on the samples."""
+
+    def wide(name, key, keys):
+        rows = pd.DataFrame(tables[name], columns=[key, "model_name", "fold", "prediction"]).drop_duplicates()
+        rows = rows.astype({"prediction": float}).query("abs(prediction) < inf")
+        return rows.pivot_table("prediction", key, "model_name").reindex(index=keys, columns=MODEL_NAMES)
+
+    demand = pd.Series({row["sample_id"]: row["demand"] for row in tables["blend_labels"]})
+    oof = wide("blend_oof", "sample_id", demand.index)
+    test = wide("blend_test", "target_id", [row["target_id"] for row in tables["submission_template"]])
+    available = [name for name in MODEL_NAMES if oof[name].count() and test[name].count()]
+    samples = oof[available].dropna()
+    for target_id, predictions in test[available].iterrows():
+        own = predictions.dropna()
+        if own.empty:
+            yield target_id, "", None
+            continue
+        steps, errors = 10 if len(own) == 4 else 20, samples[own.index].sub(demand[samples.index], axis=0).to_numpy()
+        grid = [shares for shares in itertools.product(range(steps + 1), repeat=len(own)) if sum(shares) == steps]
+        weightings = [np.full(len(own), 1 / len(own)), *(np.array(grid) / steps)]
+        best = min(weightings, key=lambda weights: np.square(errors @ weights).sum())
+        yield target_id, "+".join(own.index), pytest.approx(max(own @ best, 0))
+
+
+@pytest.mark.parametrize(
+    ("is_delivered", "unavailable"),
+    [
+        (lambda row: True, []),
+        (lambda row: (row["model_name"], "fold" in row) != ("forest", False), ["forest"]),
+        (lambda row: row["model_name"] == "boost_deep" or "fold" not in row, list(MODEL_NAMES[1:])),
+        (lambda row: "fold" in row or (row["sample_id"] % 3 == 0) == (row["model_name"] == "forest"), []),
+        (lambda row: False, list(MODEL_NAMES)),
+    ],
+    ids=["all", "three", "one", "no shared sample", "none"],
+)
+def test_submitting_from_the_available_models(spark, tmp_path, is_delivered, unavailable):
+    tables = odd_tables()
+    tables |= {name: list(filter(is_delivered, tables[name])) for name in ("blend_oof", "blend_test")}
+    found = sorted(ensembling.submit_available_models(spark, write_tables(tmp_path, tables), f"{tmp_path}/out").collect())
+    assert found == list(submission_by_brute_force(tables))
+
+    summary = json.loads((tmp_path / "out/summary.json").read_text())
+    assert summary["unavailable_models"] == unavailable
+    assert set(summary["blends"]) == {row.models for row in found} - {""}
+    written = [row for part in submission_parts(tmp_path / "out/submission") for row in part[1:]]
+    assert [(int(no), float(demand) if demand else None) for no, demand in written] == [row[::2] for row in found]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.features import recipe
 from slotcast.features.model import FeatureModel
+from slotcast.features.tables import FeatureTables
 from slotcast.models.cross_validation import model_input
 from slotcast.operators.dictionaries import Dictionaries
 from slotcast.operators.impute import MedianCascade, fit_modes
@@ -14,7 +15,7 @@ from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING, lookup_join
 from slotcast.operators.target import TargetStatistics
 from slotcast.plans.feature_extraction import extract_feature_tables
 from slotcast.sources.tables import read_messages, read_readings, small_table, union_tagged
-from tests.helpers import assert_matches_sql, assert_same_table, settings
+from tests.helpers import assert_matches_sql, assert_same_table, physical_plan, settings, watching_writes
 from tests.made_up_tables import odd_tables, write_tables
 
 
@@ -115,6 +116,31 @@ def test_features_are_the_same_when_nothing_may_be_broadcast(spark, data_dir):
         assert_matches_sql(extract_feature_tables(spark, data_dir), extract_feature_tables, data_dir)
 
 
+def test_on_the_shuffled_path_each_side_reads_only_its_own_table_and_sections(spark, fitted, data_dir, tmp_path):
+    plans = []
+    with settings(spark, {BROADCAST_BUDGET_SETTING: 0, "spark.sql.maxMetadataStringLength": 1000}):
+        with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+            FeatureTables.build(read_readings(spark, data_dir), str(tmp_path), model=fitted)
+    raw_scans = sorted(re.findall(r"traffic_(train|test)\.parquet", plan) for plan in plans)
+    assert raw_scans == [[], [], ["test"], ["test"], ["train"], ["train"]]
+    for section in ("dictionary", "grouping_name"):
+        scans = re.findall(rf"FileScan parquet \[[^]]*{section}#.*", "\n".join(plans))
+        assert len(scans) == 26 and all(f"PartitionFilters: [isnotnull({section}" in scan for scan in scans)
+
+
+def test_observed_weather_flags_are_saved_and_loaded(spark, fitted, tmp_path):
+    model = fitted.with_observed_weather()
+    model.save(spark, str(tmp_path))
+    loaded = FeatureModel.load(spark, str(tmp_path))
+    assert (loaded.features, loaded.weather_flags) == (model.features, model.weather_flags)
+    assert {"", "sunny", "Sunny", "Rainy ", "Windy"} < set(model.weather_flags.values())
+    assert len(set(model.features)) == 71 + len(model.weather_flags)
+
+
+def test_every_feature_is_in_exactly_one_family():
+    assert sorted(name for family in recipe.FAMILIES.values() for name in family) == sorted(recipe.FEATURES)
+
+
 def test_a_loaded_feature_model_transforms_like_the_fitted_one(spark, fitted, data_dir, tmp_path):
     fitted.save(spark, f"{tmp_path}/state")
     messages = read_messages(spark, data_dir)

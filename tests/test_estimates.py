@@ -1,14 +1,17 @@
 """Jobs whose result is not one fixed table are checked against their promise by brute force."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from slotcast.features import recipe
 from slotcast.models.effects import two_way_effects
 from slotcast.operators.correlation import correlation_matrix
-from slotcast.plans import encoding, exploration, imputation
+from slotcast.plans import encoding, exploration, imputation, validation
 from slotcast.plans.feature_extraction import extract_feature_tables
 from slotcast.plans.sql_equivalents import sql_equivalent
 from slotcast.sources.tables import small_table
@@ -136,3 +139,32 @@ def test_the_exploration_report_returns_what_it_wrote(spark, tmp_path):
 )
 def test_empty_tables(spark, tmp_path, job, n_rows):
     assert len(job(spark, write_tables(tmp_path, {})).collect()) == n_rows
+
+
+def test_repeated_rows_and_file_layout_change_no_key_count(spark, tmp_path):
+    sample = sample_dir("sf0.01")
+    pq.write_table(pq.read_table(f"{sample}/traffic_test.parquet")[:1000], tmp_path / "traffic_test.parquet")
+    (tmp_path / "traffic_train.parquet").mkdir()
+    estimates = []
+    for name in ("once", "again"):
+        shutil.copy(f"{sample}/traffic_train.parquet", tmp_path / f"traffic_train.parquet/{name}.parquet")
+        estimates.append(dict(encoding.approx_key_counts(spark, str(tmp_path)).collect()))
+    assert estimates[0] == estimates[1]
+
+
+def test_empty_tables_have_no_keys_and_no_drift(spark, tmp_path):
+    assert [row.n_keys for row in encoding.approx_key_counts(spark, write_tables(tmp_path, {})).collect()] == [0] * 7
+    assert validation.feature_drift(spark, str(tmp_path)).isEmpty()
+
+
+def test_feature_drift(spark, data_dir):
+    rows = shared_view(data_dir, "features")
+    sides = [side[list(recipe.FEATURES)] for side in (rows.dropna(subset="demand"), rows.query("is_train == 0"))]
+    found = validation.feature_drift(spark, data_dir).collect()
+    assert [row.feature for row in found] == list(recipe.FEATURES)
+    for row in found:
+        train, test = (np.sort(side[row.feature].astype(float).fillna(0)) for side in sides)
+        assert (row.train_mean, row.test_mean) == pytest.approx((train.mean(), test.mean()), abs=1e-9, rel=1e-12)
+        assert row.n_outside == np.count_nonzero((test < train[0] - 1e-9) | (test > train[-1] + 1e-9))
+        shares = [np.searchsorted(side, np.append(train, test), "right") / len(side) for side in (train, test)]
+        assert row.ks_distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.006)

@@ -1,25 +1,21 @@
+import inspect
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from slotcast.models import cross_validation
+from slotcast.cli import table_jobs
+from slotcast.models import cross_validation, trees
 from slotcast.models.cross_validation import cached_for_fitting, cross_validate, model_input
-from slotcast.models.learners import (
-    LEARNERS,
-    Boosting,
-    Forest,
-    TreeBudget,
-    best_round,
-    growing_budgets,
-    select_learners,
-    stopping_round,
-    top_features,
-)
+from slotcast.models.learners import FULL_BUDGET, LEARNERS, Boosting, Forest, TreeBudget, best_round, select_learners
+from slotcast.models.trees import TreeModel
+from slotcast.plans.ingestion import delivery_to_submission
+from tests.helpers import physical_plan, watching_writes
 
 FEATURES = ["noise", "signal", "constant"]
+STUMPS = Boosting(rate=0.3, max_depth=1, patience=2, trees=60)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +38,7 @@ def table(spark):
 
 @pytest.fixture(scope="module")
 def halves(table):
-    rows = model_input(table.dropna(subset="demand"), FEATURES, ["row_id", "demand"])
+    rows = model_input(table.dropna(subset="demand"), FEATURES, ["row_id", "demand"]).cache()
     return rows.where("row_id % 2 = 0"), rows.where("row_id % 2 = 1")
 
 
@@ -50,43 +46,83 @@ def predictions(model, rows):
     return [row.prediction for row in model.transform(rows).orderBy("row_id").collect()]
 
 
-def test_patience_waits_for_a_later_gain():
-    errors = [5, 4, 4, 6, 3, 3, 4, 5, 1]
-    assert (stopping_round(errors, 2), stopping_round(errors, 3), stopping_round(errors, 4)) == (4, 8, None)
-    assert best_round(errors[:8]) == 5
+@pytest.mark.parametrize(
+    ("name", "wanted"),
+    [
+        ("boost_deep", (0.03, 8, 20, 1.0, "0.8", 100)),
+        ("boost_sampled", (0.03, 7, 5, 0.8, "0.8", None)),
+        ("boost_fast", (0.05, 8, 1, 1.0, "all", 100)),
+    ],
+)
+def test_the_boosters_settings(spark, name, wanted):
+    setting = LEARNERS[name].estimator(1).getOrDefault
+    shape = map(setting, ("maxDepth", "minInstancesPerNode", "subsamplingRate", "featureSubsetStrategy"))
+    assert (2 * setting("stepSize"), *shape, LEARNERS[name].patience) == wanted and setting("seed") == 42
+
+
+def test_the_forests_settings(spark):
+    names = "maxDepth", "minInstancesPerNode", "subsamplingRate", "bootstrap", "featureSubsetStrategy", "seed"
+    assert tuple(map(LEARNERS["forest"].estimator(1).getOrDefault, names)) == (20, 2, 1.0, False, "sqrt", 42)
+
+
+def test_every_job_grows_the_full_budget_by_default():
+    signatures = [inspect.signature(job).parameters for job in (*table_jobs().values(), delivery_to_submission)]
+    assert {one["budget"].default for one in signatures if "budget" in one} == {FULL_BUDGET} == {TreeBudget(2000, 500)}
+
+
+@pytest.fixture(scope="module")
+def long_run(halves):
+    """The held-out error after each round of one MLlib fit of ``STUMPS``, up to where its patience runs out."""
+    errors = list(STUMPS.estimator(STUMPS.trees).fit(halves[0]).evaluateEachIteration(halves[1], "squared"))
+    return next(errors[:n] for n in range(1, STUMPS.trees) if n == best_round(errors[:n]) + STUMPS.patience)
+
+
+def test_boosting_tree_by_tree_stops_where_one_long_run_would(halves, long_run):
+    assert len(long_run) > 2 * STUMPS.patience and STUMPS.boost(*halves)[1] == pytest.approx(long_run)
+
 
+def test_a_patience_of_100_ends_100_rounds_after_the_best_and_grows_no_tree_twice(halves, monkeypatch):
+    grown, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: grown.append(self.getMaxIter()) or fit(self, rows))
+    model, errors = Boosting(rate=0.3, max_depth=2, patience=100).boost(*halves)
+    assert sum(grown) == model.getNumTrees == len(errors) == best_round(errors) + 100 and len(grown) > 1
 
-def test_a_small_budget_is_grown_in_one_fit():
-    assert [growing_budgets(trees, 100) for trees in (10, 300, 2000)] == [[10], [300], [500, 2000]]
 
+def test_the_kept_model_is_that_of_the_best_round_and_can_be_saved(spark, halves, long_run, tmp_path):
+    STUMPS.fit(*halves).save(spark, str(tmp_path))
+    kept = TreeModel.load(spark, str(tmp_path))
+    assert kept.blocks[0].model().getNumTrees == best_round(long_run)
+    refitted = replace(STUMPS, patience=None, trees=best_round(long_run)).fit(halves[0])
+    assert predictions(kept, halves[1]) == pytest.approx(predictions(refitted, halves[1]), abs=1e-12)
 
-def test_growing_budgets_stop_where_one_long_run_would(halves):
-    learner = Boosting(rate=0.3, max_depth=1, feature_share=0.7, patience=2, trees=200)
-    _, errors = learner.boost(*halves)
-    long_run = list(replace(learner, patience=None).fit(halves[0]).evaluateEachIteration(halves[1], "squared"))
-    assert growing_budgets(learner.trees, learner.patience)[0] < len(errors) < learner.trees
-    assert errors == pytest.approx(long_run[: stopping_round(long_run, learner.patience)])
 
+def test_a_forests_leaves_stay_small_on_many_rows(spark):
+    table = spark.range(70_000, numPartitions=2).selectExpr("rand(0) AS demand", *(f"rand({no}) f{no}" for no in "1234"))
+    forest = Forest(max_depth=12, min_leaf_rows=2, trees=1).fit(model_input(table, table.columns[1:], ["demand"]))
+    nodes = spark.read.parquet(f"{forest.blocks[0].stored(spark).source}/data")
+    assert nodes.agg(F.min("nodeData.rawCount"), F.max("nodeData.rawCount")).first() == (2, 70_000)
 
-def test_the_kept_model_is_that_of_the_best_round_and_can_be_saved(halves, tmp_path):
-    learner = Boosting(rate=0.5, max_depth=3, patience=3, trees=30)
-    kept = learner.fit(*halves)
-    assert kept.getNumTrees == best_round(learner.boost(*halves)[1]) < learner.trees
-    kept.save(str(tmp_path / "model"))
-    refitted = replace(learner, patience=None, trees=kept.getNumTrees).fit(halves[0])
-    assert predictions(GBTRegressionModel.load(str(tmp_path / "model")), halves[1]) == predictions(refitted, halves[1])
 
+def test_a_large_forest_is_held_and_broadcast_batch_by_batch(halves, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_HELD_NODES", 0)
+    monkeypatch.setattr(trees, "MAX_BROADCAST_NODES", 30)
+    forest = Forest(max_depth=3, min_leaf_rows=2, trees=5, trees_per_batch=2).fit(halves[0])
+    assert all(isinstance(block.source, str) for block in forest.blocks)
 
-def test_a_forests_trees_stay_within_the_leaf_limit(halves):
-    forest = Forest(max_depth=20, min_leaf_rows=2, max_leaves=8, trees=2).fit(halves[0])
-    assert all(1 < tree.numNodes <= 2 * 8 - 1 for tree in forest.trees)
+    passes = []
+    with watching_writes(lambda rows: passes.append(physical_plan(rows))):
+        found = predictions(forest, halves[1])
+    assert len(passes) == 2 and passes[1].count("UDF(") == 1
+    each_tree = [predictions(tree, halves[1]) for block in forest.blocks for tree in block.model().trees]
+    assert len(each_tree) == 5 and each_tree[:2] != each_tree[2:4]
+    assert found == pytest.approx(np.mean(each_tree, axis=0))
 
 
 def test_importance_counts_every_split(spark, halves):
     model = Boosting(rate=0.3, max_depth=2, trees=3).fit(halves[0])
-    ranking = top_features(spark, model, FEATURES).collect()
+    ranking = model.top_features(spark, FEATURES).collect()
     assert (ranking[0].feature, ranking[-1].importance) == ("signal", 0)
-    assert sum(row.importance for row in ranking) == (model.totalNumNodes - model.getNumTrees) / 2
+    assert sum(row.importance for row in ranking) == (model.blocks[0].n_nodes - 3) / 2
 
 
 def test_each_row_is_predicted_by_the_right_fold_models(table):

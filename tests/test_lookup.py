@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.operators import lookup
-from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING, Lookup, drop_known, keep_listed, lookup_join
+from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING, Lookup, keep_listed, lookup_join
+from slotcast.operators.skew import salt_count
 from slotcast.sources.tables import small_table
 from tests.helpers import physical_plan, settings
 
@@ -87,7 +88,11 @@ def test_keys_with_equal_hashes_are_told_apart(spark):
     assert joined.orderBy("position").collect() == table.collect()
 
 
-def test_keeping_and_dropping_by_key(spark, squares):
+def test_keeping_by_key(spark, squares):
     rows = small_table(spark, [(5,), (5000,)], "key bigint")
     assert keep_listed(rows, squares).collect() == [(5,)]
-    assert drop_known(rows, squares.table, "key").collect() == [(5000,)]
+
+
+def test_salts_follow_a_keys_share_of_the_tasks_without_a_limit(spark):
+    salts = spark.range(3).selectExpr(salt_count("id", {1: 1 / 3, 2: 1e-5}, n_tasks=100_000))
+    assert [row[0] for row in salts.collect()] == [1, 2**21, 32]

@@ -10,9 +10,9 @@ from slotcast.operators.lookup import Lookup
 from slotcast.session import concurrently
 from slotcast.sources import keyed_table
 from slotcast.sources.keyed_table import KeyedTable
-from slotcast.sources.storage import materialize, save_table, scratch_scope
+from slotcast.sources.storage import RollingTable, latest_record, materialize, record_path, save_table, scratch_scope
 from slotcast.sources.tables import read_readings, small_table
-from tests.helpers import assert_same_table, settings
+from tests.helpers import assert_same_table, settings, watching_writes
 from tests.made_up_tables import odd_tables, write_tables
 
 SCHEMA = "id bigint, sent bigint, value string"
@@ -34,6 +34,47 @@ def test_replaced_output_is_kept(spark, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+def test_a_rolling_table_keeps_only_its_latest_state(spark):
+    rolling = RollingTable()
+    first = rolling.store(spark.range(3))
+    assert rolling.store(first.union(first)).count() == 6
+    assert not any(Path(file.removeprefix("file://")).exists() for file in first.inputFiles())
+
+
+def test_the_latest_record_is_found_for_any_length_of_the_series(spark, tmp_path):
+    for number in range(20):
+        assert latest_record(spark, str(tmp_path)) == number
+        Path(record_path(str(tmp_path), number + 1)).touch()
+
+
+def test_outside_feature_files_match_by_title_whatever_the_titles(spark, tmp_path):
+    (tmp_path / "train.csv").write_text('a,Index,A,demand,"b.`""c,",row_id\n1,7,2,0.5,inf,x\n,8,3,nan,4,5\n')
+    (tmp_path / "test.csv").write_text('extra,row_id,"b.`""c,",A,a,Index\nx,1,2,3,4,9\n')
+    tables = FeatureTables.read_csv(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv")
+    assert tables.titles == ("a", "A", 'b.`"c,', "row_id")
+    assert tables.train.collect() == [(7, 0.5, 1, 2, float("inf"), None), (8, None, None, 3, 4, 5)]
+    assert tables.test.collect() == [(9, 4, 3, 2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("train", "test", "problem"),
+    [
+        ("Index,demand,a", None, "test file .* does not exist"),
+        ("demand,a", "Index,a", "train file .* 'Index', but has 0"),
+        ("Index,a", "Index,a", "train file .* 'demand', but has 0"),
+        ("Index,demand,a", "Index,A", "test file .* 'a', but has 0"),
+        ("Index,demand,a,a", "Index,a", "train file .* 'a', but has 2"),
+        ("", "Index,a", "no feature column"),
+    ],
+)
+def test_unusable_feature_files_are_refused_clearly(spark, tmp_path, train, test, problem):
+    for name, header in (("train", train), ("test", test)):
+        if header is not None:
+            (tmp_path / f"{name}.csv").write_text(header)
+    with pytest.raises((ValueError, FileNotFoundError), match=problem):
+        FeatureTables.read_csv(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv")
+
+
 @pytest.fixture
 def build_tables(spark, tmp_path):
     readings = read_readings(spark, write_tables(tmp_path / "data", odd_tables()))
@@ -55,7 +96,7 @@ def test_test_columns_are_matched_by_name(spark, tmp_path, build_tables):
         FeatureTables.read(spark, f"{tmp_path}/features")
 
 
-def test_missing_and_half_written_feature_tables_are_refused(spark, tmp_path, build_tables, monkeypatch):
+def test_a_failed_rebuild_keeps_the_old_tables_and_partial_ones_are_refused(spark, tmp_path, build_tables, monkeypatch):
     folder = f"{tmp_path}/features"
     with pytest.raises(FileNotFoundError, match="train feature table .* is missing"):
         FeatureTables.read(spark, folder)
@@ -69,6 +110,9 @@ def test_missing_and_half_written_feature_tables_are_refused(spark, tmp_path, bu
     monkeypatch.setattr("slotcast.features.tables.concurrently", stop_after_the_first)
     with pytest.raises(InterruptedError):
         build_tables("features", source="second")
+    assert built_from(spark, folder) == "first" and FeatureTables.read(spark, folder).test.count() == 300
+
+    Path(folder, "manifest.json").unlink()
     assert built_from(spark, folder) is None
     with pytest.raises(FileNotFoundError, match="not completely written"):
         FeatureTables.read(spark, folder)
@@ -127,12 +171,25 @@ def test_a_writer_with_an_outdated_view_is_refused(spark, reopen, upsert):
         outdated.append(small_table(spark, [(1, 2, "second")], SCHEMA))
 
 
-def test_folders_outside_the_key_range_are_not_read(spark, reopen, upsert):
-    upsert((1, 1, "a"), (9, 1, "a"))
-    upsert((100, 1, "b"), (109, 1, "b"))
-    found = reopen().matching(small_table(spark, [(100,), (105,)], "id bigint"))
-    assert found.collect() == [(100, 1, "b")]
-    assert len({Path(file).parent for file in found.inputFiles()}) == 1
+def test_corrections_neither_read_nor_rewrite_the_partitions_between_them(reopen, upsert, monkeypatch):
+    def files_by_partition(rows):
+        return {(int(Path(file).parent.name.split("=")[1]), file) for file in rows.inputFiles() if "_range=" in file}
+
+    monkeypatch.setitem(keyed_table.KEY_RANGES, "bigint", "{} div 100")
+    wanted = {no: (no, 0, "initial") for no in range(0, 400, 10)}
+    upsert(*wanted.values())
+    untouched = {entry for entry in files_by_partition(reopen().read()) if entry[0] > 0}
+
+    read = set()
+    with watching_writes(lambda rows: read.update(files_by_partition(rows))):
+        for sent in range(1, 21):
+            batch = [(sent % 5 * 10, sent, "correction"), (1000 + 30 * sent, sent, "new")]
+            wanted |= {row[0]: row for row in batch}
+            upsert(*batch)
+    assert read and not read & untouched
+    stored = files_by_partition(reopen().read())
+    assert untouched < stored and sum(partition == 0 for partition, _ in stored) < 10
+    assert sorted(reopen().read().collect()) == sorted(wanted.values())
 
 
 def test_many_folders_are_compacted_without_changing_rows_or_changes(reopen, upsert, monkeypatch):

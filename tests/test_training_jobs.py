@@ -1,5 +1,6 @@
 """The tree jobs from end to end, checked by their accuracy on rows that they did not learn from."""
 
+import inspect
 import json
 import math
 import shutil
@@ -10,14 +11,18 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml.regression import GBTRegressionModel
 
 from slotcast.cli import main, table_jobs
 from slotcast.features.recipe import FEATURES
 from slotcast.features.tables import FeatureTables
+from slotcast.models import registry
+from slotcast.models.forecaster import Forecaster
 from slotcast.models.learners import MODEL_NAMES, TreeBudget
-from slotcast.plans import training
+from slotcast.plans import serving, training, validation
 from slotcast.session import concurrently
+from slotcast.sources import keyed_table
 from slotcast.sources.delivery import CSV_HEADERS
 from slotcast.streaming.feed import Pace
 from slotcast.streaming.jobs import stream_model_scoring
@@ -51,9 +56,12 @@ def finished(spark, data_dir, tmp_path_factory):
 
     def run(job):
         output = tmp_path_factory.mktemp(job.__name__)
-        return job(spark, data_dir, str(output), BUDGET), output
+        folder = {"output_dir": str(output)} if "output_dir" in inspect.signature(job).parameters else {}
+        budget = TreeBudget(10, 0) if job is training.early_stopping_curve else BUDGET
+        return job(spark, data_dir, budget=budget, **folder), output
 
-    jobs = [job for job in table_jobs().values() if job.__module__ == training.__name__]
+    modules = [module.__name__ for module in (training, validation, serving)]
+    jobs = [job for job in table_jobs().values() if job.__module__ in modules and job is not validation.feature_drift]
     return dict(zip(jobs, concurrently(spark, [partial(run, job) for job in jobs], width=4), strict=True))
 
 
@@ -125,7 +133,7 @@ def test_the_last_days_labels_cannot_reach_its_forecast(spark, finished, tables,
     earlier = shared_view(data_dir, "labelled").set_index("row_id")
     last = earlier[earlier.day_no == earlier.day_no.max()]
     earlier = earlier.drop(last.index)
-    result, output = finished[training.last_day_holdout_model]
+    result, output = finished[validation.last_day_holdout_model]
     found = result.toPandas().set_index("row_id")
     by_cell = last.geohash.map(earlier.groupby("geohash").demand.mean()).fillna(earlier.demand.mean())
     assert found.demand.to_dict() == last.demand.to_dict()
@@ -134,19 +142,20 @@ def test_the_last_days_labels_cannot_reach_its_forecast(spark, finished, tables,
 
     train = [{**row, "demand": 0.5} if row["row_id"] in last.index else row for row in tables["traffic_train"]]
     changed = write_tables(tmp_path / "changed", {"traffic_train": train})
-    after = training.last_day_holdout_model(spark, changed, budget=BUDGET)
+    after = validation.last_day_holdout_model(spark, changed, budget=BUDGET)
     assert dict(after.select("row_id", "prediction").collect()) == pytest.approx(found.prediction.to_dict(), abs=1e-12)
 
 
 def test_a_single_day_leaves_nothing_to_hold_out(spark, tables, tmp_path):
     one_day = write_tables(tmp_path, {"traffic_train": [{**row, "day_no": 3} for row in tables["traffic_train"]]})
-    assert training.last_day_holdout_model(spark, one_day).isEmpty()
+    for job in (validation.last_day_holdout_model, validation.feature_group_ablation, serving.retrain_and_promote):
+        assert job(spark, one_day).isEmpty()
 
 
 def test_early_stopping_curve(finished, data_dir):
     result, output = finished[training.early_stopping_curve]
     curve = result.toPandas().set_index("round_no")
-    assert curve.index.tolist() == [1, 2, 3] and curve.train_rmse.is_monotonic_decreasing
+    assert curve.index.tolist() == list(range(1, 11)) and curve.train_rmse.is_monotonic_decreasing
     assert curve.index[curve.is_best].tolist() == [curve.valid_rmse.idxmin()]
     assert curve.valid_rmse.min() < shared_view(data_dir, "labelled").query("fold == 4").demand.std()
     assert GBTRegressionModel.load(str(output / "best_model")).getNumTrees == curve.valid_rmse.idxmin()
@@ -159,8 +168,8 @@ def test_the_cell_hour_statistics_rank_high(finished):
     assert {"geo_hour_demand_mean", "geo_hour_demand_median"} & {row.feature for row in ranking[:10]}
 
 
-def test_saved_models_score_the_feed_alike_in_batch_and_stream(spark, finished, tables, data_dir, tmp_path):
-    batch, output = finished[training.score_with_saved_models]
+def test_saved_models_score_alike_in_batch_and_restarted_stream(spark, finished, tables, data_dir, tmp_path, monkeypatch):
+    batch, output = finished[serving.score_with_saved_models]
     found = batch.toPandas().set_index("message_id", verify_integrity=True).prediction
     feed = shared_view(data_dir, "baseline").query("origin == 'feed'").set_index("message_id")
     assert set(found.index) == set(feed.index) and np.isfinite(found).all() and found.min() >= 0
@@ -173,8 +182,73 @@ def test_saved_models_score_the_feed_alike_in_batch_and_stream(spark, finished,
     (tmp_path / "traffic_feed.parquet").mkdir()
     for name, messages in (("a", tables["traffic_feed"][:300]), ("b", tables["traffic_feed"][200:])):
         pq.write_table(arrow_table("traffic_feed", messages), tmp_path / f"traffic_feed.parquet/{name}.parquet")
-    streamed = stream_model_scoring(spark, str(tmp_path), str(tmp_path / "stream"), Pace(files_per_batch=1))
-    assert_same_table(streamed.toArrow(), batch.toArrow())
+    stream = partial(stream_model_scoring, spark, str(tmp_path), str(tmp_path / "stream"), Pace(files_per_batch=1))
+    publish = keyed_table.publish_json
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(keyed_table, "publish_json", lambda *arguments: stop(publish(*arguments)))
+        stream()
+    assert_same_table(stream().toArrow(), batch.toArrow())
+
+
+def stop(*arguments):
+    raise InterruptedError("stopped for the test")
+
+
+def test_a_saved_model_is_reused_only_for_the_same_data_and_budget(spark, finished, data_dir, monkeypatch):
+    output = str(finished[serving.score_with_saved_models][1])
+    monkeypatch.setattr(Forecaster, "fit", stop)
+    for other_dir, other_budget in ((data_dir, TreeBudget(4, 2)), (sample_dir("sf0.001"), BUDGET)):
+        with pytest.raises(InterruptedError):
+            serving.saved_forecaster(spark, other_dir, output, other_budget)
+    assert serving.saved_forecaster(spark, data_dir, output, BUDGET).blend.weights == {"boost_deep": 1}
+
+
+def test_the_next_day_has_every_cell_in_every_slot(finished, data_dir):
+    result, output = finished[serving.forecast_next_day_grid]
+    found, readings = result.toPandas(), shared_view(data_dir, "readings")
+    slots = {(hour, minute) for hour in range(24) for minute in (0, 15, 30, 45)}
+    assert len(pd.read_parquet(output / "next_day")) == len(found) == 96 * readings.geohash.nunique()
+    assert set(found.day_no) == {readings.day_no.max() + 1}
+    for geohash, rows in found.groupby("geohash"):
+        assert set(zip(rows.hour, rows.minute)) == slots
+        for column in serving.ROAD_COLUMNS:
+            assert set(rows[column].dropna()) == set(readings[column][readings.geohash == geohash].mode()[:1])
+
+    usual = found.join(readings.groupby(["geohash", "hour"]).demand.mean(), on=["geohash", "hour"]).demand
+    assert np.isfinite(found.prediction).all() and found.prediction.min() >= 0 and found.prediction.corr(usual) > 0.8
+
+
+def test_retraining_serves_the_model_that_is_better_on_the_latest_day(spark, finished, data_dir, monkeypatch):
+    result, output = finished[serving.retrain_and_promote]
+    found, train = result.toPandas().set_index("row_id"), shared_view(data_dir, "labelled").set_index("row_id")
+    feed = shared_view(data_dir, "current_readings").set_index("row_id")
+    merged = pd.concat([train.drop(feed.index, errors="ignore"), feed]).dropna(subset="demand")
+    last = merged[merged.day_no == merged.day_no.max()]
+    assert found.demand.to_dict() == last.demand.to_dict()
+    errors = {age: squared_error(found[f"{age}_prediction"], last.demand) for age in ("old", "new")}
+    for age, rows in (("old", train), ("new", merged.drop(last.index))):
+        by_cell = last.geohash.map(rows.groupby("geohash").demand.mean()).fillna(rows.demand.mean())
+        assert errors[age] < squared_error(by_cell, last.demand)
+
+    decision = json.loads((output / "promotion.json").read_text())
+    served = registry.ModelRegistry(spark, f"{output}/serving")
+    assert set(found.is_promoted) == {decision["is_promoted"]} == {errors["new"] < errors["old"]}
+    winner = served.served_folder()
+    assert Path(winner).name.startswith(min(errors, key=errors.get))
+
+    monkeypatch.setattr(registry, "publish_json", stop)
+    with pytest.raises(InterruptedError):
+        served.serve(Forecaster.load(spark, winner), "interrupted")
+    assert served.served_folder() == winner
+
+
+def test_ablation_scores_all_features_as_the_holdout_model_does(finished):
+    found = finished[validation.feature_group_ablation][0].toPandas().set_index("left_out")
+    holdout = finished[validation.last_day_holdout_model][0].toPandas()
+    assert (75 - found.n_features).tolist() == [0, 14, 6, 13, 11, 5, 9, 9, 8] and set(found.n_rows) == {len(holdout)}
+    assert found.rmse["none"] ** 2 == pytest.approx(squared_error(holdout.prediction, holdout.demand) / len(holdout))
+    assert found.r2.tolist() == pytest.approx((1 - found.rmse**2 / holdout.demand.var(ddof=0)).tolist())
+    assert found.r2_loss.tolist() == (found.r2["none"] - found.r2).tolist() and found.r2.nunique() > 5
 
 
 @pytest.fixture(scope="module")
@@ -214,6 +288,25 @@ def test_fit_and_predict_from_the_command_line(spark, data_dir, tmp_path):
     assert_follows_the_cell_hour_mean(pd.read_parquet(tmp_path / "forecasts").set_index("row_id").prediction, data_dir)
 
 
+def test_both_stages_with_a_flag_for_every_weather(spark, tmp_path):
+    data_dir, features = sample_dir("sf0.001"), f"{tmp_path}/features"
+    main(["features", "--data", data_dir, "--out", features, "--observed-weather"])
+    main(["train", "--features", features, "--out", str(tmp_path), *FEW_TREES, "--models", "boost_fast"])
+    kinds = sorted(set(shared_view(data_dir, "filled").weather))
+    assert list(json.loads((tmp_path / "features/manifest.json").read_text())["weather_flags"].values()) == kinds
+    assert json.loads((tmp_path / "summary.json").read_text())["n_features"] == 71 + len(kinds)
+
+
+def test_stage_two_on_feature_files_made_elsewhere(spark, tmp_path):
+    rows = pd.DataFrame(np.random.default_rng(0).random((400, 2)), columns=["fold", "speed, km/h"]).rename_axis("Index")
+    rows[:300].assign(demand=rows["speed, km/h"]).to_csv(tmp_path / "known.csv")
+    rows[300:].iloc[:, ::-1].to_csv(tmp_path / "wanted.csv")
+    files = f"{tmp_path}/known.csv", f"{tmp_path}/wanted.csv"
+    main(["train", "--feature-files", *files, "--out", str(tmp_path), *FEW_TREES, "--models", "boost_deep"])
+    assert read_submission(tmp_path).to_dict() == pytest.approx(rows["speed, km/h"][300:].to_dict(), abs=0.15)
+    assert pd.read_csv(*tmp_path.glob("feature_importance/part-*")).feature.tolist() == ["speed, km/h", "fold"]
+
+
 def test_a_job_from_the_command_line(spark, data_dir, tmp_path, capsys):
     main(["jobs"])
     assert "demand_histogram" in capsys.readouterr().out
