@@ -30,6 +30,9 @@ ANCHOR_ROWS = 2048
 _SAMPLED_PER_FULL_ANCHOR = 32
 _COMPARISONS_AT_ONCE = 500_000
 
+# A tile links its components as trees of this width, so that no fingerprint becomes the hub of a whole crowd.
+_CHILDREN_PER_NODE = 16
+
 
 @dataclass(frozen=True)
 class HammingCovering:
@@ -130,6 +133,10 @@ def _spanning_links(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
         right = expand_runs(firsts[start:stop], sizes[start:stop])
         near = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
         roots = find_roots(roots, left[near], right[near])
-    linked = np.flatnonzero(roots != np.arange(len(rows)))
-    least = np.minimum(labels[linked], labels[roots[linked]])
-    return pa.record_batch({"node": fingerprints[linked], "other": fingerprints[roots[linked]], "label": least})
+
+    order = np.argsort(roots, kind="stable")
+    first = np.searchsorted(roots[order], roots[order])
+    place = np.arange(len(rows)) - first
+    children, parents = order[place > 0], order[(first + (place - 1) // _CHILDREN_PER_NODE)[place > 0]]
+    least = np.minimum(labels[children], labels[parents])
+    return pa.record_batch({"node": fingerprints[children], "other": fingerprints[parents], "label": least})

@@ -9,6 +9,7 @@ a scrambled order, in which chains collapse in a logarithmic number of passes. L
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import scramble
 from slotcast.llm.workers import ship_package
-from slotcast.sources.storage import materialize
+from slotcast.sources.storage import RollingTable
 
 LINKS_PER_BUCKET = 250_000
 LINK_SCHEMA = "node bigint, other bigint, label bigint"
@@ -27,12 +28,24 @@ def least_labels(links: DataFrame, links_per_bucket: int = LINKS_PER_BUCKET) ->
     """For every end of a ``(node, other, label)`` link: ``node``, and the least ``label`` in its component."""
     spark = links.sparkSession
     ship_package(spark)
-    links = materialize(links)
+    stored = RollingTable()
+    links = stored.store(links.select("node", "other", "label"))
     n_buckets = max(math.ceil(links.count() / links_per_bucket), spark.sparkContext.defaultParallelism)
     buckets = {f"{end}_bucket": F.pmod(F.xxhash64(end), n_buckets) for end in ("node", "other")}
+
+    def reduce_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links are reduced as they arrive, so memory follows the bucket's nodes and not its links."""
+        held, n_new = [], 0
+        for batch in batches:
+            held.append(batch.drop_columns("bucket"))
+            n_new += len(batch)
+            if n_new > 2 * links_per_bucket:
+                held, n_new = [_two_level_stars(pa.concat_batches(held))], 0
+        yield _two_level_stars(pa.concat_batches(held)).drop_columns(["node_bucket", "other_bucket"])
+
     while True:
         dealt = links.withColumns(buckets).withColumn("bucket", F.explode(F.array_distinct(F.array(*buckets))))
-        links = materialize(dealt.groupBy("bucket").applyInArrow(_two_level_stars, LINK_SCHEMA))
+        links = stored.store(dealt.groupBy("bucket").applyInArrow(reduce_bucket, LINK_SCHEMA))
         # Both ends of a link get one label from some bucket; so once buckets agree, a component has only one.
         labels = links.groupBy("node").agg(F.min("label").alias("label"), F.max("label").alias("greatest"))
         if not labels.where("label < greatest").count():
@@ -50,7 +63,7 @@ def find_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def _two_level_stars(links: pa.Table) -> pa.Table:
+def _two_level_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     def both_ends(first: str, second: str) -> np.ndarray:
         return np.concatenate([links[first].to_numpy(), links[second].to_numpy()])
 
@@ -64,4 +77,4 @@ def _two_level_stars(links: pa.Table) -> pa.Table:
     np.minimum.at(least, roots[left], links["label"].to_numpy())
     _, leader, group = np.unique(roots << 32 | buckets, return_index=True, return_inverse=True)
     parents = np.where(leader[group] == np.arange(len(nodes)), roots, leader[group])
-    return pa.table({"node": nodes, "other": nodes[parents], "label": least[roots]})
+    return pa.record_batch([nodes, nodes[parents], least[roots], buckets, buckets[parents]], schema=links.schema)
