@@ -8,13 +8,11 @@ Sequences of one window and similar attention cost then form a step, so that no
 
 from __future__ import annotations
 
-import json
 import math
 from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate, count
 from typing import NamedTuple
 
@@ -24,11 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from slotcast.llm.arrays import slices, to_list
 from slotcast.llm.columns import named, whole_text
-from slotcast.llm.tokenizer_files import TOKEN_ID, CachingEncoder, share_definition
+from slotcast.llm.tokenizer_files import TOKEN_ID, library_encoder, share_definition
 from slotcast.llm.workers import ship_package
 
 POOL_BYTES = 8 * 2**20
@@ -137,7 +134,7 @@ def pack(
     )
 
     def pack_pool(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _library_encoder(definition.value), np.array(end_id, TOKEN_ID).tobytes()
+        encoder, end = library_encoder(definition.value), np.array(end_id, TOKEN_ID).tobytes()
         sequence_ids, step_ids = count(group[0].as_py() << 32), count(group[0].as_py() << 32)
         for load in _loads(batches, 2 * pool_bytes):
             ids = [one + end for part in slices(load["text"].combine_chunks()) for one in to_list(encoder.encode(part))]
@@ -206,16 +203,3 @@ def _assemble(sequence: Sequence[Piece], keys: Sequence[object], ids: Sequence[b
             for (length, no, start), offset in zip(sequence, offsets)
         ],
     }
-
-
-@lru_cache(maxsize=1)
-def _library_encoder(definition: str) -> CachingEncoder:
-    """A Python worker keeps its encoder, and with it the cache, from one task to the next."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_chunks(chunks: Sequence[str]) -> list[bytes]:
-        return [np.array(tokenizer.encode(one, add_special_tokens=False).ids, TOKEN_ID).tobytes() for one in chunks]
-
-    return CachingEncoder(encode_chunks, json.loads(definition)["added_tokens"])

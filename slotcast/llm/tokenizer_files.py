@@ -9,14 +9,16 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
-from slotcast.llm.arrays import cut_bytes, raw_bytes, to_list
+from slotcast.llm.arrays import cut_bytes, offsets_of, raw_bytes, to_list
 from slotcast.sources.storage import read_json
 
 TOKEN_ID = np.dtype("<u4")
@@ -24,9 +26,10 @@ MAX_DEFINITION_BYTES = 64 * 2**20
 CACHE_BYTES = 64 * 2**20
 
 _BYTES_PER_CACHE_ENTRY = 128
+_CHUNKS_PER_CALL = 200
 
 # Every kind of neighbour that a space can have, for finding out whether a tokenizer looks across it.
-_PROBE = "It 's of the 12 3rd ,  a ; ! b\n c \n\td  e ́ Été ΣΣ 中 文 .  "
+_PROBE = "It 's of the 12 3rd ,  a ; ! b\n c \n\td\u00a0 e \u0301 Été ΣΣ 中 文 .  "
 
 
 def share_definition(spark: SparkSession, tokenizer: str) -> Broadcast:
@@ -79,6 +82,38 @@ class CachingEncoder:
         return pa.array(list(map(self._cache.__getitem__, chunks)), pa.binary())
 
 
+@lru_cache(maxsize=1)
+def library_encoder(definition: str) -> CachingEncoder:
+    """Encodes with the ``tokenizers`` library. A Python worker keeps it, and its cache, from task to task."""
+    # Spark runs one task per core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    config, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    splitter = config["pre_tokenizer"] or {}
+    # A plain byte-level tokenizer loses nothing and spells each byte as one character.
+    is_plain = splitter.get("use_regex") and not splitter["add_prefix_space"] and not config["normalizer"]
+    added_starts = {token["content"][0] for token in config["added_tokens"]}
+    n_ids = max(tokenizer.get_vocab().values()) + 1
+    token_bytes = np.array([len(tokenizer.id_to_token(no) or "") for no in range(n_ids)])
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+
+    def encode_chunks(chunks: Sequence[str]) -> list[bytes]:
+        """A call costs more than a word does, so words are strung together and their ids cut apart by length."""
+        words = [one for one in chunks if one[:1] == " " and not one[-1].isspace() and added_starts.isdisjoint(one)]
+        ids_of = {}
+        for first in range(0, len(words) if is_plain else 0, _CHUNKS_PER_CALL):
+            strung = words[first : first + _CHUNKS_PER_CALL]
+            ids = encode("".join(strung))
+            cuts = np.searchsorted(offsets_of(token_bytes[ids]), raw_bytes(pa.array(strung, pa.string()))[1])
+            ids_of.update(zip(strung, to_list(cut_bytes(ids, cuts * TOKEN_ID.itemsize)), strict=True))
+        return [ids_of.get(one) or encode(one).tobytes() for one in chunks]
+
+    return CachingEncoder(encode_chunks, config["added_tokens"])
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts' chunks, and the position of each text's first chunk. No run of white space is cut."""
     data, offsets = raw_bytes(texts)

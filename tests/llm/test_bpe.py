@@ -22,7 +22,7 @@ from tests.llm.made_up_texts import (
 )
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = st.sampled_from([*" \n\t \u0085 　́", "  ", "'s", "a", "Σ", "!", "7", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\t\u00a0\u0085\u2003\u3000\u0301", "  ", "'s", "a", "Σ", "!", "7", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(TRICKY | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=5)
 
 
@@ -56,6 +56,20 @@ def test_any_unicode_text_is_coded_as_by_the_library(name, texts):
     assert_agree(*both(name), texts)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_encoding_in_cached_chunks_with_the_library_changes_no_id(name):
+    library = library_tokenizer(name)
+    encoder = tokenizer_files.library_encoder(library.to_str())
+
+    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @given(TEXTS)
+    def check(texts):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+    check()
+
+
 def test_one_very_long_word_and_a_cache_that_keeps_overflowing(monkeypatch):
     monkeypatch.setattr(tokenizer_files, "CACHE_BYTES", 1000)
     for seed in range(2):
