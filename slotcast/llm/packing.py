@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotcast.llm.arrays import slices, to_list
-from slotcast.llm.columns import named, whole_text
+from slotcast.llm.columns import named, shuffle_partitions, whole_text
 from slotcast.llm.tokenizer_files import TOKEN_ID, library_encoder, share_definition
 from slotcast.llm.workers import ship_package
 
@@ -144,8 +144,8 @@ def pack(
                 rows = [{"sequence_id": next(sequence_ids), **step, **_assemble(one, keys, ids)} for one in sequences]
                 yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    in_order = texts.withColumn("pool", pool).repartition("pool").sortWithinPartitions("pool", "key", "text")
-    return in_order.groupBy("pool").applyInArrow(pack_pool, schema)
+    dealt = texts.withColumn("pool", pool.cast("int")).repartitionById(shuffle_partitions(texts), "pool")
+    return dealt.sortWithinPartitions("pool", "key", "text").groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tests import helpers
 from tests.llm.made_up_texts import documents, library_tokenizer, odd_and_sample_texts, prose, write_documents
 
 TOKENIZER = "byte_bpe_50k.json"
+SMALL_WINDOWS = [(64,), (8, 64), (8, 16, 32, 64)]
 
 
 def assert_gapless(spans):
@@ -38,7 +39,7 @@ def test_every_id_lies_in_one_piece_and_all_sequences_but_one_are_full(spark, tm
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.integers(1, 150), max_size=60), st.sampled_from([(64,), (8, 64), (8, 16, 32, 64)]), st.integers(0, 3))
+@given(st.lists(st.integers(1, 150), max_size=60), st.sampled_from(SMALL_WINDOWS), st.integers(0, 3))
 def test_any_lengths_are_packed_whole_into_balanced_steps(lengths, windows, max_gap):
     spans, costs, gaps = defaultdict(list), defaultdict(list), []
     for window, sequences in Tiers(windows, 128, max_gap).steps(lengths):
@@ -69,6 +70,10 @@ def test_many_pools_give_one_result_however_the_input_is_laid_out(spark):
     assert len({row.sequence_id >> 32 for row in first}) > 3
 
 
+def test_the_texts_are_shuffled_once(spark):
+    assert helpers.physical_plan(jobs.packing_manifest(spark, helpers.sample_dir("sf0.001"))).count("Exchange") == 1
+
+
 def test_a_pool_swollen_by_identical_rows_is_packed_in_loads(spark):
     copies = spark.range(2000).selectExpr("7 AS doc_id", "'the same text' AS text")
     with helpers.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
