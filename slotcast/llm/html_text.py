@@ -50,7 +50,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     every row, repeated or not, alone. Other columns pass through, null or not, unless one of the two replaces
     them. No rows give no rows.
     """
-    return with_fields(pages, map_slices(pages.sparkSession, whole_text(html), _render_all, "title string, text string"))
+    rendered = map_slices(pages.sparkSession, whole_text(html), _render_all, "title string, text string")
+    return with_fields(pages, rendered)
 
 
 def render(page: str) -> tuple[str, str]:

@@ -63,7 +63,7 @@ class Element:
 
 def parse_html(page: str) -> Element:
     """The tree of a page or fragment, with character references resolved and without comments."""
-    page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(page, position):
         builder.add_text(_unescape(page[position : markup.start()]))

@@ -49,7 +49,7 @@ class RepetitionRules:
 def check_repetition(
     documents: DataFrame, rules: RepetitionRules = RepetitionRules(), text: str = "text"
 ) -> DataFrame:
-    """Add each whole text's measurements and verdict. Words are runs of anything but ASCII white space.
+    """Add each whole text's measurements and outcome. Words are runs of anything but ASCII white space.
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (characters among ``SYMBOLS``).
     - ``n_dup_lines``: lines with a word that equal an earlier line.
@@ -58,7 +58,7 @@ def check_repetition(
     - ``base_failed``: too few words, or too many of them repeat. ``kept``: that is false and no coverage is too high.
 
     A null text is empty: it measures 0 throughout and has too few words. A text of any length is measured
-    whole. Every row, repeated or not, is judged alone, and a value equal to its limit passes. Other columns
+    whole. Every row, repeated or not, is measured alone, and a value equal to its limit passes. Other columns
     pass through, null or not, unless an added column of the same name replaces them. No rows give no rows.
     """
     return with_fields(documents, _report(documents, rules, text))
@@ -122,10 +122,10 @@ def _report(documents: DataFrame, rules: RepetitionRules, text: str) -> Column:
         "line_coverage double",
         *(f"ngram_{length}_coverage double" for length in sorted(rules.max_ngram_coverage)),
     ]
-    return map_slices(documents.sparkSession, whole_text(text), partial(_judge, rules), ", ".join(fields))
+    return map_slices(documents.sparkSession, whole_text(text), partial(_assess, rules), ", ".join(fields))
 
 
-def _judge(rules: RepetitionRules, texts: pa.Array) -> pa.StructArray:
+def _assess(rules: RepetitionRules, texts: pa.Array) -> pa.StructArray:
     words, lines = Parts.words(texts), Parts.lines(texts)
     duplicate_lines = seen_before(lines.codes)
     coverages = {"line_coverage": coverage(lines, duplicate_lines)}
@@ -141,5 +141,5 @@ def _judge(rules: RepetitionRules, texts: pa.Array) -> pa.StructArray:
     n_symbols = np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[data]), offsets))
     counts = words.counts, words.total(words.chars), n_symbols, lines.total(duplicate_lines), n_repeat_words
     base_failed = (words.counts < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * words.counts)
-    verdicts = {"base_failed": base_failed, "kept": within_limits & ~base_failed}
-    return to_struct(dict(zip(_COUNTS, counts, strict=True)) | verdicts | coverages)
+    decisions = {"base_failed": base_failed, "kept": within_limits & ~base_failed}
+    return to_struct(dict(zip(_COUNTS, counts, strict=True)) | decisions | coverages)

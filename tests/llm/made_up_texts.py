@@ -35,8 +35,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "no break space\x1cseparator\u0085next   　   end ",
-    "İstanbul ΟΔΟΣ STRAẞE é ́ ﬁ 🚧🚧 中文 text\0with\0nulls",
+    "no\u00a0break\u2003space\x1cseparator\u0085next \u00a0 \u3000 \u2028 end ",
+    "İstanbul ΟΔΟΣ STRAẞE e\u0301 \u0301 ﬁ 🚧🚧 中文 text\0with\0nulls",
     "it's we'll  I'M 12345 3.14 ٣ <|endoftext|> <|startoftext|>x <|ENDOFTEXT|>\n\n\n  tail  ",
     "a\nb\na\n\n \n \na\r\nb",
     "aaaaaaa " * 9 + "a" * 3001,

@@ -54,7 +54,8 @@ def test_no_tag_soup_loses_or_doubles_a_word(tags):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div><b>x", "<ul><li>x", "<table><td>x", "<td colspan=999999 rowspan=999999>x<tr>", "x</i></p>&#" + "9" * 20]
+    "unit",
+    ["<div><b>x", "<ul><li>x", "<table><td>x", "<td colspan=999999 rowspan=999999>x<tr>", "x</i></p>&#" + "9" * 20],
 )
 def test_a_hostile_page_is_rendered_whole_and_stays_in_proportion(unit):
     page = "<table>" + unit * 5000

@@ -6,15 +6,7 @@ import pytest
 from slotcast.llm import jobs
 from slotcast.llm.repetition import RepetitionRules, check_repetition
 from tests.helpers import sample_dir
-from tests.llm.made_up_texts import (
-    documents,
-    in_id_order,
-    odd_and_sample_texts,
-    prose,
-    sample_rows,
-    words_of,
-    write_documents,
-)
+from tests.llm.made_up_texts import documents, in_id_order, odd_and_sample_texts, sample_rows, words_of, write_documents
 
 
 def repeated_positions(words, length, skip):
@@ -60,7 +52,7 @@ def test_each_rule_rejects_on_its_own_and_a_value_at_its_limit_passes(spark):
     def distinct(first, n_words):
         return " ".join(f"w{no:03}" for no in range(first, first + n_words))
 
-    verdicts = {
+    decisions = {
         distinct(0, 19): (True, False),
         distinct(0, 20): (False, True),
         f"{distinct(0, 85)} {distinct(0, 15)}": (False, True),
@@ -68,8 +60,8 @@ def test_each_rule_rejects_on_its_own_and_a_value_at_its_limit_passes(spark):
         " ".join(f"{distinct(0, 6)} {distinct(100 + 4 * no, 4)}" for no in range(10)): (False, False),
         "\n".join(f"click-here-to-read-more\n{distinct(9 * no, 9)}" for no in range(10)): (False, False),
     }
-    found = in_id_order(check_repetition(documents(spark, list(verdicts))))
-    assert [(row["base_failed"], row["kept"]) for row in found] == list(verdicts.values())
+    found = in_id_order(check_repetition(documents(spark, list(decisions))))
+    assert [(row["base_failed"], row["kept"]) for row in found] == list(decisions.values())
 
 
 def test_the_coverage_rules_leave_good_documents_alone(spark):

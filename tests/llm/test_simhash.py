@@ -55,7 +55,8 @@ def test_every_near_pair_meets_at_an_anchor_where_one_is_at_home(spark, max_dist
     firsts = [rng.getrandbits(64) for _ in range(2000)]
     pairs = [one for first in firsts for one in (first, flipped(rng, first, max_distance))]
     copies = HammingCovering.for_distance(max_distance).replicate(fingerprint_table(spark, pairs))
-    meetings = copies.groupBy(F.expr("label div 2 AS pair"), "anchor").agg(F.expr("count(*) = 2 AND any(at_home) AS met"))
+    met = F.expr("count(*) = 2 AND any(at_home) AS met")
+    meetings = copies.groupBy(F.expr("label div 2 AS pair"), "anchor").agg(met)
     assert meetings.where("met").select("pair").distinct().count() == len(firsts)
     assert copies.count() <= 32 * len(pairs)
 
