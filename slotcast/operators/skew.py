@@ -35,7 +35,7 @@ def is_among(value: str, members: Collection[int]) -> str:
 
 
 def salt_count(value: str, shares: Mapping[int, float], n_tasks: int) -> str:
-    """SQL for the number of salts of a bigint expression: 1, or for a frequent value in line with the tasks it fills."""
+    """SQL for the number of salts of a bigint expression: 1, or more for a value that would fill tasks."""
     by_count = defaultdict(list)
     for member, share in shares.items():
         by_count[2 ** math.ceil(math.log2(max(share * n_tasks * _SALTS_PER_TASK, 1)))].append(member)

@@ -188,7 +188,8 @@ def submission_by_brute_force(tables):
 def test_submitting_from_the_available_models(spark, tmp_path, is_delivered, unavailable):
     tables = odd_tables()
     tables |= {name: list(filter(is_delivered, tables[name])) for name in ("blend_oof", "blend_test")}
-    found = sorted(ensembling.submit_available_models(spark, write_tables(tmp_path, tables), f"{tmp_path}/out").collect())
+    data_dir = write_tables(tmp_path, tables)
+    found = sorted(ensembling.submit_available_models(spark, data_dir, f"{tmp_path}/out").collect())
     assert found == list(submission_by_brute_force(tables))
 
     summary = json.loads((tmp_path / "out/summary.json").read_text())

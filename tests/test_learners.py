@@ -97,7 +97,8 @@ def test_the_kept_model_is_that_of_the_best_round_and_can_be_saved(spark, halves
 
 
 def test_a_forests_leaves_stay_small_on_many_rows(spark):
-    table = spark.range(70_000, numPartitions=2).selectExpr("rand(0) AS demand", *(f"rand({no}) f{no}" for no in "1234"))
+    noise = [f"rand({no}) AS noise_{no}" for no in range(1, 5)]
+    table = spark.range(70_000, numPartitions=2).selectExpr("rand(0) AS demand", *noise)
     forest = Forest(max_depth=12, min_leaf_rows=2, trees=1).fit(model_input(table, table.columns[1:], ["demand"]))
     nodes = spark.read.parquet(f"{forest.blocks[0].stored(spark).source}/data")
     assert nodes.agg(F.min("nodeData.rawCount"), F.max("nodeData.rawCount")).first() == (2, 70_000)

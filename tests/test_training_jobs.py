@@ -168,7 +168,7 @@ def test_the_cell_hour_statistics_rank_high(finished):
     assert {"geo_hour_demand_mean", "geo_hour_demand_median"} & {row.feature for row in ranking[:10]}
 
 
-def test_saved_models_score_alike_in_batch_and_restarted_stream(spark, finished, tables, data_dir, tmp_path, monkeypatch):
+def test_a_batch_and_a_restarted_stream_score_alike(spark, finished, tables, data_dir, tmp_path, monkeypatch):
     batch, output = finished[serving.score_with_saved_models]
     found = batch.toPandas().set_index("message_id", verify_integrity=True).prediction
     feed = shared_view(data_dir, "baseline").query("origin == 'feed'").set_index("message_id")
