@@ -12,13 +12,20 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# A job runs hundreds of short plans. These settings cut what each one costs to build and to compile.
+_PLANNING_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the command line; sizing is left to ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("slotcast").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=_PLANNING_SETTINGS | (settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], width: int = 8) -> list[T]:

@@ -8,8 +8,6 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     # The tests run thousands of tiny plans, too briefly for the optimising compiler to pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving shows whether any zoneless timestamp passes through it.
