@@ -25,10 +25,10 @@ def runs_within(costs: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of a text or binary array, of at most ``SLICE_BYTES`` or one value each."""
+def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of a text or binary array, of at most ``max_bytes`` or one value each."""
     costs = pc.binary_length(values).to_numpy().astype(np.int64) + _BYTES_PER_VALUE
-    return (values[start:stop] for start, stop in runs_within(costs, SLICE_BYTES))
+    return (values[start:stop] for start, stop in runs_within(costs, max_bytes))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

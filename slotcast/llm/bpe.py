@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -151,10 +151,10 @@ class Codec:
         joined = to_list(pc.binary_join(per_text, self._separator))
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         words: list[str] = []
         added_at, added_ids, first_words = [], [], [0]
-        for chunk in chunks:
+        for chunk in to_list(chunks):
             for no, piece in enumerate(self._added_pattern.split(chunk)):
                 if no % 2:
                     added_at.append(len(words))
@@ -174,7 +174,7 @@ class Codec:
         known = symbols >= 0
         word_of = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         tokens, word_of = self._merges.apply(symbols[known], word_of[known])
-        return to_list(cut_bytes(tokens.astype(TOKEN_ID), np.searchsorted(word_of, first_words) * TOKEN_ID.itemsize))
+        return cut_bytes(tokens.astype(TOKEN_ID), np.searchsorted(word_of, first_words) * TOKEN_ID.itemsize)
 
     def _words(self, text: str) -> Iterator[str]:
         if self._normalizer is not None:

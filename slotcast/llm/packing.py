@@ -32,6 +32,7 @@ POOL_BYTES = 8 * 2**20
 
 # What a document is charged besides its text, which bounds the number of short documents in a pool.
 _BYTES_PER_DOCUMENT = 128
+_BYTES_ENCODED_AT_ONCE = 5 * 2**20
 
 
 class Piece(NamedTuple):
@@ -137,7 +138,8 @@ def pack(
         encoder, end = library_encoder(definition.value), np.array(end_id, TOKEN_ID).tobytes()
         sequence_ids, step_ids = count(group[0].as_py() << 32), count(group[0].as_py() << 32)
         for load in _loads(batches, 2 * pool_bytes):
-            ids = [one + end for part in slices(load["text"].combine_chunks()) for one in to_list(encoder.encode(part))]
+            parts = slices(load["text"].combine_chunks(), _BYTES_ENCODED_AT_ONCE)
+            ids = [one + end for part in parts for one in to_list(encoder.encode(part))]
             keys = load["key"].to_pylist()
             for window, sequences in tiers.steps([len(one) // TOKEN_ID.itemsize for one in ids]):
                 step = {"step_id": next(step_ids), "window": window}

@@ -10,10 +10,12 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -23,10 +25,9 @@ from slotcast.sources.storage import read_json
 
 TOKEN_ID = np.dtype("<u4")
 MAX_DEFINITION_BYTES = 64 * 2**20
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 12 * 2**20
 
-_BYTES_PER_CACHE_ENTRY = 128
-_CHUNKS_PER_CALL = 200
+_WORDS_PER_TEXT = 100
 
 # Every kind of neighbour that a space can have, for finding out whether a tokenizer looks across it.
 _PROBE = "It 's of the 12 3rd ,  a ; ! b\n c \n\td\u00a0 e \u0301 Été ΣΣ 中 文 .  "
@@ -51,35 +52,39 @@ class CachingEncoder:
     """Encodes texts in chunks that start at a space, and remembers chunks in a cache of bounded size.
 
     ``encode_chunks`` turns texts into their ids. If the tokenizer looks across spaces, or has ``added_tokens``
-    that can, the chunks are the whole texts.
+    that can, it is given the whole texts.
     """
 
-    def __init__(self, encode_chunks: Callable[[Sequence[str]], Sequence[bytes]], added_tokens: Sequence[dict]):
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array], added_tokens: Sequence[dict]):
         self._encode_chunks = encode_chunks
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
-        probe_chunks = [chunk.decode() for chunk in to_list(_cut_before_spaces(pa.array([_PROBE]))[0])]
+        self._chunks, self._ids, self._reused = pa.array([], pa.binary()), pa.array([], pa.binary()), np.zeros(0, bool)
+        probe = pa.array([_PROBE])
+        in_chunks = b"".join(to_list(encode_chunks(_cut_before_spaces(probe)[0].cast(pa.string()))))
         reaches_across = any(" " in token["content"] or token["rstrip"] for token in added_tokens)
-        self._may_cut = not reaches_across and b"".join(encode_chunks(probe_chunks)) == encode_chunks([_PROBE])[0]
+        self._may_cut = not reaches_across and [in_chunks] == to_list(encode_chunks(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if self._may_cut:
-            chunks, first_chunks = _cut_before_spaces(texts)
-        else:
-            chunks, first_chunks = texts.cast(pa.binary()), np.arange(len(texts) + 1)
+        if not self._may_cut:
+            return self._encode_chunks(texts)
+        chunks, first_chunks = _cut_before_spaces(texts)
         coded = chunks.dictionary_encode()
-        data, offsets = raw_bytes(self._ids_of(to_list(coded.dictionary)).take(coded.indices))
+        data, offsets = raw_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return cut_bytes(data, offsets[first_chunks])
 
-    def _ids_of(self, chunks: list[bytes]) -> pa.Array:
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self._cache]
-        for chunk, ids in zip(new, self._encode_chunks([chunk.decode() for chunk in new]), strict=True):
-            self._cache[chunk] = ids
-            self._cache_bytes += len(chunk) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        return pa.array(list(map(self._cache.__getitem__, chunks)), pa.binary())
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        # A full cache keeps the chunks that were asked for again since it was last full.
+        while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._chunks, self._ids = self._chunks.filter(self._reused), self._ids.filter(self._reused)
+            self._reused = np.zeros(len(self._chunks), bool)
+        places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        self._reused[places[~is_new]] = True
+        new = chunks.filter(is_new)
+        places[is_new] = len(self._chunks) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new.cast(pa.string()))])
+        self._chunks, self._reused = pa.concat_arrays([self._chunks, new]), np.pad(self._reused, (0, len(new)))
+        return self._ids.take(places)
 
 
 @lru_cache(maxsize=1)
@@ -93,25 +98,27 @@ def library_encoder(definition: str) -> CachingEncoder:
     splitter = config["pre_tokenizer"] or {}
     # A plain byte-level tokenizer loses nothing and spells each byte as one character.
     is_plain = splitter.get("use_regex") and not splitter["add_prefix_space"] and not config["normalizer"]
-    added_starts = {token["content"][0] for token in config["added_tokens"]}
+    added_starts = "".join(rf"\x{{{ord(token['content'][0]):x}}}" for token in config["added_tokens"])
+    word_pattern = rf"^ [^\x00{added_starts}]*[^\pZ\p{{Cc}}{added_starts}]$"
     n_ids = max(tokenizer.get_vocab().values()) + 1
     token_bytes = np.array([len(tokenizer.id_to_token(no) or "") for no in range(n_ids)])
 
-    def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
-
-    def encode_chunks(chunks: Sequence[str]) -> list[bytes]:
-        """A call costs more than a word does, so words are strung together and their ids cut apart by length."""
-        words = [one for one in chunks if one[:1] == " " and not one[-1].isspace() and added_starts.isdisjoint(one)]
-        ids_of = {}
-        for first in range(0, len(words) if is_plain else 0, _CHUNKS_PER_CALL):
-            strung = words[first : first + _CHUNKS_PER_CALL]
-            ids = encode("".join(strung))
-            cuts = np.searchsorted(offsets_of(token_bytes[ids]), raw_bytes(pa.array(strung, pa.string()))[1])
-            ids_of.update(zip(strung, to_list(cut_bytes(ids, cuts * TOKEN_ID.itemsize)), strict=True))
-        return [ids_of.get(one) or encode(one).tobytes() for one in chunks]
-
-    return CachingEncoder(encode_chunks, config["added_tokens"])
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = [one.ids for one in tokenizer.encode_batch_fast(to_list(texts), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return cut_bytes(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(lengths) * TOKEN_ID.itemsize)
+
+    def encode_chunks(chunks: pa.Array) -> pa.Array:
+        """A text costs the library more than a word does, so words are strung together and cut apart by length."""
+        is_word = pc.match_substring_regex(chunks, word_pattern).to_numpy(zero_copy_only=False)
+        data, offsets = raw_bytes(chunks.filter(is_word))
+        strung = cut_bytes(data, np.append(offsets[:-1:_WORDS_PER_TEXT], offsets[-1])).cast(pa.string())
+        ids = raw_bytes(encode(strung))[0].view(TOKEN_ID)
+        of_words = cut_bytes(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets) * TOKEN_ID.itemsize)
+        places = np.where(is_word, np.cumsum(is_word), len(of_words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([of_words, encode(chunks.filter(~is_word))]).take(places)
+
+    return CachingEncoder(encode_chunks if is_plain else encode, config["added_tokens"])
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
