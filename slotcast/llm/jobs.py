@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotcast.llm import bpe, chat, html_text, packing, repetition, secret_scan, sharding, simhash
 from slotcast.llm.neighbours import NeighbourIndex
 from slotcast.llm.quality import QualityModel
+from slotcast.sources.tables import spread
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
@@ -125,7 +126,7 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    coded = bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    coded = bpe.round_trip(spread(read_corpus_table(spark, data_dir, "documents")), tokenizer)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
 
