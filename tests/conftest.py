@@ -8,6 +8,9 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     # The tests run thousands of tiny plans, too briefly for the optimising compiler to pay off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Without native libraries Hadoop starts a process per file, so checksum and marker files are left out.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving shows whether any zoneless timestamp passes through it.
