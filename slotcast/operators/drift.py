@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.session import concurrently
+from slotcast.operators.quantiles import approximate_quantile
 from slotcast.sources.tables import small_table
 
 # Values closer than this to the train range count as inside it.
 RANGE_TOLERANCE = 1e-9
 
-# Each side's distribution is known to within the sum of these two, and so the distance to within 0.006.
-_QUANTILE_STEP = 0.001
-_RANK_ERROR = 0.002
+# With the sketch's own error, these give each side's shares to within 0.002 and the distance to within 0.004.
+_QUANTILE_SHARES = [(no + 0.5) / 500 for no in range(500)]
 
 _SCHEMA = "feature string, train_mean double, test_mean double, n_outside bigint, ks_distance double"
 
@@ -25,33 +23,26 @@ _SCHEMA = "feature string, train_mean double, test_mean double, n_outside bigint
 def compare_distributions(train: DataFrame, test: DataFrame, array_column: str, names: Sequence[str]) -> DataFrame:
     """Per feature: both exact means, the test rows outside the train range, and the Kolmogorov-Smirnov distance.
 
-    Rows hold one finite array with a value per name, and are read twice. If a side is empty there are no rows.
+    Rows hold one finite array with a value per name, and are read once. If a side is empty there are no rows.
     """
     spark = train.sparkSession
 
-    def per_feature(side: DataFrame, *figures: Column) -> list[tuple]:
-        values = side.select(F.posexplode(array_column).alias("position", "value"))
-        return [row[1:] for row in sorted(values.groupBy("position").agg(F.avg("value"), *figures).collect())]
+    def per_feature(side: DataFrame, *figures: Column) -> Iterator[tuple]:
+        """Over all features: their means, their evenly spaced quantiles, and then each of ``figures``."""
+        values = side.select(F.posexplode(array_column).alias("position", "value")).groupBy("position")
+        rows = values.agg(F.avg("value"), approximate_quantile("value", _QUANTILE_SHARES).alias("sample"), *figures)
+        return zip(*(row[1:] for row in sorted(rows.collect())), strict=True)
 
     if train.isEmpty() or test.isEmpty():
         return small_table(spark, [], _SCHEMA)
-    train_means, lows, highs = zip(*per_feature(train, F.min("value"), F.max("value")), strict=True)
+    train_means, train_quantiles, lows, highs = per_feature(train, F.min("value"), F.max("value"))
     low, high = (F.lit(list(bounds))[F.col("position")] for bounds in (lows, highs))
     is_outside = F.greatest(low - F.col("value"), F.col("value") - high) > RANGE_TOLERANCE
-    test_means, n_outside = zip(*per_feature(test, F.count_if(is_outside)), strict=True)
-
-    sketches = [partial(_quantiles, side, array_column, len(names)) for side in (train, test)]
-    distances = map(_largest_gap, *concurrently(spark, sketches))
+    test_means, test_quantiles, n_outside = per_feature(test, F.count_if(is_outside))
+    distances = map(_largest_gap, train_quantiles, test_quantiles)
     return small_table(spark, list(zip(names, train_means, test_means, n_outside, distances, strict=True)), _SCHEMA)
 
 
-def _quantiles(side: DataFrame, array_column: str, n_features: int) -> list[list[float]]:
-    """Evenly spaced quantiles of each feature, from sketches that the executors merge in a tree."""
-    columns = side.selectExpr(*(f"{array_column}[{no}] AS feature_{no}" for no in range(n_features)))
-    shares = np.arange(_QUANTILE_STEP / 2, 1, _QUANTILE_STEP).tolist()
-    return columns.approxQuantile(columns.columns, shares, _RANK_ERROR)
-
-
 def _largest_gap(first: list[float], second: list[float]) -> float:
     """The largest difference between two samples' shares of values up to some number."""
     shares = [np.searchsorted(sorted(sample), first + second, "right") / len(sample) for sample in (first, second)]
