@@ -57,23 +57,27 @@ class Boosting:
         spark = train.sparkSession
         model = self.estimator(min(self.trees, self.patience + 1)).fit(train)
         errors = list(model.evaluateEachIteration(held_out, "squared"))
+        trees, weights = model.trees, model.treeWeights
         while rounds := range(len(errors), min(self.trees, best_round(errors) + self.patience))[:_ROUNDS_PER_BLOCK]:
-            block = self._grow_on(_residuals(train, model), rounds)
-            errors += block.evaluateEachIteration(_residuals(held_out, model), "squared")
-            model = _boosted(spark, model.trees + block.trees, model.treeWeights + block.treeWeights)
+            grown = self._grow_on(_residuals(train, model), rounds)
+            errors += self._shrunk(spark, grown).evaluateEachIteration(_residuals(held_out, model), "squared")
+            trees, weights = trees + grown, weights + [self.rate] * len(grown)
+            model = _boosted(spark, trees, weights)
         return model, errors
 
-    def _grow_on(self, residuals: DataFrame, rounds: range) -> GBTRegressionModel:
+    def _grow_on(self, residuals: DataFrame, rounds: range) -> list[DecisionTreeRegressionModel]:
         """More rounds, one fit each: in a longer fit, MLlib would give the first tree full weight."""
         trees, left = [], residuals.persist()
         try:
             for round_no in rounds:
                 trees += self.estimator(1, SEED + round_no).fit(left).trees
-                block = _boosted(residuals.sparkSession, trees, [self.rate] * len(trees))
-                left = _residuals(residuals, block)
+                left = _residuals(residuals, self._shrunk(residuals.sparkSession, trees))
         finally:
             residuals.unpersist()
-        return block
+        return trees
+
+    def _shrunk(self, spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel]) -> GBTRegressionModel:
+        return _boosted(spark, trees, [self.rate] * len(trees))
 
     def estimator(self, n_trees: int, seed: int = SEED) -> GBTRegressor:
         """MLlib's estimator with these settings."""
