@@ -288,6 +288,12 @@ def test_fit_and_predict_from_the_command_line(spark, data_dir, tmp_path):
     assert_follows_the_cell_hour_mean(pd.read_parquet(tmp_path / "forecasts").set_index("row_id").prediction, data_dir)
 
 
+def test_predicting_with_the_served_model_from_the_command_line(finished, data_dir, tmp_path):
+    served = finished[serving.retrain_and_promote][1] / "serving"
+    main(["predict", "--served", str(served), "--readings", f"{data_dir}/traffic_test.parquet", "--out", str(tmp_path)])
+    assert_follows_the_cell_hour_mean(pd.read_parquet(tmp_path / "forecasts").set_index("row_id").prediction, data_dir)
+
+
 def test_both_stages_with_a_flag_for_every_weather(spark, tmp_path):
     data_dir, features = sample_dir("sf0.001"), f"{tmp_path}/features"
     main(["features", "--data", data_dir, "--out", features, "--observed-weather"])
