@@ -1,6 +1,6 @@
 """Finding and redacting secrets, with structural confirmation of encoded ones.
 
-Three kinds are reported on their pattern alone: ``assign`` (the value given to a name such as ``password``),
+Three kinds are reported on their pattern alone: ``assign`` (a name such as ``password`` with its value),
 ``access`` (an access key id) and ``hex`` (32 or more lower-case digits). Every other candidate is decoded from
 base64 or hex, and reported only if it parses as a private key or a token, or is text that holds a secret itself
 (``encoded``). A linear-time search over a batch picks the texts that each finder has to read. Nothing is shuffled.
@@ -63,7 +63,8 @@ def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
 def redact_secrets(documents: DataFrame, text: str = "text", placeholder: str = "[REDACTED]") -> DataFrame:
     """Replace what ``scan_secrets`` finds by ``placeholder``, once for spans that overlap.
 
-    All rows and columns stay, and a text without secrets, or a null one, stays as it is.
+    Of an assignment only the value goes, so the text around it still reads. All rows and columns stay, and a text
+    without secrets, or a null one, stays as it is.
     """
     changed = map_slices(documents.sparkSession, whole_text(text), partial(_redacted, placeholder), "string")
     return documents.withColumn(text, F.coalesce(changed, named(text)))
@@ -88,8 +89,7 @@ def _plain(kind: str, pattern: str, text: str) -> Iterator[Span]:
 
 
 def _assigned(text: str) -> Iterator[Span]:
-    values = (match.span(2) for match in _matches(_ASSIGN, text))
-    return (Span("assign", start, end) for start, end in values if end - start >= MIN_ASSIGNED_CHARS)
+    return (Span("assign", *match.span()) for match in _matches(_ASSIGN, text) if len(match[2]) >= MIN_ASSIGNED_CHARS)
 
 
 def _tokens(text: str) -> Iterator[Span]:
@@ -175,15 +175,22 @@ def _span_lists(texts: pa.Array) -> pa.Array:
     return pa.array(find_secrets(texts), _SPAN_LIST)
 
 
+def _sensitive_part(text: str, span: Span) -> tuple[int, int]:
+    """The value of an assignment, and the whole of any other span."""
+    if span.kind == "assign":
+        return re.compile(_ASSIGN, re.ASCII).match(text, span.start).span(2)
+    return span.start, span.end
+
+
 def _redacted(placeholder: str, texts: pa.Array) -> pa.Array:
     """The changed texts, and null for the others, which thus need not travel back."""
     changed: list[str | None] = [None] * len(texts)
     for no, spans in enumerate(find_secrets(texts)):
         if spans:
             text, clean_parts, position = texts[no].as_py(), [], 0
-            for span in spans:
-                if span.start >= position:
-                    clean_parts.append(text[position : span.start])
-                position = max(position, span.end)
+            for start, end in sorted(_sensitive_part(text, span) for span in spans):
+                if start >= position:
+                    clean_parts.append(text[position:start])
+                position = max(position, end)
             changed[no] = placeholder.join([*clean_parts, text[position:]])
     return pa.array(changed, pa.string())

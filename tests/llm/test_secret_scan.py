@@ -112,7 +112,7 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, tmp_path)
     found = in_id_order(jobs.secret_report(spark, write_documents(tmp_path, texts)))
     for row, text in zip(found, texts, strict=True):
         spans = sorted(
-            (match.start(group), no, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), no, f"{kind}:{match.start()}:{match.end()}")
             for no, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -129,6 +129,11 @@ def test_a_well_formed_secret_is_reported_exactly(kind, secret, after):
     assert confirmed_spans(f"🚧 {secret}{after}") == [(kind, 2, 2 + len(secret))]
 
 
+def test_an_assignment_spans_its_name_and_value_and_may_hold_another_secret():
+    spans = find_secrets(pa.array([f"é my_Token: '{ACCESS_ID}' secret=short"]))
+    assert spans == [[("assign", 5, 33), ("access", 13, 33)]]
+
+
 def test_logins_and_blobs_on_neighbouring_lines():
     assert confirmed_spans(f"Authorization: Basic {url_safe(b'nobody:made-up!')}") == [("login", 21, 41)]
     assert [span.kind for span in confirmed_spans(f"{url_safe(NOISE)}\n{url_safe(RSA_KEY)}")] == ["rsa_key"]
