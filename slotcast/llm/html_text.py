@@ -2,7 +2,8 @@
 
 Blocks start a line and paragraphs stand between blank lines. List items get a bullet or their number and a
 hanging indent, preformatted text keeps its white space, and table cells are padded into columns. Visibility
-follows the tags, ``hidden`` and inline styles; style sheets and scripts are not evaluated. Nothing is shuffled.
+follows the tags, ``hidden`` and the page's own styles (see ``html_styles``); what a reader can unfold, as in
+``details``, counts as visible. Linked style sheets are not fetched and scripts not run. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.llm.arrays import to_list, to_struct
 from slotcast.llm.columns import whole_text, with_fields
+from slotcast.llm.html_styles import Styles
 from slotcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
 from slotcast.llm.workers import map_slices
 
@@ -56,9 +58,10 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def render(page: str) -> tuple[str, str]:
     """The title and the visible text of one page."""
-    context = _Context(_Flow(), titles=[])
+    document = parse_html(page)
+    context = _Context(_Flow(), Styles(document.style_sheets), titles=[])
     # Each element's layout yields those of its children, so that depth costs no recursion.
-    stack = [_lay_out(parse_html(page), context)]
+    stack = [_lay_out(document.root, context)]
     while stack:
         if child := next(stack[-1], None):
             stack.append(child)
@@ -206,6 +209,7 @@ class _Context(NamedTuple):
     """What an element inherits."""
 
     flow: _Flow
+    styles: Styles
     titles: list[str]
     visible: bool = True
     preformatted: bool = False
@@ -218,13 +222,6 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _inline_style(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    rules = (rule.partition(":") for rule in element.attributes["style"].lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in rules}
-
-
 def _is_shown(element: Element, display: str) -> bool:
     closed = "hidden" in element.attributes or (element.tag == "dialog" and "open" not in element.attributes)
     return element.tag not in _UNSEEN and (display != "none" if display else not closed)
@@ -240,7 +237,7 @@ def _margin(tag: str, display: str, context: _Context) -> int:
 
 
 def _lay_out(element: Element, context: _Context) -> Iterator[Iterator]:
-    tag, flow, table, style = element.tag, context.flow, context.table, _inline_style(element)
+    tag, flow, table, style = element.tag, context.flow, context.table, context.styles.of(element)
     display = style.get("display", "")
     if tag == "title":
         context.titles.extend(child for child in element.children if isinstance(child, str))

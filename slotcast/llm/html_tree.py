@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 # Element classes of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -61,10 +62,17 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
-def parse_html(page: str) -> Element:
+class Document(NamedTuple):
+    """An element tree, and the texts of the style sheets in it that apply on a screen."""
+
+    root: Element
+    style_sheets: list[str]
+
+
+def parse_html(page: str) -> Document:
     """The tree of a page or fragment, with character references resolved and without comments."""
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder, position = _TreeBuilder(), 0
+    builder, style_sheets, position = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(page, position):
         builder.add_text(_unescape(page[position : markup.start()]))
         position, tag = markup.end(), (markup["tag"] or "").lower()
@@ -77,8 +85,10 @@ def parse_html(page: str) -> Element:
                 content = page[position : _RAW_TEXT_END[tag].search(page, position).start()]
                 builder.add_text(_unescape(content) if tag in _ESCAPABLE_RAW_TEXT else content)
                 position += len(content)
+                if builder.in_screen_style():
+                    style_sheets.append(content)
     builder.add_text(_unescape(page[position:]))
-    return builder.root
+    return Document(builder.root, style_sheets)
 
 
 def _unescape(text: str) -> str:
@@ -106,6 +116,10 @@ class _TreeBuilder:
     def current(self) -> Element:
         return self._open[-1]
 
+    def in_screen_style(self) -> bool:
+        media = self.current.attributes.get("media", "").strip().lower()
+        return self.current.tag == "style" and media in ("", "all", "screen") and not self._depth(["template"])
+
     def add_text(self, text: str) -> None:
         if text:
             self.current.children.append(text)

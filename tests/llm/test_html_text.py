@@ -34,6 +34,24 @@ PAGES = {
     "<table>stray<tr><td><table><td>a<td>b<tr><td>cc<td>d</table><td>out</table>": "stray\na   b  out\ncc  d",
     "<select><option>a<option>b</select>c": "a\nb\nc",
 }
+# Style sheets, and what each leaves of ``STYLED_BODY``.
+STYLED_BODY = "<body><p class='a b'>one <i id=x class=a>two</i></p><b class=c style='display:inline'>three</b>"
+SHEETS = {
+    ".b, h1 { DISPLAY : none }": "three",
+    "I.a{display:none}": "one\n\nthree",
+    ".A{display:none}": "one two\n\nthree",
+    "p{visibility:hidden} #x{visibility:visible}": "two\n\nthree",
+    "#x{display:block} i.a{display:none}": "one\ntwo\n\nthree",
+    "i{display:none} i{display:none;display:inline}": "one two\n\nthree",
+    ".c{display:none}": "one two\n\nthree",
+    ".c{display:none !important} b.c{display:block}": "one two",
+    "@import 'x;{'; /* p{display:none} */ q{content:'}'} #x{display:none": "one\n\nthree",
+    "@media print{p{display:none}} p > i, i:hover{display:none}": "one two\n\nthree",
+    ".b{display:none} @media (min-width:40em){.b{display:block}}": "one two\n\nthree",
+    "#x{display:none} .b>i:first-child{display:inline}": "one two\n\nthree",
+    "#x{display:none} .b>em{display:inline}": "one\n\nthree",
+    "body{display:none} }} {display:none}": "one two\n\nthree",
+}
 TAGS = "a b body br caption dd div h1 h2 li ol option p pre select span svg table tbody td th tr ul".split()
 
 
@@ -46,6 +64,23 @@ def test_layout(page, text):
     assert render(page)[1] == text
 
 
+@pytest.mark.parametrize(("sheet", "text"), SHEETS.items(), ids=range(len(SHEETS)))
+def test_a_style_sheet_applies_wherever_it_stands(sheet, text):
+    assert render(f"<style>{sheet}</style>{STYLED_BODY}")[1] == text
+    assert render(f"{STYLED_BODY}<style media=Screen>{sheet}</style>")[1] == text
+
+
+@pytest.mark.parametrize("holder", ["<style media=print>{}</style>", "<template><style>{}</style></template>"])
+def test_a_style_sheet_that_is_not_for_the_screen_hides_nothing(holder):
+    assert render(holder.format("p{display:none}") + "<p>shown")[1] == "shown"
+
+
+def test_many_rules_for_many_elements_are_not_tried_in_all_pairs():
+    sheet = ".a{display:none}" * 20_000 + ".b," * 20_000 + "q{" + "display:block;" * 20_000 + "}" + "{" * 20_000
+    page = f"<style>{sheet}</style>" + "<i class=a>no</i><i class=b>x</i>" * 20_000
+    assert render(page)[1] == "\n".join("x" * 20_000)
+
+
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")]), max_size=40))
 def test_no_tag_soup_loses_or_doubles_a_word(tags):
