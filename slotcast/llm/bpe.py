@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,10 @@ from slotcast.llm.workers import map_slices
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+# Ordinary words are finished sooner; one that is not is cut where no merge can reach across.
+_ROUNDS_BETWEEN_CUTS = 32
+_SYMBOLS_WORTH_CUTTING = 256
+
 # The bytes that byte-level vocabularies write as themselves; the others get the code points from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
@@ -62,6 +66,7 @@ class MergeTable:
     """The merges of a vocabulary, given as rows of left, right and merged id in order of rank."""
 
     def __init__(self, merges: np.ndarray):
+        self._merges = merges
         left, right, self._merged = merges.T
         self._no_merge = len(merges)
         last_made = np.full(merges.max(initial=0) + 1, -1)
@@ -74,35 +79,63 @@ class MergeTable:
         self._keys = keys[self._ranks]
 
     def apply(self, symbols: np.ndarray, word_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge until no word has a known pair; return the tokens and the word of each. ``word_of`` ascends."""
-        finished = [(symbols[:0], word_of[:0])]
-        symbols = symbols.copy()
-        ranks = self._pair_ranks(symbols, word_of, np.arange(len(symbols)))
+        """Merge until no word has a known pair; return the tokens and the word of each. ``word_of`` ascends.
+
+        A very long word would need a round for nearly every rank. It is therefore cut, again and again, into parts
+        that cannot affect each other and so merge side by side.
+        """
+        # Parts are numbered by position, which leaves each as many numbers as it has symbols to be cut into.
+        symbols, part_of = symbols.copy(), _latest(np.diff(word_of, prepend=-1) != 0)
+        finished = [(symbols[:0], part_of[:0])]
+        ranks = self._pair_ranks(symbols, part_of, np.arange(len(symbols)))
         while len(symbols):
-            starts = run_starts(word_of)
+            if len(finished) % _ROUNDS_BETWEEN_CUTS == 0:
+                part_of = self._cut_apart(symbols, part_of)
+            starts = run_starts(part_of)
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(symbols)))
             stays = lowest < self._no_merge
-            finished.append((symbols[~stays], word_of[~stays]))
+            finished.append((symbols[~stays], part_of[~stays]))
 
             lefts = np.flatnonzero(stays & (ranks == lowest))
             # Occurrences overlap in a run of one symbol; from the run's start, every other one merges.
             run_start = np.maximum.accumulate(np.where(np.diff(lefts, prepend=-2) > 1, lefts, 0))
             lefts = lefts[(lefts - run_start) % 2 == 0]
             symbols[lefts], ranks[lefts], stays[lefts + 1] = self._merged[ranks[lefts]], -1, False
-            symbols, word_of, ranks = symbols[stays], word_of[stays], ranks[stays]
+            symbols, part_of, ranks = symbols[stays], part_of[stays], ranks[stays]
 
             merged = np.flatnonzero(ranks < 0)
             changed = np.concatenate([merged, merged[merged > 0] - 1])
-            ranks[changed] = self._pair_ranks(symbols, word_of, changed)
-        tokens, word_of = map(np.concatenate, zip(*finished, strict=True))
-        order = np.argsort(word_of, kind="stable")
-        return tokens[order], word_of[order]
-
-    def _pair_ranks(self, symbols: np.ndarray, word_of: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+            ranks[changed] = self._pair_ranks(symbols, part_of, changed)
+        tokens, part_of = map(np.concatenate, zip(*finished, strict=True))
+        order = np.argsort(part_of, kind="stable")
+        return tokens[order], word_of[part_of[order]]
+
+    @cached_property
+    def _joinable(self) -> np.ndarray:
+        """The sorted keys of all neighbours that some merge can join, as they are or after they have grown."""
+        firsts: dict[int, set[int]] = {}
+        lasts: dict[int, set[int]] = {}
+        keys = [self._keys[-1]]
+        for left, right, merged in self._merges.tolist():
+            keys += [last << 32 | first for last in lasts.get(left, [left]) for first in firsts.get(right, [right])]
+            firsts.setdefault(merged, {merged}).update(firsts.get(left, [left]))
+            lasts.setdefault(merged, {merged}).update(lasts.get(right, [right]))
+        return np.unique(keys)
+
+    def _cut_apart(self, symbols: np.ndarray, part_of: np.ndarray) -> np.ndarray:
+        """Start a new part between all neighbours that can never be joined, unless every part is short anyway."""
+        positions, old_starts = np.arange(len(symbols)), _latest(np.diff(part_of, prepend=-1) != 0)
+        if (positions - old_starts).max() < _SYMBOLS_WORTH_CUTTING:
+            return part_of
+        keys = np.roll(symbols, 1).astype(np.int64) << 32 | symbols
+        is_cut = self._joinable[np.searchsorted(self._joinable, keys)] != keys
+        return part_of + np.maximum(_latest(is_cut) - old_starts, 0)
+
+    def _pair_ranks(self, symbols: np.ndarray, part_of: np.ndarray, lefts: np.ndarray) -> np.ndarray:
         rights = np.minimum(lefts + 1, len(symbols) - 1)
         keys = symbols[lefts].astype(np.int64) << 32 | symbols[rights]
         found = np.searchsorted(self._keys, keys)
-        is_pair = (self._keys[found] == keys) & (lefts < rights) & (word_of[lefts] == word_of[rights])
+        is_pair = (self._keys[found] == keys) & (lefts < rights) & (part_of[lefts] == part_of[rights])
         return np.where(is_pair, self._ranks[found], self._no_merge).astype(np.int32)
 
 
@@ -183,6 +216,11 @@ class Codec:
         return (word for word, _ in split if word)
 
 
+def _latest(flags: np.ndarray) -> np.ndarray:
+    """For each position, the last flagged one up to it, or 0."""
+    return np.maximum.accumulate(np.where(flags, np.arange(len(flags), dtype=np.int32), 0))
+
+
 def _supported(config: dict) -> dict:
     """Return a definition if it needs nothing that ``Codec`` lacks."""
     model, decoder = config["model"], config["decoder"]

@@ -1,6 +1,8 @@
 import hashlib
 import json
+import random
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from slotcast.llm import bpe, jobs, tokenizer_files
+from slotcast.llm.arrays import run_starts
 from slotcast.sources.tables import small_table
 from tests.llm.made_up_texts import (
     ODD_TEXTS,
@@ -76,6 +79,25 @@ def test_one_very_long_word_and_a_cache_that_keeps_overflowing(monkeypatch):
         assert_agree(*both(TOKENIZERS[1]), [prose(seed, 500), "".join(filter(str.isalpha, prose(seed, 5000)))])
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_an_unbroken_text_is_cut_into_parts_that_merge_side_by_side(monkeypatch, name):
+    codec, library = both(name)
+    rng, rounds = random.Random(3), []
+    known_words = sorted(token for token in library.get_vocab() if token.isascii() and token.isalpha())
+    texts = ["".join(rng.choices(units, k=20_000)) for units in (known_words, "acgt", "中文字国人大", ["a", "ab"])]
+    monkeypatch.setattr(bpe, "run_starts", lambda parts: rounds.append(len(parts)) or run_starts(parts))
+    assert_agree(codec, library, texts)
+    assert sum(rounds) < 200 * rounds[0]
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.text("aeinrst'é1", max_size=60), min_size=1, max_size=5))
+def test_cutting_in_every_round_changes_no_id(texts):
+    with mock.patch.multiple(bpe, _ROUNDS_BETWEEN_CUTS=1, _SYMBOLS_WORTH_CUTTING=0):
+        for name in TOKENIZERS:
+            assert_agree(*both(name), texts)
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     config = json.loads(library_tokenizer(TOKENIZERS[0]).to_str())
     config["pre_tokenizer"] = config["pre_tokenizer"]["pretokenizers"][1]
