@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,7 +118,8 @@ def pack(
     A document is its ids by the ``tokenizers`` library, without added special tokens, and then ``end_id``. Each
     id lies in exactly one piece, listed as ``doc_id, start, length, doc_tokens, offset``. ``token_ids`` are
     little-endian unsigned 32-bit and unpadded; all sequences of a pool but one fill their window up to
-    ``max_gap``. The result depends on the rows alone, not on their order or partitioning.
+    ``max_gap``. The result depends on the rows alone, not on their order or partitioning, unless identical rows
+    outweigh two tasks' shares of the table: those are told apart by their input partition.
 
     A null or empty text is ``end_id`` alone, and a long one is cut into windows. Every row is a document of its
     own, also if its key is null or repeated. Other columns are ignored. No rows give no sequences.
@@ -127,8 +128,7 @@ def pack(
     ship_package(spark)
     definition = share_definition(spark, tokenizer)
     texts = documents.select(named(key).alias("key"), whole_text(text).alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _BYTES_PER_DOCUMENT)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("key", "text"), math.ceil(n_bytes / pool_bytes))
+    pool = _pool_of_row(texts, pool_bytes)
     schema = StructType.fromDDL(
         "sequence_id bigint, step_id bigint, window int, attention_cost bigint, token_ids binary, pieces array<"
         f"struct<doc_id: {texts.dtypes[0][1]}, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
@@ -157,6 +157,17 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("token_ids", F.substring("token_ids", first_byte + 1, n_bytes))
 
 
+def _pool_of_row(texts: DataFrame, pool_bytes: int) -> Column:
+    """Deal rows by their hash. The scan that sizes the pools also finds the hashes that copies have swollen."""
+    n_tasks, row_hash = shuffle_partitions(texts), F.xxhash64("key", "text")
+    bucket, cost = F.pmod(row_hash, n_tasks), F.octet_length("text").cast("bigint") + _BYTES_PER_DOCUMENT
+    sizes = dict(texts.groupBy(bucket).agg(F.sum(cost)).collect())
+    n_bytes = sum(sizes.values()) or 1
+    if swollen := [no for no, size in sizes.items() if size > 2 * max(n_bytes / n_tasks, pool_bytes)]:
+        row_hash = F.when(bucket.isin(swollen), F.xxhash64(row_hash, F.spark_partition_id())).otherwise(row_hash)
+    return F.pmod(row_hash, math.ceil(n_bytes / pool_bytes))
+
+
 def _n_tokens(sequence: Sequence[Piece]) -> int:
     return sum(piece.length for piece in sequence)
 

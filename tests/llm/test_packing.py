@@ -82,6 +82,14 @@ def test_a_pool_swollen_by_identical_rows_is_packed_in_loads(spark):
     assert pieces.step_id.nunique() > 3
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_pools(spark):
+    rows = spark.range(0, 6000, 1, 12).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "'the same text' AS text")
+    pieces = pieces_of(pack(rows, TOKENIZER, 1, pool_bytes=20_000)).toPandas()
+    assert pieces.length.sum() == 24_000 and not pieces.duplicated(["sequence_id", "offset"]).any()
+    copies = pieces[pieces.doc_id.isna()]
+    assert copies.length.sum() == 8000 and copies.groupby(copies.sequence_id // 2**32).length.sum().max() < 2500
+
+
 @pytest.mark.parametrize("arguments", [((),), ((8, 4),), ((8,), 4), ((8,), 8, 8)])
 def test_impossible_tiers_are_refused(arguments):
     with pytest.raises(ValueError, match="window"):
