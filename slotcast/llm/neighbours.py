@@ -49,7 +49,7 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The ``(vec_id, vector, leaf)`` rows, their broadcast tree, and the number of rows in each leaf."""
+    """The ``(vec_id, vector, leaf, row_no)`` rows, their broadcast tree, and the number of rows in each leaf."""
 
     rows: DataFrame
     tree: Broadcast
@@ -89,7 +89,9 @@ class NeighbourIndex:
             for batch in batches:
                 yield batch.append_column("leaf", pa.array(tree.value.leaves_of(to_matrix(batch["vector"]))))
 
-        rows = materialize(usable.mapInArrow(with_leaves, f"{usable.schema.toDDL()}, leaf int"))
+        placed = usable.mapInArrow(with_leaves, f"{usable.schema.toDDL()}, leaf int")
+        # The stored number tells identical rows apart, so that they too can be dealt over several tiles.
+        rows = materialize(placed.withColumn("row_no", F.monotonically_increasing_id()))
         leaf_sizes = np.zeros(tree.value.n_leaves, np.int64)
         for leaf, size in rows.groupBy("leaf").count().collect():
             leaf_sizes[leaf] = size
@@ -160,8 +162,8 @@ class NeighbourIndex:
         n_parts = groups([self.leaf_sizes[start:stop].sum() for start, stop in cells])
         n_lanes = groups([n_visitors.get(cell, 0) for cell in range(len(cells))])
         rows = self.rows.withColumn("cell", integer_table(cell_of_leaf)[F.col("leaf")])
-        row_side = _tiled(rows, "part", n_parts, "lane", n_lanes)
-        query_side = _tiled(visits, "lane", n_lanes, "part", n_parts)
+        row_side = _tiled(rows, "row_no", "part", n_parts, "lane", n_lanes)
+        query_side = _tiled(visits, "vec_id", "lane", n_lanes, "part", n_parts)
         return row_side.cogroup(query_side).applyInArrow(lambda rows, visits: _tile(rows, visits, k), _MATCH_SCHEMA)
 
 
@@ -184,11 +186,11 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _tiled(side: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> GroupedData:
-    """Hash one side of each cell into its own groups, and copy it to every group of the other side."""
+def _tiled(side: DataFrame, unique: str, own: str, n_own: Column, other: str, n_other: Column) -> GroupedData:
+    """Hash one side of each cell into groups by a ``unique`` column, and copy it to every group of the other side."""
     return (
         side.where(n_other > 0)
-        .withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), n_own))
+        .withColumn(own, F.pmod(F.xxhash64(unique), n_own))
         .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
         .groupBy("cell", "part", "lane")
     )

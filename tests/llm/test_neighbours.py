@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.llm import jobs
+from slotcast.llm import jobs, neighbours
 from slotcast.llm.kmeans_tree import KMeansTree
 from slotcast.llm.neighbours import NeighbourIndex
 from slotcast.sources.tables import small_table
@@ -52,6 +52,15 @@ def test_queries_outside_the_calibration_reach_the_recall_with_few_visits_and_sp
     assert [row.vec_id for row in result.where("query_id = 0").orderBy("rank").collect()] == list(range(3, 33, 3))
 
 
+def test_identical_rows_are_dealt_over_tiles_and_each_is_a_candidate(spark, monkeypatch):
+    sides, tiled = [], neighbours._tiled
+    monkeypatch.setattr(neighbours, "_tiled", lambda *arguments: sides.append(tiled(*arguments)) or sides[-1])
+    table = small_table(spark, [(0, [3.0, 4.0]), *[(1, [3.0, 6.0])] * 2000], SCHEMA)
+    found = NeighbourIndex.build(table).search(table.where("vec_id = 0"), tile_rows=100).collect()
+    assert sorted((row.rank, row.vec_id, row.score) for row in found) == [(rank, 1, 2) for rank in range(1, 11)]
+    assert sides[0].count().agg(F.max("count")).first()[0] < 200
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(10, [1e9, 1.0]), (11, [1e9, 2.0]), (11, [1e9, 2.0]), (12, [1e9, 0.0])]
