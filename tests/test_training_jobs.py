@@ -218,6 +218,17 @@ def test_the_next_day_has_every_cell_in_every_slot(finished, data_dir):
     assert np.isfinite(found.prediction).all() and found.prediction.min() >= 0 and found.prediction.corr(usual) > 0.8
 
 
+def test_a_cell_without_road_attributes_is_forecast_and_does_not_show_the_fills(spark, tables, tmp_path):
+    # Made up for the test: a cell of which only the place is known.
+    bare = {**tables["traffic_test"][0], "geohash": "zzzzzz", **dict.fromkeys(serving.ROAD_COLUMNS)}
+    data_dir = write_tables(tmp_path, {"traffic_train": tables["traffic_train"][:200], "traffic_test": [bare]})
+    grid = serving.forecast_next_day_grid(spark, data_dir, budget=TreeBudget(1, 1))
+    found = grid.where("geohash = 'zzzzzz'").toPandas()
+    assert grid.columns == ["geohash", "day_no", "hour", "minute", *serving.ROAD_COLUMNS, "prediction"]
+    assert len(found) == 96 and np.isfinite(found.prediction).all()
+    assert found[list(serving.ROAD_COLUMNS)].isna().all(axis=None)
+
+
 def test_retraining_serves_the_model_that_is_better_on_the_latest_day(spark, finished, data_dir, monkeypatch):
     result, output = finished[serving.retrain_and_promote]
     found, train = result.toPandas().set_index("row_id"), shared_view(data_dir, "labelled").set_index("row_id")
