@@ -1,8 +1,8 @@
 """Chat formatting by prefix-target expansion. No Python runs on the executors.
 
 Every assistant turn becomes an example: all turns up to it are its text, and only that reply is trainable.
-A conversation is rendered once and its examples are cut from that transcript. Their total size grows with the
-square of its length, so those of a long conversation are cut in many tasks.
+Each turn is shuffled and rendered once, and an example joins the first so many of them. The examples' total size
+grows with the square of a conversation's length, so those of a long one are joined in many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.columns import named, shuffle_partitions, whole_text
@@ -52,6 +52,14 @@ class ChatTemplate:
         """The inverse of ``escape``."""
         return F.regexp_replace(text, self._opener_pattern() + r"\\", "$1")
 
+    def header(self, role: Column) -> Column:
+        """What stands before the text of a turn."""
+        return F.concat(F.lit(self.turn_start), self.escape(role), F.lit(self.text_start))
+
+    def render(self, turn: Column) -> Column:
+        """A struct with ``role`` and ``text`` as it stands in an example."""
+        return F.concat(self.header(turn["role"]), self.escape(turn["text"]), F.lit(self.turn_end))
+
     def read_turns(self, formatted: Column) -> Column:
         """Parse an example back into an array of ``(role, text)``."""
 
@@ -83,12 +91,13 @@ def expand_prefixes(
     train_turn_end: bool = False,
     keep_unanswered: bool = False,
 ) -> DataFrame:
-    """One row per turn of ``target_role``: ``conv_id, n_turns, is_last, formatted, loss_start, loss_end``.
+    """One row per turn of ``target_role``: ``conv_id, n_turns, is_last, formatted, loss_start, loss_end, is_spread``.
 
     ``formatted`` holds the first ``n_turns`` turns, and ``is_last`` says that these are all. The loss mask is the
     code points from ``loss_start`` (counted from 0) up to ``loss_end``: the escaped reply, and with
     ``train_turn_end`` its end marker. With ``keep_unanswered``, a conversation that does not end in a reply also
-    gives a last example with an empty mask, so that no turn is lost.
+    gives a last example with an empty mask, so that no turn is lost. ``is_spread`` marks the examples of long
+    conversations; the others stay partitioned by ``conv_id``, so grouping them alone by it needs no shuffle.
 
     A null role or text is empty. Turns with a null number come last, tied ones are ordered by role and text,
     and a repeated row is a turn each time. Rows with a null conversation form one. Nothing is truncated: a
@@ -100,51 +109,55 @@ def expand_prefixes(
         whole_text(role).alias("role"),
         whole_text(text).alias("text"),
     )
-    transcripts = _transcripts(rows, template, target_role, train_turn_end, keep_unanswered)
-    is_long = F.size("examples") > EXAMPLES_PER_BATCH
-    batches = transcripts.where(~is_long).unionByName(_spread(transcripts.where(is_long)))
-    examples = batches.select("conv_id", "transcript", F.inline("examples"))
-    formatted = F.left("transcript", "end").alias("formatted")
-    return examples.select("conv_id", "n_turns", "is_last", formatted, "loss_start", "loss_end")
+    turn = F.struct(F.isnull("order").alias("is_unnumbered"), "order", "role", "text")
+    conversations = rows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.count_if(F.col("role") == target_role).alias("n_replies")
+    )
+    planned = (
+        "conv_id",
+        F.transform("turns", template.render).alias("rendered"),
+        _example_ends(F.col("turns"), target_role, keep_unanswered).alias("examples"),
+    )
+    is_long = F.col("n_replies") > EXAMPLES_PER_BATCH
+    short = conversations.where(~is_long).select(*planned).withColumn("is_spread", F.lit(False))
+    long = _spread(conversations.where(is_long).select(*planned)).withColumn("is_spread", F.lit(True))
 
+    formatted = F.array_join(F.slice("rendered", 1, F.col("n_turns")), "")
+    examples = short.union(long).select("*", F.inline("examples")).withColumn("formatted", formatted)
+    mask = _loss_mask(template, target_role, train_turn_end)
+    return examples.select("conv_id", "n_turns", "is_last", "formatted", *mask, "is_spread")
 
-def _transcripts(
-    rows: DataFrame, template: ChatTemplate, target_role: str, train_turn_end: bool, keep_unanswered: bool
-) -> DataFrame:
-    """Per conversation, all its turns as one text, and in order where each example ends and has its mask."""
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("order"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
-    # Rendering after the shuffle keeps a second copy of each text out of it.
-    escaped = rows.repartition("conv_id").withColumns({"header": header, "body": template.escape(F.col("text"))})
-    placed = escaped.withColumns(
-        {
-            "n_turns": F.row_number().over(in_order),
-            "is_last": F.lead("role").over(in_order).isNull(),
-            "end": F.sum(F.length("header") + F.length("body") + len(template.turn_end)).over(so_far).cast("int"),
-        }
-    )
 
-    is_target, end = F.col("role") == target_role, F.col("end")
-    body_end = end - len(template.turn_end)
-    loss_start = F.when(is_target, body_end - F.length("body")).otherwise(end).alias("loss_start")
-    loss_end = F.when(is_target, end if train_turn_end else body_end).otherwise(end).alias("loss_end")
-    is_example = is_target | (F.col("is_last") & F.lit(keep_unanswered))
-    example = F.when(is_example, F.struct("n_turns", "is_last", "end", loss_start, loss_end))
-    rendered = F.struct("n_turns", F.concat("header", "body", F.lit(template.turn_end)).alias("turn"))
-    return placed.groupBy("conv_id").agg(
-        F.concat_ws("", F.sort_array(F.collect_list(rendered))["turn"]).alias("transcript"),
-        F.sort_array(F.collect_list(example)).alias("examples"),
+def _example_ends(turns: Column, target_role: str, keep_unanswered: bool) -> Column:
+    """In order, ``(n_turns, is_last, is_reply)`` for each turn with which an example ends."""
+
+    def describe(turn: Column, position: Column) -> Column:
+        n_turns, is_reply = position + 1, turn["role"] == target_role
+        is_last = n_turns == F.size(turns)
+        return F.struct(n_turns.alias("n_turns"), is_last.alias("is_last"), is_reply.alias("is_reply"))
+
+    return F.filter(F.transform(turns, describe), lambda end: end["is_reply"] | (end["is_last"] & keep_unanswered))
+
+
+def _loss_mask(template: ChatTemplate, target_role: str, train_turn_end: bool) -> tuple[Column, Column]:
+    """Where the last turn's text starts and ends in ``formatted``; empty, at the very end, if that is no reply."""
+    end, is_reply = F.length("formatted"), F.col("is_reply")
+    last_turn = F.element_at("rendered", F.col("n_turns"))
+    start = end - F.length(last_turn) + F.length(template.header(F.lit(target_role)))
+    stop = end if train_turn_end else end - len(template.turn_end)
+    return (
+        F.when(is_reply, start).otherwise(end).alias("loss_start"),
+        F.when(is_reply, stop).otherwise(end).alias("loss_end"),
     )
 
 
-def _spread(transcripts: DataFrame) -> DataFrame:
-    """Deal the examples out in batches, each with as much of the transcript as it needs."""
+def _spread(conversations: DataFrame) -> DataFrame:
+    """Deal the examples out in batches, each with as many of the rendered turns as it needs."""
     firsts = F.explode(F.sequence(F.lit(1), F.size("examples"), F.lit(EXAMPLES_PER_BATCH)))
     return (
-        transcripts.withColumn("first", firsts)
+        conversations.withColumn("first", firsts)
         .withColumn("examples", F.slice("examples", F.col("first"), EXAMPLES_PER_BATCH))
-        .withColumn("transcript", F.left("transcript", F.element_at("examples", -1)["end"]))
-        .repartition(shuffle_partitions(transcripts), "conv_id", "first")
+        .withColumn("rendered", F.slice("rendered", 1, F.element_at("examples", -1)["n_turns"]))
+        .repartition(shuffle_partitions(conversations), "conv_id", "first")
         .drop("first")
     )

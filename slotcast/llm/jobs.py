@@ -98,6 +98,12 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chat_formatting(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:
     """Format the conversations, and digest per conversation the turns and the trainable text read back from that."""
     examples = chat.expand_prefixes(turns, template, keep_unanswered=True)
+    # Taken apart, only the replies of long conversations are shuffled again.
+    short, long = examples.where("NOT is_spread"), examples.where("is_spread")
+    return _conversation_digests(short, template).union(_conversation_digests(long, template))
+
+
+def _conversation_digests(examples: DataFrame, template: chat.ChatTemplate) -> DataFrame:
     formatted = F.col("formatted")
     target = template.read_target(formatted, F.col("loss_start"), F.col("loss_end"))
     read_back = examples.select(

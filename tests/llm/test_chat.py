@@ -77,6 +77,13 @@ def test_the_examples_of_a_long_conversation_are_cut_in_several_tasks(spark):
     assert len(tasks) == 200 and len(set(tasks)) >= 3
 
 
+def test_the_examples_of_short_conversations_are_grouped_without_another_shuffle(spark):
+    examples = expand_prefixes(small_table(spark, [*LONG_CONVERSATION, *ODD_TURNS], SCHEMA))
+    per_conversation = examples.where("NOT is_spread").groupBy("conv_id").agg(F.max("formatted"))
+    assert physical_plan(per_conversation).count("Exchange") == 1
+    assert {row.conv_id for row in per_conversation.collect()} == {-2, -3, None}
+
+
 def test_the_job_gives_one_example_per_reply(spark):
     n_replies = sum(row["role"] == "assistant" for row in sample_rows("conversations"))
     assert jobs.chat_examples(spark, sample_dir("sf0.001")).count() == n_replies
