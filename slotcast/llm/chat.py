@@ -17,6 +17,8 @@ from slotcast.llm.columns import named, shuffle_partitions, whole_text
 
 EXAMPLES_PER_BATCH = 32
 
+_BACKSLASH = re.escape("\\")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -46,11 +48,12 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Break every control string in a text."""
-        return F.regexp_replace(text, self._opener_pattern(), r"$1\\")
+        openers = re.escape("".join(sorted({control[0] for control in self.controls})))
+        return F.regexp_replace(text, f"[{openers}]{self._inside_control('')}", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
-        return F.regexp_replace(text, self._opener_pattern() + r"\\", "$1")
+        return F.regexp_replace(text, _BACKSLASH + self._inside_control(_BACKSLASH), "")
 
     def header(self, role: Column) -> Column:
         """What stands before the text of a turn."""
@@ -74,9 +77,13 @@ class ChatTemplate:
         """The original text under an example's loss mask."""
         return self.unescape(F.substr(formatted, loss_start + 1, loss_end - loss_start))
 
-    def _opener_pattern(self) -> str:
-        """Matches, as group 1, the first character of a control string with any backslashes after it."""
-        return "(" + "|".join(rf"{re.escape(one[0])}(?=\\*{re.escape(one[1:])})" for one in self.controls) + ")"
+    def _inside_control(self, passed: str) -> str:
+        """Matches, without width, after a control string's first character and ``passed``, before any backslashes.
+
+        It follows one plain character in a pattern, so the alternatives are not tried at every place in a text.
+        """
+        places = (rf"(?<={re.escape(one[0])}{passed})(?=\\*{re.escape(one[1:])})" for one in self.controls)
+        return f"(?:{'|'.join(places)})"
 
 
 def expand_prefixes(
