@@ -118,7 +118,9 @@ class NeighbourIndex:
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("At least one neighbour must be wanted, with a recall above 0 and at most 1.")
         usable = _usable(queries, key, vector).where(F.size("vector") == self.dimension)
-        queries = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+        distinct = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        repeated_keys = self.rows.groupBy("vec_id").agg(F.count("*").alias("n_own")).where("n_own > 1")
+        queries = materialize(distinct.join(repeated_keys, "vec_id", "left").fillna({"n_own": 1}))
         calibration = self._calibrate(_sample(queries, queries.count(), calibration_queries), k, recall)
         log.info("Visiting %d of %d leaves gave recall %.3f", calibration[0], len(self.leaf_sizes), calibration[1])
         nearest = _ranked(self._matches(queries, calibration.n_visits, k, tile_rows), k)
@@ -216,12 +218,13 @@ def _with_visits(
 ) -> Iterator[pa.RecordBatch]:
     sizes, cells = leaf_sizes.tolist(), cell_of_leaf.tolist()
 
-    def visits(query: np.ndarray) -> list[tuple[int, list[int]]]:
+    def visits(query: np.ndarray, n_own: int) -> list[tuple[int, list[int]]]:
+        """Go beyond ``n_visits`` until the leaves hold ``k`` rows besides those with the query's own key."""
         leaves, n_rows = [], 0
         for leaf in tree.value.best_bins_first(query):
             leaves.append(leaf)
             n_rows += sizes[leaf]
-            if len(leaves) >= n_visits and n_rows > k:
+            if len(leaves) >= n_visits and n_rows >= k + n_own:
                 break
         return [(cell, list(members)) for cell, members in groupby(sorted(leaves), cells.__getitem__)]
 
@@ -229,7 +232,8 @@ def _with_visits(
     for batch in batches:
         for first in range(0, len(batch), queries_at_once):
             part = batch.slice(first, queries_at_once)
-            yield part.append_column("visits", pa.array(list(map(visits, to_matrix(part["vector"]))), _VISIT_LIST))
+            planned = list(map(visits, to_matrix(part["vector"]), part["n_own"].to_pylist()))
+            yield part.append_column("visits", pa.array(planned, _VISIT_LIST))
 
 
 def _tile(rows: pa.Table, visits: pa.Table, k: int) -> pa.Table:

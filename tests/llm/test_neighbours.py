@@ -61,6 +61,14 @@ def test_identical_rows_are_dealt_over_tiles_and_each_is_a_candidate(spark, monk
     assert sides[0].count().agg(F.max("count")).first()[0] < 200
 
 
+def test_a_query_whose_leaf_holds_only_its_own_copies_still_gets_all_neighbours(spark):
+    # Tight clusters, in which the other queries are content with one leaf.
+    rows = [(no, [1.0 + no % 12, 1.0]) for no in range(1, 361)] + [(0, [100.0, 1.0])] * 30
+    table = small_table(spark, rows, SCHEMA)
+    found = NeighbourIndex.build(table, leaf_rows=8).search(table).where("query_id = 0").orderBy("rank").collect()
+    assert [(row.vec_id, row.score, row.leaf_visits) for row in found] == [(no, 88, 1) for no in range(11, 120, 12)]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(10, [1e9, 1.0]), (11, [1e9, 2.0]), (11, [1e9, 2.0]), (12, [1e9, 0.0])]
