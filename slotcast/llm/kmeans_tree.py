@@ -42,6 +42,27 @@ class KMeansTree:
 
         return cls(grow(sample), next(leaf_numbers))
 
+    def to_document(self) -> dict:
+        """The tree in values that JSON can hold."""
+
+        def plain(node: _Branch | int) -> dict | int:
+            if isinstance(node, _Branch):
+                return {"centres": node.centres.tolist(), "children": list(map(plain, node.children))}
+            return node
+
+        return {"root": plain(self.root), "n_leaves": self.n_leaves}
+
+    @classmethod
+    def from_document(cls, document: dict) -> KMeansTree:
+        """The inverse of ``to_document``."""
+
+        def restored(node: dict | int) -> _Branch | int:
+            if isinstance(node, dict):
+                return _Branch(np.array(node["centres"]), list(map(restored, node["children"])))
+            return node
+
+        return cls(restored(document["root"]), document["n_leaves"])
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         leaves = np.empty(len(vectors), np.int32)

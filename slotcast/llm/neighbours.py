@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import run_starts, runs_within, to_matrix
 from slotcast.llm.columns import integer_table, named
 from slotcast.llm.kmeans_tree import KMeansTree
 from slotcast.llm.workers import ship_package
-from slotcast.sources.storage import materialize
+from slotcast.sources.storage import drafting, materialize, read_json, write_json
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +127,23 @@ class NeighbourIndex:
         figures = {"leaf_visits": F.lit(calibration.n_visits), "calibrated_recall": F.lit(calibration.recall)}
         return nearest.select("query_id", "rank", "vec_id", "score").withColumns(figures)
 
+    def save(self, folder: str) -> None:
+        """Write the rows and the tree, which then together replace any index that ``folder`` held."""
+        spark = self.rows.sparkSession
+        layout = {"dimension": self.dimension, "leaf_sizes": self.leaf_sizes.tolist()}
+        with drafting(spark, folder) as draft:
+            self.rows.write.parquet(f"{draft}/rows")
+            write_json(spark, f"{draft}/index.json", {**layout, "tree": self.tree.value.to_document()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
+        """Open an index written by ``save``, so that later queries need no new one."""
+        ship_package(spark)
+        saved = read_json(spark, f"{folder}/index.json")
+        tree = spark.sparkContext.broadcast(KMeansTree.from_document(saved["tree"]))
+        leaf_sizes = np.array(saved["leaf_sizes"], np.int64)
+        return cls(spark.read.parquet(f"{folder}/rows"), tree, leaf_sizes, saved["dimension"])
+
     def _calibrate(self, sample: pa.Table, k: int, wanted: float) -> Calibration:
         """Widen the visits until the sample's recall, less two standard errors, is the wanted one."""
         if not len(sample):

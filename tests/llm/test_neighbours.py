@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from slotcast.llm import jobs, neighbours
 from slotcast.llm.kmeans_tree import KMeansTree
 from slotcast.llm.neighbours import NeighbourIndex
+from slotcast.sources.storage import scratch_scope
 from slotcast.sources.tables import small_table
 from tests.helpers import sample_dir
 from tests.llm.made_up_texts import sample_rows
@@ -85,6 +86,18 @@ def test_without_candidates_there_are_no_rows(spark, rows):
     assert NeighbourIndex.build(table).search(table).collect() == []
 
 
+@pytest.mark.parametrize("n_rows", [0, 400])
+def test_a_saved_index_outlives_its_scratch_tables_and_answers_alike(spark, tmp_path, n_rows):
+    table = small_table(spark, list(enumerate(clusters(n_rows).tolist())), SCHEMA)
+    queries = table.where("vec_id % 20 = 0")
+    with scratch_scope(spark):
+        built = NeighbourIndex.build(table, leaf_rows=8, branching=4)
+        built.save(str(tmp_path))
+        wanted = sorted(built.search(queries).collect())
+    assert len(wanted) == n_rows // 2
+    assert sorted(NeighbourIndex.load(spark, str(tmp_path)).search(queries).collect()) == wanted
+
+
 def test_the_traversal_starts_in_the_own_leaf_and_visits_each_once():
     points = clusters(500)
     tree = KMeansTree.fit(points, leaf_rows=8, branching=4, seed=0)
