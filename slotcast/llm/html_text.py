@@ -1,14 +1,16 @@
 """Layout-aware extraction: all visible text of a page, spaced as a browser would show it.
 
 Blocks start a line and paragraphs stand between blank lines. List items get a bullet or their number and a
-hanging indent, preformatted text keeps its white space, and table cells are padded into columns. Visibility
-follows the tags, ``hidden`` and the page's own styles (see ``html_styles``); what a reader can unfold, as in
-``details``, counts as visible. Linked style sheets are not fetched and scripts not run. Nothing is shuffled.
+hanging indent, preformatted text keeps its white space, table cells are padded into columns, and buttons and
+text fields show their value. Visibility follows the tags, ``hidden`` and the page's own styles (see
+``html_styles``); what a reader can unfold, as in ``details``, counts as visible. Linked style sheets are not
+fetched and scripts not run. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.llm.arrays import to_list, to_struct
 from slotcast.llm.columns import whole_text, with_fields
+from slotcast.llm.html_lists import Numbering
 from slotcast.llm.html_styles import Styles
 from slotcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
 from slotcast.llm.workers import map_slices
@@ -33,6 +36,10 @@ _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _INDENTED = ("blockquote", "dd")
 _OWN_LINE = BLOCKS | {"option", "optgroup"}
 
+# The order in which a table shows its row groups, and the types of input that do not show their value.
+_ROW_GROUPS = {"thead": -1, "tbody": 0, "tfoot": 1}
+_MUTE_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
+
 # Limits on padding, never on text: they keep the output of a hostile page in proportion to the page.
 _MAX_INDENT = 64
 _MAX_COLUMN_WIDTH = 80
@@ -42,7 +49,6 @@ _MAX_SPANNED_COLUMNS = 200
 
 _CELL_GAP = 2
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_INTEGER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -181,30 +187,6 @@ def _width(line: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(one) in "WF") for one in line if not unicodedata.combining(one))
 
 
-@dataclass
-class _Numbering:
-    """The next number of an ordered list; an unordered list has none."""
-
-    number: int | None
-    step: int = 1
-
-    @classmethod
-    def of(cls, element: Element) -> _Numbering:
-        if element.tag != "ol":
-            return cls(None)
-        if "reversed" not in element.attributes:
-            return cls(_integer(element, "start", 1))
-        n_items = sum(isinstance(child, Element) and child.tag == "li" for child in element.children)
-        return cls(_integer(element, "start", n_items), -1)
-
-    def marker(self, item: Element) -> str:
-        if self.number is None:
-            return "- "
-        own = _integer(item, "value", self.number)
-        self.number = own + self.step
-        return f"{own}. "
-
-
 class _Context(NamedTuple):
     """What an element inherits."""
 
@@ -213,16 +195,26 @@ class _Context(NamedTuple):
     titles: list[str]
     visible: bool = True
     preformatted: bool = False
-    numbering: _Numbering | None = None
+    numbering: Numbering | None = None
     table: _Table | None = None
 
 
-def _integer(element: Element, attribute: str, default: int) -> int:
-    found = _INTEGER.match(element.attributes.get(attribute, ""))
-    return int(found[1]) if found else default
+def _input_type(element: Element) -> str:
+    return element.attributes.get("type", "text").lower()
+
+
+def _in_reading_order(table: Element) -> Element:
+    """The table with its head first and its foot last, wherever the page states them."""
+
+    def place(child: Element | str) -> int:
+        return _ROW_GROUPS.get(child.tag, 0) if isinstance(child, Element) else 0
+
+    return Element(table.tag, table.attributes, sorted(table.children, key=place))
 
 
 def _is_shown(element: Element, display: str) -> bool:
+    if element.tag == "input" and _input_type(element) == "hidden":
+        return False
     closed = "hidden" in element.attributes or (element.tag == "dialog" and "open" not in element.attributes)
     return element.tag not in _UNSEEN and (display != "none" if display else not closed)
 
@@ -253,24 +245,30 @@ def _lay_out(element: Element, context: _Context) -> Iterator[Iterator]:
     on_grid = table is not None and table.depth <= _MAX_TABLE_DEPTH
     if tag == "br":
         flow.new_line()
+    elif tag == "input":
+        shows_value = context.visible and _input_type(element) not in _MUTE_INPUTS
+        flow.write_words(f" {element.attributes.get('value', '')} " if shows_value else " ")
     elif tag in LISTS:
-        yield from _content(element, context._replace(numbering=_Numbering.of(element)))
+        yield from _content(element, context._replace(numbering=Numbering.of(element)))
     elif tag == "li" and margin:
-        marker = (context.numbering or _Numbering(None)).marker(element)
+        marker = (context.numbering or Numbering()).marker(element)
         yield from _indented(element, context, marker)
     elif tag in _INDENTED and margin:
         yield from _indented(element, context, "  ")
     elif tag == "table":
         inner = _Table(table.depth + 1 if table else 1)
-        yield from _content(element, context._replace(table=inner))
+        yield from _content(_in_reading_order(element), context._replace(table=inner))
         flow.separate(1)
         flow.write_lines("\n".join(inner.lines()))
     elif tag in CELLS and on_grid:
-        cell = table.add_cell(_integer(element, "colspan", 1), _integer(element, "rowspan", 1))
+        cell = table.add_cell(element.integer("colspan", 1), element.integer("rowspan", 1) or sys.maxsize)
         yield from _content(element, context._replace(flow=cell, numbering=None))
     else:
         if tag == "tr" and on_grid:
             table.rows.append([])
+        elif tag in _ROW_GROUPS and on_grid:
+            # No cell reaches beyond its row group; one with a row span of 0 reaches just that far.
+            table.taken_through_row.clear()
         yield from _content(element, context)
     flow.separate(margin)
 

@@ -51,6 +51,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""", re.ASCII)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
+_INTEGER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 
 
 @dataclass(slots=True, eq=False, repr=False)
@@ -61,6 +62,11 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
+    def integer(self, attribute: str, default: int) -> int:
+        """The whole number with which an attribute starts, if it does."""
+        found = _INTEGER.match(self.attributes.get(attribute, ""))
+        return int(found[1]) if found else default
+
 
 class Document(NamedTuple):
     """An element tree, and the texts of the style sheets in it that apply on a screen."""

@@ -33,6 +33,12 @@ PAGES = {
     "<table><tr><td rowspan=2>r<td colspan=2>long cell<td>x<tr><td>a<td>b<td>y": "r  long cell  x\n   a  b       y",
     "<table>stray<tr><td><table><td>a<td>b<tr><td>cc<td>d</table><td>out</table>": "stray\na   b  out\ncc  d",
     "<select><option>a<option>b</select>c": "a\nb\nc",
+    "<ol type=a start=26><li>x<li>y<li type=A>z<li value=0>w</ol>": "z. x\naa. y\nAB. z\n0. w",
+    "<ol type=I><li value=1994>x<li type=i>y<li value=4000>z<li type=?>w": "MCMXCIV. x\nmcmxcv. y\n4000. z\n4001. w",
+    "<table><tfoot><td>sum<td>3<tbody><td>a<td>3<thead><th>item<th>n": "item  n\na     3\nsum   3",
+    "<table><tr><td rowspan=0>r<td>a<tr><td>b<tbody><tr><td>c<td>d": "r  a\n   b\nc  d",
+    "Town:<input value=Oslo><input type=SUBMIT value='Go &amp; see'>now": "Town: Oslo Go & see now",
+    "a<input type=hidden value=no>b<input type=password value=no>c<input value=no style=visibility:hidden>": "ab c",
 }
 # Style sheets, and what each leaves of ``STYLED_BODY``.
 STYLED_BODY = "<body><p class='a b'>one <i id=x class=a>two</i></p><b class=c style='display:inline'>three</b>"
@@ -52,7 +58,7 @@ SHEETS = {
     "#x{display:none} .b>em{display:inline}": "one\n\nthree",
     "body{display:none} }} {display:none}": "one two\n\nthree",
 }
-TAGS = "a b body br caption dd div h1 h2 li ol option p pre select span svg table tbody td th tr ul".split()
+TAGS = "a b body br caption dd div h1 h2 li ol option p pre select span svg table tbody td tfoot th thead tr ul".split()
 
 
 def letters(text):
