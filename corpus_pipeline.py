@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs no more than its own tasks.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. With ``--resume``, a run that was stopped goes on after
+its last finished stage.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm import jobs, repetition, secret_scan, simhash
 from slotcast.llm.columns import unused_name
+from slotcast.llm.progress import Progress
 from slotcast.session import build_session
 from slotcast.sources.storage import output_folder, save_table, scratch_scope
 
@@ -56,13 +58,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, with one table per stage in ``output_dir``; return the last."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents, with one table per stage in ``output_dir``; return the last.
+
+    ``progress.json`` there says how many rows each stage wrote. With ``resume``, the stages that it lists are
+    not run again, unless the documents or labels have changed since.
+    """
     folder = output_folder(spark, output_dir, "corpus")
+    progress = Progress(spark, folder, [f"{sf_dir}/documents.parquet", f"{sf_dir}/labels.parquet"], resume)
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if name not in progress.n_rows:
+            with scratch_scope(spark):
+                progress.finish(name, save_table(stage(spark, docs, sf_dir), f"{folder}/{name}").count())
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
@@ -70,5 +79,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="folder that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a run on the same input finished")
     options = parser.parse_args()
-    run(build_session(), options.data_dir, options.output_dir)
+    run(build_session(), options.data_dir, options.output_dir, options.resume)
