@@ -1,6 +1,9 @@
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.made_up_texts import library_tokenizer, prose
@@ -8,12 +11,16 @@ from tests.llm.made_up_texts import library_tokenizer, prose
 SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "n_chars": "int64", "original": "string", "score": "string"})
 
 
-def run(spark, folder, rows, labels):
-    """The pipeline's result, and the rows that each earlier stage wrote."""
+def write_input(folder, rows, labels):
     records = [{"doc_id": no, "text": text, "n_chars": None if text is None else len(text)} for no, text in rows]
     pq.write_table(pa.Table.from_pylist(records, SCHEMA), folder / "documents.parquet")
     marks = {"doc_id": pa.array(labels.keys(), "int64"), "quality": pa.array(labels.values(), "int32")}
     pq.write_table(pa.table(marks), folder / "labels.parquet")
+
+
+def run(spark, folder, rows, labels):
+    """The pipeline's result, and the rows that each earlier stage wrote."""
+    write_input(folder, rows, labels)
     pieces = corpus_pipeline.run(spark, str(folder), f"{folder}/out").collect()
     stages = [pq.read_table(folder / "out" / name).sort_by("doc_id") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == SCHEMA.names for stage in stages)
@@ -44,3 +51,35 @@ def test_each_stage_takes_out_its_own_cases_and_clean_documents_arrive_whole(spa
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert run(spark, tmp_path, [], {}) == ([], [[]] * 4)
+
+
+def test_a_resumed_run_repeats_only_what_is_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
+    started, failing = [], set()
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if doc_id in failing:
+                raise RuntimeError("stopped for the test")
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def started_and_kept(resume):
+        started.clear()
+        kept = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume).collect()
+        return started, sorted(row.doc_id for row in kept)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    write_input(tmp_path, [(no, "text") for no in range(3)], {})
+    assert started_and_kept(resume=True) == ([1, 2], [0])
+    assert started_and_kept(resume=True) == ([], [0])
+
+    write_input(tmp_path, [(no, "text") for no in range(4)], {})
+    failing.add(2)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        started_and_kept(resume=True)
+    failing.clear()
+    assert started_and_kept(resume=True) == ([2], [0, 3])
+    assert json.loads((tmp_path / "out/progress.json").read_text())["n_rows"] == {"without_1": 3, "without_2": 2}
+    assert started_and_kept(resume=False) == ([1, 2], [0, 3])
