@@ -192,6 +192,14 @@ def test_corrections_neither_read_nor_rewrite_the_partitions_between_them(reopen
     assert sorted(reopen().read().collect()) == sorted(wanted.values())
 
 
+def test_the_files_of_a_write_follow_the_size_of_each_partition_and_not_the_tasks(spark, tmp_path, reopen):
+    busy, quiet = spark.range(0, 120_000, 1, 6), spark.range(2**22, 2**22 + 60, 1, 6)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        reopen().append(busy.union(quiet).selectExpr("id", "1 AS sent", "md5(string(id)) AS value"))
+    n_busy, n_quiet = (len(list(tmp_path.glob(f"rows/*/_range={no}/*.parquet"))) for no in (0, 1))
+    assert n_busy > 1 and n_quiet == 1 and reopen().read().count() == 120_060
+
+
 def test_many_folders_are_compacted_without_changing_rows_or_changes(reopen, upsert, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
     for sent in (1, 2, 3):
