@@ -2,34 +2,14 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import slotcast
 from slotcast.llm.arrays import slices
-from slotcast.sources.storage import scratch_file
-
-_ARCHIVE_NAME = "slotcast-modules.zip"
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package without having it installed. It is sent once per application."""
-    with _shipping:
-        if any(path.endswith(_ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
-            return
-        root, content = Path(slotcast.__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in root.rglob("*.py"):
-                archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        spark.sparkContext.addPyFile(scratch_file(spark, _ARCHIVE_NAME, content.getvalue()))
+from slotcast.sources.shipping import ship_package
 
 
 def map_slices(spark: SparkSession, values: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
