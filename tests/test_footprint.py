@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from slotcast.models.cross_validation import FIT_BYTES_SETTING, cached_for_fitting, fit_fold_models, training_rows
 from slotcast.models.learners import Boosting
-from tests.helpers import physical_plan, settings, watching_writes
+from slotcast.plans import serving
+from tests.helpers import physical_plan, sample_dir, settings, watching_writes
 
 NO_ROOM = {FIT_BYTES_SETTING: 1}
 STUMP = Boosting(rate=0.1, max_depth=1, trees=1)
@@ -53,3 +54,18 @@ def test_model_input_is_stored_by_column_and_cached_in_single_precision(table):
     with cached_for_fitting(rows, STUMP) as cached:
         assert "Project" in physical_plan(cached).split("InMemoryTableScan")[0]
         assert cached.orderBy(F.col("row_id")).collect() == rows.orderBy(F.col("row_id")).collect()
+
+
+def test_retraining_starts_on_the_new_model_after_the_old_when_room_is_short(spark, monkeypatch, tmp_path):
+    events = []
+
+    def stopped_fit(*_):
+        events.append("start")
+        time.sleep(0.5)
+        events.append("end")
+        raise InterruptedError
+
+    monkeypatch.setattr(serving.Forecaster, "fit_without_folds", stopped_fit)
+    with settings(spark, NO_ROOM), pytest.raises(InterruptedError):
+        serving.retrain_and_promote(spark, sample_dir("sf0.001"), str(tmp_path))
+    assert events[:2] == ["start", "end"]
