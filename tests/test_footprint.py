@@ -6,9 +6,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from slotcast.features.recipe import FEATURES
 from slotcast.models.cross_validation import FIT_BYTES_SETTING, cached_for_fitting, fit_fold_models, training_rows
 from slotcast.models.learners import Boosting
-from slotcast.plans import serving
+from slotcast.plans import serving, validation
 from tests.helpers import physical_plan, sample_dir, settings, watching_writes
 
 NO_ROOM = {FIT_BYTES_SETTING: 1}
@@ -20,6 +21,11 @@ def table(spark):
     return spark.range(200).selectExpr("1 AS is_train", "id AS row_id", "id / 7 AS demand", "id / 3 AS x")
 
 
+@pytest.fixture(scope="module")
+def wide_table(table):
+    return table.selectExpr("*", *(f"row_id % 3 AS {name}" for name in FEATURES))
+
+
 @pytest.fixture
 def overlaps(monkeypatch):
     """For each boosting fit, how many were running when it began, itself included."""
@@ -69,3 +75,11 @@ def test_retraining_starts_on_the_new_model_after_the_old_when_room_is_short(spa
     with settings(spark, NO_ROOM), pytest.raises(InterruptedError):
         serving.retrain_and_promote(spark, sample_dir("sf0.001"), str(tmp_path))
     assert events[:2] == ["start", "end"]
+
+
+def test_the_ablations_nine_fits_take_turns_when_room_is_short(spark, wide_table, overlaps, monkeypatch):
+    rows = training_rows(wide_table, FEATURES)
+    monkeypatch.setattr(validation, "_split_off_last_day", lambda *_: (rows, rows, 1))
+    with settings(spark, NO_ROOM):
+        assert validation.feature_group_ablation(spark, "unread").count() == 9
+    assert overlaps == [1] * 9
