@@ -6,9 +6,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from slotcast.features.model import FeatureModel
 from slotcast.features.recipe import FEATURES
 from slotcast.models.cross_validation import FIT_BYTES_SETTING, cached_for_fitting, fit_fold_models, training_rows
 from slotcast.models.learners import Boosting
+from slotcast.operators import skew
+from slotcast.operators.target import TargetStatistics
 from slotcast.plans import serving, validation
 from tests.helpers import physical_plan, sample_dir, settings, watching_writes
 
@@ -43,6 +46,28 @@ def overlaps(monkeypatch):
     return seen
 
 
+@pytest.fixture(scope="module")
+def readings(spark):
+    """Made-up readings of 500 cells, in the order of time."""
+    columns = "id AS row_id", "string(id % 500) AS geohash", "1 AS day_no", "concat(id div 500, ':0') AS clock"
+    return spark.range(6000).selectExpr(*columns, "id / 7 AS demand")
+
+
+@pytest.fixture
+def cells_by_task(monkeypatch):
+    """The cells that each task sees when demand statistics are fitted, with 1,000 readings to a task."""
+    seen, fit_for = [], TargetStatistics.fit_for
+
+    def watched(rows, *arguments, **options):
+        by_task = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.collect_set("geohash"))
+        seen.extend(cells for _, cells in by_task.collect())
+        return fit_for(rows, *arguments, **options)
+
+    monkeypatch.setattr(skew, "CLUSTER_ROWS", 1000)
+    monkeypatch.setattr(TargetStatistics, "fit_for", watched)
+    return seen
+
+
 def test_fold_models_take_turns_only_when_room_is_short(spark, table, overlaps):
     rows = training_rows(table, ["x"], n_folds=3)
     with settings(spark, NO_ROOM):
@@ -83,3 +108,17 @@ def test_the_ablations_nine_fits_take_turns_when_room_is_short(spark, wide_table
     with settings(spark, NO_ROOM):
         assert validation.feature_group_ablation(spark, "unread").count() == 9
     assert overlaps == [1] * 9
+
+
+def test_features_are_fitted_in_bounded_tasks_that_hold_whole_cells(spark, readings, cells_by_task):
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    FeatureModel.fit(readings, ["geo_hour_demand_mean"])
+    assert len(cells_by_task) == 6 and sum(map(len, cells_by_task)) == 500
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
+def test_clustering_spreads_a_cell_with_a_third_of_the_rows(readings, monkeypatch):
+    monkeypatch.setattr(skew, "CLUSTER_ROWS", 500)
+    rows = skew.clustered(readings.withColumn("geohash", F.expr("if(row_id % 3 = 0, NULL, geohash)")), "geohash")
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 1000
