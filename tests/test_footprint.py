@@ -2,13 +2,21 @@
 
 import threading
 import time
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from slotcast.features.model import FeatureModel
 from slotcast.features.recipe import FEATURES
-from slotcast.models.cross_validation import FIT_BYTES_SETTING, cached_for_fitting, fit_fold_models, training_rows
+from slotcast.models.cross_validation import (
+    FIT_BYTES_SETTING,
+    cached_for_fitting,
+    cross_validate_leak_free,
+    fit_fold_models,
+    training_rows,
+)
 from slotcast.models.learners import Boosting
 from slotcast.operators import skew
 from slotcast.operators.target import TargetStatistics
@@ -122,3 +130,15 @@ def test_clustering_spreads_a_cell_with_a_third_of_the_rows(readings, monkeypatc
     rows = skew.clustered(readings.withColumn("geohash", F.expr("if(row_id % 3 = 0, NULL, geohash)")), "geohash")
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6000 and max(sizes) < 1000
+
+
+def test_leak_free_views_are_stored_one_at_a_time_when_room_is_short(spark, wide_table, overlaps, tmp_path):
+    def n_views():
+        files = tmp_path.rglob("*.parquet")
+        return len({file.parent for file in files if len(pq.read_schema(file)) > len(FEATURES)})
+
+    held = []
+    with settings(spark, NO_ROOM), patch("slotcast.sources.storage.shared_folder", return_value=str(tmp_path)):
+        with watching_writes(lambda rows: "stump" in rows.columns and held.append(n_views())):
+            _, predictions = cross_validate_leak_free(wide_table, FEATURES, {"stump": STUMP}, n_folds=2)
+    assert overlaps == [1, 1] and held == [1, 1, 0] and predictions.count() == 200
