@@ -142,3 +142,17 @@ def test_leak_free_views_are_stored_one_at_a_time_when_room_is_short(spark, wide
         with watching_writes(lambda rows: "stump" in rows.columns and held.append(n_views())):
             _, predictions = cross_validate_leak_free(wide_table, FEATURES, {"stump": STUMP}, n_folds=2)
     assert overlaps == [1, 1] and held == [1, 1, 0] and predictions.count() == 200
+
+
+def stored_types(job, spark, monkeypatch):
+    """The column types of all tables that a job stores when it has only two features."""
+    features, fit, stored = ("hour", "minute"), FeatureModel.fit, []
+    monkeypatch.setattr(validation, "FEATURES", features)
+    monkeypatch.setattr(FeatureModel, "fit", lambda rows: fit(rows, features))
+    with watching_writes(stored.append):
+        job(spark, sample_dir("sf0.001"))
+    return {kind for written in stored for _, kind in written.dtypes}
+
+
+def test_drift_stores_a_column_per_feature(spark, monkeypatch):
+    assert stored_types(validation.feature_drift, spark, monkeypatch) == {"double"}
