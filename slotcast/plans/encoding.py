@@ -13,8 +13,9 @@ from slotcast.operators.folds import lend_to_other_folds, with_fold
 from slotcast.operators.groupings import GROUP_KEYS, stack_groupings
 from slotcast.operators.impute import fill_modes, fit_modes
 from slotcast.operators.metrics import label_moments, r2_from_moments
+from slotcast.operators.skew import clustered
 from slotcast.operators.target import TargetStatistics, describe_groups
-from slotcast.sources.storage import materialize, output_folder
+from slotcast.sources.storage import materialize, output_folder, task_per_file
 from slotcast.sources.tables import read_messages, read_readings, read_table, small_table, spread
 
 # So many registers estimate a distinct count to about 0.8%.
@@ -88,9 +89,11 @@ def out_of_fold_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     encodings = {
         name: encoding for name, encoding in recipe.TARGET_FEATURES.items() if encoding.grouping in ("geo", "geo_hour")
     }
-    train = with_fold(recipe.prepare(spread(read_table(spark, data_dir, "traffic_train"))))
+    raw = read_table(spark, data_dir, "traffic_train").select("row_id", "geohash", "day_no", "clock", "demand")
+    train = with_fold(recipe.prepare(clustered(raw, "geohash")))
     train = materialize(train.select("row_id", "fold", "geohash", "hour", "demand"))
-    statistics = TargetStatistics.fit_for(lend_to_other_folds(train), recipe.GROUPINGS, encodings, within=["fold"])
+    with task_per_file(train):
+        statistics = TargetStatistics.fit_for(lend_to_other_folds(train), recipe.GROUPINGS, encodings, within=["fold"])
     return statistics.encode(train, encodings).select("row_id", "fold", *encodings)
 
 

@@ -20,7 +20,7 @@ from slotcast.models.cross_validation import (
 from slotcast.models.learners import Boosting
 from slotcast.operators import skew
 from slotcast.operators.target import TargetStatistics
-from slotcast.plans import serving, validation
+from slotcast.plans import encoding, serving, validation
 from tests.helpers import physical_plan, sample_dir, settings, watching_writes
 
 NO_ROOM = {FIT_BYTES_SETTING: 1}
@@ -156,3 +156,9 @@ def stored_types(job, spark, monkeypatch):
 
 def test_drift_stores_a_column_per_feature(spark, monkeypatch):
     assert stored_types(validation.feature_drift, spark, monkeypatch) == {"double"}
+
+
+def test_out_of_fold_statistics_are_fitted_in_tasks_that_hold_whole_cells(spark, readings, cells_by_task, tmp_path):
+    readings.write.parquet(f"{tmp_path}/traffic_train.parquet")
+    assert encoding.out_of_fold_encodings(spark, str(tmp_path)).count() == 6000
+    assert len(cells_by_task) == 6 and sum(map(len, cells_by_task)) == 500
