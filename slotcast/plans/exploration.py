@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast.features import recipe
 from slotcast.features.model import FeatureModel
-from slotcast.features.tables import feature_table, pack_features
+from slotcast.features.tables import feature_table, store_packed
 from slotcast.functions.clock import is_hour_of_day, quarter_hour_slot
 from slotcast.functions.numeric import finite
 from slotcast.models.effects import two_way_effects
@@ -20,7 +20,7 @@ from slotcast.operators.groupings import by_category, stack_groupings
 from slotcast.operators.metrics import best_first
 from slotcast.operators.quantiles import approximate_quantile, exact_quantiles
 from slotcast.session import concurrently
-from slotcast.sources.storage import materialize, output_folder, save_table
+from slotcast.sources.storage import output_folder, save_table
 from slotcast.sources.tables import read_readings, read_table, small_table, spread
 
 NUMERIC_COLUMNS = ("demand", "day_no", "hour", "minute", "lanes", "temperature")
@@ -133,7 +133,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     model = FeatureModel.fit(readings)
     table = feature_table(model, recipe.with_label(readings))
     names = ["demand", *model.features]
-    return correlation_matrix(materialize(pack_features(table, names, [])), "features", names)
+    return correlation_matrix(store_packed(table, names, []), "features", names)
 
 
 def slot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

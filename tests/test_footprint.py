@@ -20,7 +20,7 @@ from slotcast.models.cross_validation import (
 from slotcast.models.learners import Boosting
 from slotcast.operators import skew
 from slotcast.operators.target import TargetStatistics
-from slotcast.plans import encoding, serving, validation
+from slotcast.plans import encoding, exploration, serving, validation
 from tests.helpers import physical_plan, sample_dir, settings, watching_writes
 
 NO_ROOM = {FIT_BYTES_SETTING: 1}
@@ -162,3 +162,7 @@ def test_out_of_fold_statistics_are_fitted_in_tasks_that_hold_whole_cells(spark,
     readings.write.parquet(f"{tmp_path}/traffic_train.parquet")
     assert encoding.out_of_fold_encodings(spark, str(tmp_path)).count() == 6000
     assert len(cells_by_task) == 6 and sum(map(len, cells_by_task)) == 500
+
+
+def test_correlations_store_a_column_per_feature(spark, monkeypatch):
+    assert stored_types(exploration.feature_correlations, spark, monkeypatch) == {"double"}
