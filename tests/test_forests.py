@@ -57,6 +57,14 @@ def test_trees_depend_neither_on_batches_nor_on_where_they_grow_and_can_be_saved
     assert sum(row.importance for row in ranking) == (model.blocks[0].n_nodes - 2) / 2
 
 
+def test_features_reach_the_workers_in_single_precision_and_neighbouring_values_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(learners, "MAX_MLLIB_FOREST_ROWS", 0)
+    table = spark.range(40, numPartitions=2).selectExpr("id", "1 + id % 4 * pow(2, -23) AS x", "id % 4 AS demand")
+    rows = model_input(table, ["x"], ["id", "demand"])
+    assert rows.select(forests._feature_array()).dtypes[0][1] == "array<float>"
+    assert list(predictions(Forest(max_depth=2, min_leaf_rows=2, trees=1).fit(rows), rows)) == [0, 1, 2, 3] * 10
+
+
 def test_nodes_try_the_square_root_of_the_features_each_equally_often():
     tried = Splitter(seed=42, max_depth=20, min_leaf_rows=2, n_features=75, n_bins=32).tried(np.arange(1, 50_001))
     assert tried.shape == (50_000, 9) and np.diff(np.sort(tried)).all()
