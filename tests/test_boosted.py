@@ -49,3 +49,18 @@ def test_fold_models_share_one_binned_copy_and_equal_those_of_mllib(spark, rows,
     gains = [models.models["boost"][0].blocks[0].model().trees[0].featureImportances for models in (found, wanted)]
     assert gains[0].toArray() == pytest.approx(gains[1].toArray())
     assert spark._jsc.getPersistentRDDs().size() <= n_cached
+
+
+def test_sampled_trees_take_their_shares_however_the_rows_are_laid_out_stored_and_summed(rows, monkeypatch):
+    count_as_many(monkeypatch)
+    sampled = {"boost": replace(SHALLOW, max_depth=2, row_share=0.8, feature_share=0.5)}
+    models = fit_fold_models(rows, sampled, n_folds=2)
+    path = models.models["boost"][0].blocks[0].stored(rows.sparkSession).source
+    roots = rows.sparkSession.read.parquet(f"{path}/data").where("nodeData.id = 0").select("nodeData.rawCount")
+    sizes = {size for (size,) in roots.collect()}
+    assert list(sizes) == pytest.approx([0.8 * rows.where(F.col("fold") != 0).count()] * 3, rel=0.05)
+
+    monkeypatch.setattr(boosted, "ROUNDS_PER_STORE", 1)
+    monkeypatch.setattr(boosted, "MAX_COLLECTED_BYTES", 0)
+    again = fit_fold_models(rows.repartition(5), sampled, n_folds=2)
+    assert predictions(again, rows) == pytest.approx(predictions(models, rows), abs=1e-12)
