@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from slotcast.models import boosted, cross_validation, learners
-from slotcast.models.cross_validation import fit_fold_models, training_rows
+from slotcast.models.cross_validation import FoldModels, fit_fold_models, training_rows
 from slotcast.models.learners import Boosting
 
 FEATURES = ["x", "y", "z", "constant"]
@@ -64,3 +64,16 @@ def test_sampled_trees_take_their_shares_however_the_rows_are_laid_out_stored_an
     monkeypatch.setattr(boosted, "MAX_COLLECTED_BYTES", 0)
     again = fit_fold_models(rows.repartition(5), sampled, n_folds=2)
     assert predictions(again, rows) == pytest.approx(predictions(models, rows), abs=1e-12)
+
+
+@pytest.fixture(scope="module")
+def fold_models(table):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        count_as_many(monkeypatch)
+        arrays = cross_validation.training_arrays(table, FEATURES, n_folds=2)
+        return fit_fold_models(arrays, {"boost": replace(SHALLOW, trees=2)}, n_folds=2)
+
+
+def test_models_from_binned_rows_score_alike_after_saving_and_loading(spark, rows, fold_models, tmp_path):
+    fold_models.save(spark, str(tmp_path))
+    assert (predictions(FoldModels.load(spark, str(tmp_path)), rows) == predictions(fold_models, rows)).all()
