@@ -77,3 +77,12 @@ def fold_models(table):
 def test_models_from_binned_rows_score_alike_after_saving_and_loading(spark, rows, fold_models, tmp_path):
     fold_models.save(spark, str(tmp_path))
     assert (predictions(FoldModels.load(spark, str(tmp_path)), rows) == predictions(fold_models, rows)).all()
+
+
+def test_models_from_binned_rows_score_a_stream_as_they_do_a_batch(spark, rows, fold_models, tmp_path):
+    rows.write.parquet(f"{tmp_path}/arriving")
+    scored = fold_models.predict(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/arriving"))
+    writer = scored.writeStream.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
+    assert writer.start(f"{tmp_path}/scored").awaitTermination(300)
+    found = spark.read.parquet(f"{tmp_path}/scored").toArrow().sort_by("row_id")
+    assert found["boost"].to_pylist() == predictions(fold_models, rows)[0].tolist()
