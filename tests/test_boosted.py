@@ -7,9 +7,12 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from slotcast.features.model import FeatureModel
 from slotcast.models import boosted, cross_validation, learners
 from slotcast.models.cross_validation import FoldModels, fit_fold_models, training_rows
-from slotcast.models.learners import Boosting
+from slotcast.models.learners import Boosting, TreeBudget
+from slotcast.plans import serving
+from tests.helpers import sample_dir
 
 FEATURES = ["x", "y", "z", "constant"]
 SHALLOW = Boosting(rate=0.3, max_depth=3, min_leaf_rows=150, trees=3)
@@ -86,3 +89,12 @@ def test_models_from_binned_rows_score_a_stream_as_they_do_a_batch(spark, rows,
     assert writer.start(f"{tmp_path}/scored").awaitTermination(300)
     found = spark.read.parquet(f"{tmp_path}/scored").toArrow().sort_by("row_id")
     assert found["boost"].to_pylist() == predictions(fold_models, rows)[0].tolist()
+
+
+def test_the_next_day_is_forecast_by_models_that_shared_their_rows(spark, monkeypatch, tmp_path):
+    count_as_many(monkeypatch)
+    fit = FeatureModel.fit
+    monkeypatch.setattr(FeatureModel, "fit", lambda readings: fit(readings, ["geo_hour_demand_mean"]))
+    grid = serving.forecast_next_day_grid(spark, sample_dir("sf0.001"), str(tmp_path), TreeBudget(1, 0)).toPandas()
+    assert set(grid.groupby("geohash").size()) == {96} and (grid.prediction >= 0).all()
+    assert grid.groupby(["geohash", "hour"]).prediction.nunique().max() == 1 < grid.prediction.nunique()
