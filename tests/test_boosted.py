@@ -98,3 +98,13 @@ def test_the_next_day_is_forecast_by_models_that_shared_their_rows(spark, monkey
     grid = serving.forecast_next_day_grid(spark, sample_dir("sf0.001"), str(tmp_path), TreeBudget(1, 0)).toPandas()
     assert set(grid.groupby("geohash").size()) == {96} and (grid.prediction >= 0).all()
     assert grid.groupby(["geohash", "hour"]).prediction.nunique().max() == 1 < grid.prediction.nunique()
+
+
+def test_a_single_fit_makes_no_copy_of_the_rows_but_the_binned_one(rows, monkeypatch):
+    def forecast(model):
+        return model.transform(rows).select("row_id", "prediction").toArrow().sort_by("row_id")[1].to_numpy()
+
+    wanted = forecast(SHALLOW.fit(rows))
+    count_as_many(monkeypatch)
+    with cross_validation.cached_for_fitting(rows, SHALLOW) as passed_on:
+        assert passed_on is rows and forecast(SHALLOW.fit(passed_on)) == pytest.approx(wanted, abs=1e-12)
