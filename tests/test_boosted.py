@@ -108,3 +108,9 @@ def test_a_single_fit_makes_no_copy_of_the_rows_but_the_binned_one(rows, monkeyp
     count_as_many(monkeypatch)
     with cross_validation.cached_for_fitting(rows, SHALLOW) as passed_on:
         assert passed_on is rows and forecast(SHALLOW.fit(passed_on)) == pytest.approx(wanted, abs=1e-12)
+
+
+def test_importance_counts_every_split_of_trees_from_binned_rows(spark, fold_models):
+    model = fold_models.models["boost"][-1]
+    ranking = {row.feature: row.importance for row in model.top_features(spark, FEATURES).collect()}
+    assert ranking["x"] > ranking["constant"] == 0 and sum(ranking.values()) == (model.blocks[0].n_nodes - 2) / 2
