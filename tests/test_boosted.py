@@ -114,3 +114,13 @@ def test_importance_counts_every_split_of_trees_from_binned_rows(spark, fold_mod
     model = fold_models.models["boost"][-1]
     ranking = {row.feature: row.importance for row in model.top_features(spark, FEATURES).collect()}
     assert ranking["x"] > ranking["constant"] == 0 and sum(ranking.values()) == (model.blocks[0].n_nodes - 2) / 2
+
+
+def test_error_curves_come_from_the_fit_and_end_where_those_of_mllib_do(rows, monkeypatch):
+    hasty = Boosting(rate=2.5, max_depth=1, patience=2, trees=20)
+    halves = rows.where("fold = 0"), rows.where("fold = 1")
+    wanted_model, *wanted = hasty.fit_with_errors(*halves)
+    count_as_many(monkeypatch)
+    model, *found = hasty.fit_with_errors(*halves)
+    assert np.array(found) == pytest.approx(np.array(wanted), abs=1e-12)
+    assert model.getNumTrees == wanted_model.getNumTrees == len(found[1]) - hasty.patience
