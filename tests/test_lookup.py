@@ -1,3 +1,6 @@
+from dataclasses import replace
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +99,27 @@ def test_keeping_by_key(spark, squares):
 def test_salts_follow_a_keys_share_of_the_tasks_without_a_limit(spark):
     salts = spark.range(3).selectExpr(salt_count("id", {1: 1 / 3, 2: 1e-5}, n_tasks=100_000))
     assert [row[0] for row in salts.collect()] == [1, 2**21, 32]
+
+
+@pytest.mark.parametrize("max_probe_rows", [0, N_ROWS])
+def test_several_tables_with_one_first_key_take_one_join_and_give_the_same_rows(spark, monkeypatch, max_probe_rows):
+    def listed(keys, schema, name):
+        table = small_table(spark, [(*key, at) for at, key in enumerate(keys)], f"{schema}, {name} int")
+        return Lookup.of_stored(table, table.columns[:-1])
+
+    cells, hours, kinds = ["a", "", "nan", None], [1, 10, None], ["x", "", "nan", None]
+    lookups = [
+        listed(product(cells), "cell string", "by_cell"),
+        listed(product(cells, hours), "cell string, hour int", "by_hour"),
+        listed(product(cells[:3], kinds), "cell string, kind string", "by_kind"),
+        replace(listed(product(cells[:3], ["1", "nan"]), "cell string, hour string", "spelled"), spells_nulls=True),
+    ]
+    keys = [*product([*cells, "new"], [*hours, 5], [*kinds, "new"]), *[("a", 1, "x")] * 200]
+    rows = small_table(spark, [(at, *key) for at, key in enumerate(keys)], "id int, cell string, hour int, kind string")
+    wanted = lookup_join(rows, lookups).toArrow().sort_by("id")
+    monkeypatch.setattr(lookup, "MAX_PROBE_ROWS", max_probe_rows)
+    with settings(spark, NO_BROADCAST):
+        joined = lookup_join(rows, lookups)
+        assert physical_plan(joined).count("SortMergeJoin") == 1
+        assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+        assert joined.toArrow().sort_by("id").equals(wanted)
