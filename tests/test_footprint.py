@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast.features.model import FeatureModel
 from slotcast.features.recipe import FEATURES
+from slotcast.features.tables import feature_table
 from slotcast.models.cross_validation import (
     FIT_BYTES_SETTING,
     cached_for_fitting,
@@ -19,6 +20,7 @@ from slotcast.models.cross_validation import (
 )
 from slotcast.models.learners import Boosting
 from slotcast.operators import skew
+from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING
 from slotcast.operators.target import TargetStatistics
 from slotcast.plans import encoding, exploration, serving, validation
 from tests.helpers import physical_plan, sample_dir, settings, watching_writes
@@ -166,3 +168,10 @@ def test_out_of_fold_statistics_are_fitted_in_tasks_that_hold_whole_cells(spark,
 
 def test_correlations_store_a_column_per_feature(spark, monkeypatch):
     assert stored_types(exploration.feature_correlations, spark, monkeypatch) == {"double"}
+
+
+def test_readings_are_not_dealt_out_before_a_lookup_that_shuffles_them(spark, readings):
+    model, tagged = FeatureModel.fit(readings, ["geo_demand_mean"]), readings.withColumn("is_train", F.lit(1))
+    assert "RoundRobinPartitioning" in physical_plan(feature_table(model, tagged))
+    with settings(spark, {BROADCAST_BUDGET_SETTING: 0}):
+        assert "RoundRobinPartitioning" not in physical_plan(feature_table(model, tagged))
