@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.features.model import FeatureModel
 from slotcast.models import boosted, cross_validation, learners
 from slotcast.models.cross_validation import FoldModels, fit_fold_models, training_rows
-from slotcast.models.learners import Boosting, TreeBudget
+from slotcast.models.learners import Boosting, Forest, TreeBudget
 from slotcast.plans import serving
 from tests.helpers import sample_dir
 
@@ -124,3 +124,17 @@ def test_error_curves_come_from_the_fit_and_end_where_those_of_mllib_do(rows, mo
     model, *found = hasty.fit_with_errors(*halves)
     assert np.array(found) == pytest.approx(np.array(wanted), abs=1e-12)
     assert model.getNumTrees == wanted_model.getNumTrees == len(found[1]) - hasty.patience
+
+
+def test_several_boosted_learners_take_no_more_scans_than_the_deepest_alone(rows, monkeypatch):
+    chosen = {
+        "deep": replace(SHALLOW, max_depth=2, trees=2),
+        "forest": Forest(max_depth=2, min_leaf_rows=2, trees=1),
+        "stump": replace(SHALLOW, max_depth=1, trees=1),
+    }
+    wanted = predictions(fit_fold_models(rows, chosen, n_folds=2), rows)
+    count_as_many(monkeypatch)
+    scans, scan = [], boosted._histograms
+    monkeypatch.setattr(boosted, "_histograms", lambda *given: scans.append(len(given[1])) or scan(*given))
+    assert predictions(fit_fold_models(rows, chosen, n_folds=2), rows) == pytest.approx(wanted, abs=1e-12)
+    assert scans == [4, 2, 2, 2]
