@@ -117,8 +117,9 @@ def test_importance_counts_every_split_of_trees_from_binned_rows(spark, fold_mod
 
 
 def test_error_curves_come_from_the_fit_and_end_where_those_of_mllib_do(rows, monkeypatch):
-    hasty = Boosting(rate=2.5, max_depth=1, patience=2, trees=20)
-    halves = rows.where("fold = 0"), rows.where("fold = 1")
+    hasty = Boosting(rate=0.3, max_depth=1, patience=2, trees=20)
+    # The held-out labels run against the fitted ones, so that later rounds make their error worse.
+    halves = rows.where("fold = 0"), rows.where("fold = 1").withColumn("demand", 3 - F.col("demand"))
     wanted_model, *wanted = hasty.fit_with_errors(*halves)
     count_as_many(monkeypatch)
     model, *found = hasty.fit_with_errors(*halves)

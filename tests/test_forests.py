@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from slotcast.models import forests, learners, trees
-from slotcast.models.cross_validation import model_input
+from slotcast.models.cross_validation import fit_fold_models, model_input, training_arrays
 from slotcast.models.learners import Forest
 from slotcast.models.splitting import Splitter
 from slotcast.models.trees import TreeModel, add_predictions
@@ -74,3 +74,13 @@ def test_nodes_try_the_square_root_of_the_features_each_equally_often():
 def test_equal_labels_are_not_split():
     splitter = Splitter(seed=42, max_depth=20, min_leaf_rows=2, n_features=1, n_bins=32)
     assert len(splitter.subtree(1, (np.arange(999) % 32).astype(np.uint8)[:, None], np.full(999, 0.1))) == 1
+
+
+def test_fold_forests_bin_their_rows_without_making_vectors_of_them(spark, monkeypatch):
+    monkeypatch.setattr(learners, "MAX_MLLIB_FOREST_ROWS", 0)
+    table = spark.range(200).selectExpr("1 AS is_train", "id AS row_id", "id", "id % 2 AS x", "id % 2 AS demand")
+    with monkeypatch.context() as patch:
+        patch.setattr(forests, "vector_to_array", lambda *_: pytest.fail("the features went through a vector"))
+        forest = Forest(max_depth=1, min_leaf_rows=2, trees=1)
+        fitted = fit_fold_models(training_arrays(table, ["x"], n_folds=2), {"forest": forest}, n_folds=2)
+    assert list(predictions(fitted.models["forest"][0], model_input(table, ["x"], ["id"]))) == [0, 1] * 100
