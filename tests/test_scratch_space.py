@@ -13,6 +13,7 @@ from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING
 from slotcast.plans import training
 from slotcast.sources import storage
 from slotcast.sources.tables import read_readings
+from slotcast.streaming.jobs import stream_model_scoring
 from tests.helpers import assert_same_table, settings
 
 FEATURES = ("geo_hour_demand_mean",)
@@ -119,3 +120,11 @@ def test_cross_validation_joins_in_parts_and_keeps_no_model_input(spark, data_di
         predictions = training.boost_sampled_cv(spark, data_dir, budget=ONE_TREE)
     assert max(joined) < sum(joined) == predictions.count() == N_TRAIN + N_TEST
     assert stored_rows(scratch, "day_no") == stored_rows(scratch, "_feature_0") == 0
+
+
+def test_a_stream_is_scored_in_parts_and_leaves_no_scratch(spark, data_dir, scratch, one_feature, joined, tmp_path):
+    with in_halves(spark, N_TRAIN + N_TEST):
+        forecasts = stream_model_scoring(spark, data_dir, str(tmp_path / "stream"), budget=ONE_TREE)
+    assert max(joined) < N_TRAIN == sum(joined[:2]) and sum(joined[2:]) == N_TRAIN + N_TEST
+    assert not list(scratch.rglob("*.parquet"))
+    assert sorted(row.message_id for row in forecasts.collect()) == list(range(N_TRAIN + N_TEST))
