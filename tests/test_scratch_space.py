@@ -10,7 +10,7 @@ from slotcast.features.model import PART_ROWS_SETTING, FeatureModel
 from slotcast.features.tables import feature_table
 from slotcast.models.learners import TreeBudget
 from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING
-from slotcast.plans import training
+from slotcast.plans import serving, training
 from slotcast.sources import storage
 from slotcast.sources.tables import read_readings
 from slotcast.streaming.jobs import stream_model_scoring
@@ -128,3 +128,14 @@ def test_a_stream_is_scored_in_parts_and_leaves_no_scratch(spark, data_dir, scra
     assert max(joined) < N_TRAIN == sum(joined[:2]) and sum(joined[2:]) == N_TRAIN + N_TEST
     assert not list(scratch.rglob("*.parquet"))
     assert sorted(row.message_id for row in forecasts.collect()) == list(range(N_TRAIN + N_TEST))
+
+
+def test_the_next_day_is_forecast_in_parts_and_kept_once(spark, data_dir, scratch, one_feature, joined, tmp_path):
+    folder, n_slots = str(tmp_path / "scoring"), N_CELLS * serving.SLOTS_PER_DAY
+    wanted = serving.forecast_next_day_grid(spark, data_dir, folder, ONE_TREE).toArrow()
+    joined.clear()
+    with in_halves(spark, n_slots):
+        grid = serving.forecast_next_day_grid(spark, data_dir, folder, ONE_TREE)
+    assert max(joined) < sum(joined) == n_slots
+    assert not list(scratch.rglob("*.parquet"))
+    assert_same_table(grid.toArrow(), wanted)
