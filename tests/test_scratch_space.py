@@ -8,9 +8,10 @@ import pytest
 
 from slotcast.features.model import PART_ROWS_SETTING, FeatureModel
 from slotcast.features.tables import feature_table
+from slotcast.models import learners
 from slotcast.models.learners import TreeBudget
 from slotcast.operators.lookup import BROADCAST_BUDGET_SETTING
-from slotcast.plans import serving, training
+from slotcast.plans import serving, training, validation
 from slotcast.sources import storage
 from slotcast.sources.tables import read_readings
 from slotcast.streaming.jobs import stream_model_scoring
@@ -139,3 +140,18 @@ def test_the_next_day_is_forecast_in_parts_and_kept_once(spark, data_dir, scratc
     assert max(joined) < sum(joined) == n_slots
     assert not list(scratch.rglob("*.parquet"))
     assert_same_table(grid.toArrow(), wanted)
+
+
+def test_the_earlier_days_are_binned_without_being_made_vectors(spark, data_dir, one_feature, monkeypatch):
+    kinds, grow = [], learners.grow_boosters
+
+    def watched(rows, *others):
+        kinds.append(dict(rows.dtypes)["features"])
+        grow(rows, *others)
+
+    monkeypatch.setattr(validation, "FEATURES", FEATURES)
+    monkeypatch.setattr(learners, "MAX_MLLIB_BOOSTING_ROWS", 0)
+    monkeypatch.setattr(learners, "grow_boosters", watched)
+    forecast = validation.last_day_holdout_model(spark, data_dir, budget=ONE_TREE)
+    assert kinds == ["array<float>"]
+    assert sorted(row.row_id for row in forecast.collect()) == list(range(N_TRAIN - N_TEST, N_TRAIN))
